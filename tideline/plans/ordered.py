@@ -117,14 +117,17 @@ def _combine(kind: str, earlier: Column, local: Column) -> Column:
 
 
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunking: Chunking,
-            aggs: Sequence[Running], inclusive: bool = True) -> DataFrame:
+            aggs: Sequence[Running], inclusive: bool = True,
+            descending: bool = False) -> DataFrame:
     """Add running aggregates per key in ``order``; chunked by ``chunking``.
 
     ``inclusive`` makes each row's result cover itself; otherwise only the
-    rows strictly before it. ``order`` must be unique within a key.
+    rows strictly before it. ``order`` must be unique within a key and
+    increase with the chunked column. ``descending`` runs the scan from the
+    end, so "before" means "later" (a suffix scan, e.g. the next matching row).
     """
     keys = list(keys)
-    order_cols = [F.col(c) for c in order]
+    order_cols = [F.col(c).desc() if descending else F.col(c) for c in order]
     end = 0 if inclusive else -1
     local = with_chunk(df, chunking)
     w_local = (Window.partitionBy(*keys, CHUNK).orderBy(*order_cols)
@@ -136,7 +139,8 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunking:
 
     totals = with_chunk(df, chunking).groupBy(*keys, CHUNK).agg(
         *[_KINDS[a.kind][0](a.expr).alias(f"_t_{a.name}") for a in aggs])
-    w_before = (Window.partitionBy(*keys).orderBy(CHUNK)
+    w_before = (Window.partitionBy(*keys)
+                .orderBy(F.col(CHUNK).desc() if descending else F.col(CHUNK))
                 .rowsBetween(Window.unboundedPreceding, -1))
     earlier = totals.select(
         *keys, CHUNK,
@@ -218,3 +222,68 @@ def prev_of(rows: Column, j: int = 1) -> Column:
 def next_of(rows: Column, j: int = 1) -> Column:
     """The j-th row after (1 = the row just after) from a ``neighbors`` next array."""
     return F.when(F.size(rows) >= j, F.element_at(rows, j))
+
+
+def with_context(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunking: Chunking,
+                 before: int = 0, after: int = 0) -> DataFrame:
+    """Add the chunk column and, per ``(key, chunk)``, copies of neighbouring rows.
+
+    Each chunk receives the ``before`` rows of its key that precede its first
+    row and the ``after`` rows that follow its last row (from the nearest
+    non-empty chunks), flagged ``_ctx = true``. Any window with a frame of at
+    most ``before`` preceding and ``after`` following rows can then be
+    partitioned by ``(key, _chunk)`` and give exact results for the rows with
+    ``_ctx = false``, which is what a SQL ``WINDOW`` clause needs.
+    """
+    keys = list(keys)
+    order_cols = [F.col(c) for c in order]
+    base = with_chunk(df, chunking).withColumn("_ctx", F.lit(False))
+    if chunking.single or (before == 0 and after == 0):
+        return base
+    data_cols = df.columns
+    w = Window.partitionBy(*keys, CHUNK).orderBy(*order_cols)
+    numbered = (base.withColumn("_rn", F.row_number().over(w))
+                .withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy(*keys, CHUNK))))
+    edge = numbered.where((F.col("_rn") <= after) | (F.col("_rn") > F.col("_cnt") - before))
+    summary = edge.groupBy(*keys, CHUNK).agg(F.array_sort(F.collect_list(F.struct(
+        *order_cols, F.col("_rn"), F.col("_cnt"),
+        F.struct(*[F.col(c) for c in data_cols]).alias("_row")))).alias("_edge"))
+    summary = summary.select(
+        *keys, CHUNK,
+        F.transform(F.filter("_edge", lambda e: e["_rn"] <= after), lambda e: e["_row"]).alias("_heads"),
+        F.transform(F.filter("_edge", lambda e: e["_rn"] > e["_cnt"] - before),
+                    lambda e: e["_row"]).alias("_tails"))
+    w_chunks = Window.partitionBy(*keys).orderBy(CHUNK)
+    prev = F.flatten(F.collect_list("_tails").over(w_chunks.rowsBetween(-max(before, 1), -1)))
+    nxt = F.flatten(F.collect_list("_heads").over(w_chunks.rowsBetween(1, max(after, 1))))
+    ctx = summary.select(
+        CHUNK,
+        F.slice(prev, F.greatest(F.size(prev) - before + 1, F.lit(1)), F.lit(max(before, 1)))
+        .alias("_p"),
+        F.slice(nxt, 1, max(after, 1)).alias("_n"))
+    parts = []
+    if before:
+        parts.append(F.col("_p"))
+    if after:
+        parts.append(F.col("_n"))
+    ctx_rows = (ctx.select(CHUNK, F.explode(F.concat(*parts)).alias("_row"))
+                .select("_row.*", CHUNK, F.lit(True).alias("_ctx")))
+    return base.unionByName(ctx_rows)
+
+
+def with_time_context(df: DataFrame, time_col: str, chunking: Chunking, reach: int) -> DataFrame:
+    """Add the chunk column plus copies of rows into the later chunks whose frames reach them.
+
+    For frames ``[t - reach, t]`` on a numeric time chunked by ``chunking``:
+    a row also lands, flagged ``_ctx = true``, in every later chunk starting
+    within ``reach`` after it. The copies per row are bounded by
+    ``reach / width + 1``.
+    """
+    base = with_chunk(df, chunking).withColumn("_ctx", F.lit(False))
+    if chunking.single or reach <= 0:
+        return base
+    last = F.expr(f"(`{time_col}` + {reach} - ({chunking.low})) div {chunking.width}").cast("long")
+    copies = (base.withColumn("_last", last).where(F.col("_last") > F.col(CHUNK))
+              .withColumn(CHUNK, F.explode(F.sequence(F.col(CHUNK) + 1, F.col("_last"))))
+              .drop("_last").withColumn("_ctx", F.lit(True)))
+    return base.unionByName(copies)
