@@ -116,6 +116,15 @@ def _combine(kind: str, earlier: Column, local: Column) -> Column:
     raise ValueError(kind)
 
 
+def _chunk_total(a: Running, order: Sequence[str], descending: bool) -> Column:
+    """A chunk's total for one running aggregate; first and last follow the scan order."""
+    if a.kind not in ("first", "last"):
+        return _KINDS[a.kind][0](a.expr)
+    rank = F.when(a.expr.isNotNull(), F.struct(*[F.col(c) for c in order]))
+    earliest = (a.kind == "first") != descending
+    return (F.min_by if earliest else F.max_by)(a.expr, rank)
+
+
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunking: Chunking,
             aggs: Sequence[Running], inclusive: bool = True,
             descending: bool = False) -> DataFrame:
@@ -138,7 +147,7 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunking:
         return local.drop(CHUNK)
 
     totals = with_chunk(df, chunking).groupBy(*keys, CHUNK).agg(
-        *[_KINDS[a.kind][0](a.expr).alias(f"_t_{a.name}") for a in aggs])
+        *[_chunk_total(a, order, descending).alias(f"_t_{a.name}") for a in aggs])
     w_before = (Window.partitionBy(*keys)
                 .orderBy(F.col(CHUNK).desc() if descending else F.col(CHUNK))
                 .rowsBetween(Window.unboundedPreceding, -1))
@@ -216,12 +225,12 @@ def neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunking
 def prev_of(rows: Column, j: int = 1) -> Column:
     """The j-th row before (1 = the row just before) from a ``neighbors`` prev array."""
     idx = F.size(rows) - (j - 1)
-    return F.when(idx >= 1, F.element_at(rows, F.greatest(idx, F.lit(1))))
+    return F.when(idx >= 1, F.try_element_at(rows, F.greatest(idx, F.lit(1))))
 
 
 def next_of(rows: Column, j: int = 1) -> Column:
     """The j-th row after (1 = the row just after) from a ``neighbors`` next array."""
-    return F.when(F.size(rows) >= j, F.element_at(rows, j))
+    return F.when(F.size(rows) >= j, F.try_element_at(rows, F.lit(j)))
 
 
 def with_context(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunking: Chunking,
@@ -271,19 +280,26 @@ def with_context(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk
     return base.unionByName(ctx_rows)
 
 
-def with_time_context(df: DataFrame, time_col: str, chunking: Chunking, reach: int) -> DataFrame:
-    """Add the chunk column plus copies of rows into the later chunks whose frames reach them.
+def with_time_context(df: DataFrame, time_col: str, chunking: Chunking, reach: int,
+                      forward: bool = False) -> DataFrame:
+    """Add the chunk column plus copies of rows into the chunks whose frames reach them.
 
-    For frames ``[t - reach, t]`` on a numeric time chunked by ``chunking``:
-    a row also lands, flagged ``_ctx = true``, in every later chunk starting
-    within ``reach`` after it. The copies per row are bounded by
+    For frames ``[t - reach, t]`` on a numeric time chunked by ``chunking``, a
+    row also lands, flagged ``_ctx = true``, in every later chunk starting
+    within ``reach`` after it; with ``forward`` the frames are ``[t, t + reach]``
+    and the copies go to earlier chunks. Copies per row are bounded by
     ``reach / width + 1``.
     """
     base = with_chunk(df, chunking).withColumn("_ctx", F.lit(False))
     if chunking.single or reach <= 0:
         return base
-    last = F.expr(f"(`{time_col}` + {reach} - ({chunking.low})) div {chunking.width}").cast("long")
-    copies = (base.withColumn("_last", last).where(F.col("_last") > F.col(CHUNK))
-              .withColumn(CHUNK, F.explode(F.sequence(F.col(CHUNK) + 1, F.col("_last"))))
-              .drop("_last").withColumn("_ctx", F.lit(True)))
+    sign = "-" if forward else "+"
+    other = F.expr(f"(`{time_col}` {sign} {reach} - ({chunking.low})) div {chunking.width}").cast("long")
+    if forward:
+        span = F.when(other < F.col(CHUNK), F.sequence(other, F.col(CHUNK) - 1))
+    else:
+        span = F.when(other > F.col(CHUNK), F.sequence(F.col(CHUNK) + 1, other))
+    copies = (base.withColumn("_span", span).where(F.col("_span").isNotNull())
+              .withColumn(CHUNK, F.explode("_span")).drop("_span")
+              .withColumn("_ctx", F.lit(True)))
     return base.unionByName(copies)
