@@ -17,7 +17,8 @@ from .common import readings
 
 KEYS = ["sensor_id"]
 EVENT_ORDER = ["ts", "reading_id"]
-VC_LONG = F.col("vc").cast("long")
+def _vc_long():
+    return F.col("vc").cast("long")
 
 
 def over_unbounded_rows(spark: SparkSession, base_dir: str,
@@ -25,7 +26,7 @@ def over_unbounded_rows(spark: SparkSession, base_dir: str,
     """Cumulative level sum per sensor in event-time order; equal times split by id."""
     df = readings(spark, base_dir)
     chunking = ordered.plan_chunks(df, "ts", chunk_rows)
-    out = ordered.running(df, KEYS, EVENT_ORDER, chunking, [Running("sum_vc", "sum", VC_LONG)])
+    out = ordered.running(df, KEYS, EVENT_ORDER, chunking, [Running("sum_vc", "sum", _vc_long())])
     return out.select("reading_id", "sensor_id", "ts", "vc", "sum_vc")
 
 
@@ -49,10 +50,10 @@ def over_unbounded_range(spark: SparkSession, base_dir: str,
     local = ordered.with_chunk(df, chunking)
     w = (Window.partitionBy(*KEYS, CHUNK).orderBy("ts")
          .rangeBetween(Window.unboundedPreceding, 0))
-    local = local.withColumn("sum_vc", F.sum(VC_LONG).over(w))
+    local = local.withColumn("sum_vc", F.sum(_vc_long()).over(w))
     if not chunking.single:
         totals = ordered.with_chunk(df, chunking).groupBy(*KEYS, CHUNK).agg(
-            F.sum(VC_LONG).alias("_t"))
+            F.sum(_vc_long()).alias("_t"))
         earlier = totals.select(*KEYS, CHUNK, F.sum("_t").over(
             Window.partitionBy(*KEYS).orderBy(CHUNK)
             .rowsBetween(Window.unboundedPreceding, -1)).alias("_e"))
@@ -77,7 +78,7 @@ def over_time_range(spark: SparkSession, base_dir: str, reach_ms: int = 3000,
     chunking = ordered.plan_chunks(df, "ts", chunk_rows)
     ctx = ordered.with_time_context(df, "ts", chunking, reach_ms)
     w = Window.partitionBy(*KEYS, CHUNK).orderBy("ts").rangeBetween(-reach_ms, 0)
-    return (ctx.withColumn("sum_3s", F.sum(VC_LONG).over(w)).where(~F.col("_ctx"))
+    return (ctx.withColumn("sum_3s", F.sum(_vc_long()).over(w)).where(~F.col("_ctx"))
             .select("reading_id", "sensor_id", "ts", "sum_3s"))
 
 
@@ -96,7 +97,7 @@ def over_last_rows(spark: SparkSession, base_dir: str,
     chunking = ordered.plan_chunks(df, "ts", chunk_rows)
     ctx = ordered.with_context(df, KEYS, EVENT_ORDER, chunking, before=2)
     w = Window.partitionBy(*KEYS, CHUNK).orderBy(*EVENT_ORDER).rowsBetween(-2, 0)
-    return (ctx.withColumn("sum_3", F.sum(VC_LONG).over(w)).where(~F.col("_ctx"))
+    return (ctx.withColumn("sum_3", F.sum(_vc_long()).over(w)).where(~F.col("_ctx"))
             .select("reading_id", "sensor_id", "ts", "sum_3"))
 
 

@@ -16,10 +16,27 @@ from .common import readings
 
 KEYS = ["sensor_id"]
 ORDER = ["ts", "reading_id"]
-SURGE = F.col("vc") >= 500
-FAULT = F.col("vc").isNull() | (F.col("vc") == -999)
-HIGH = F.col("vc") >= 400
-ROW = F.struct(F.col("reading_id").alias("id"), F.col("ts").alias("ts"), F.col("vc").alias("vc"))
+
+
+def surge():
+    """A surge: a level of at least 500 (a missing level is none)."""
+    return F.col("vc") >= 500
+
+
+def fault():
+    """A fault: a missing level or the fault code -999."""
+    return F.col("vc").isNull() | (F.col("vc") == -999)
+
+
+def high():
+    """A high reading: a level of at least 400."""
+    return F.col("vc") >= 400
+
+
+def row():
+    """The reading fields a match reports."""
+    return F.struct(F.col("reading_id").alias("id"), F.col("ts").alias("ts"), F.col("vc").alias("vc"))
+
 
 #: Shared DuckDB prelude: distinct readings numbered in event order per sensor.
 _R = """
@@ -38,7 +55,7 @@ def _prepared(spark, base_dir, chunk_rows):
 
 def match_single(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every surge reading is one match."""
-    return readings(spark, base_dir).where(SURGE).select("sensor_id", "reading_id", "ts", "vc")
+    return readings(spark, base_dir).where(surge()).select("sensor_id", "reading_id", "ts", "vc")
 
 
 MATCH_SINGLE_SQL = _R + "SELECT sensor_id, reading_id, ts, vc FROM o WHERE surge"
@@ -46,7 +63,7 @@ MATCH_SINGLE_SQL = _R + "SELECT sensor_id, reading_id, ts, vc FROM o WHERE surge
 
 def match_combined(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-stage pattern with a combined condition: (surge and sensor_1) or the fault code."""
-    cond = (SURGE & (F.col("sensor_id") == "sensor_1")) | (F.col("vc") == -999)
+    cond = (surge() & (F.col("sensor_id") == "sensor_1")) | (F.col("vc") == -999)
     return (readings(spark, base_dir).where(F.coalesce(cond, F.lit(False)))
             .select("sensor_id", "reading_id", "ts", "vc"))
 
@@ -57,7 +74,7 @@ WHERE (vc >= 500 AND sensor_id = 'sensor_1') OR vc = -999"""
 
 def match_iterative(spark: SparkSession, base_dir: str) -> DataFrame:
     """Two surges where the second, the first later surge above the first, reads the first's level."""
-    surges = readings(spark, base_dir).where(SURGE).select("sensor_id", "reading_id", "ts", "vc")
+    surges = readings(spark, base_dir).where(surge()).select("sensor_id", "reading_id", "ts", "vc")
     out = patterns.first_later_exceeding(surges, KEYS, ORDER, "vc", "reading_id")
     return out.select("sensor_id", F.col("reading_id").alias("first_id"), "second_id",
                       F.col("vc").alias("first_vc"), F.col("second_value").alias("second_vc"))
@@ -75,7 +92,7 @@ def match_times(spark: SparkSession, base_dir: str,
                 chunk_rows: int = ordered.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Exactly two surges, other readings allowed in between: each surge and the next surge."""
     df, chunking = _prepared(spark, base_dir, chunk_rows)
-    out = patterns.with_next(df.where(SURGE), KEYS, ORDER, chunking, ROW, k=1)
+    out = patterns.with_next(df.where(surge()), KEYS, ORDER, chunking, row(), k=1)
     return (out.where(F.size("nxt") == 1)
             .select("sensor_id", F.col("reading_id").alias("first_id"),
                     F.try_element_at("nxt", F.lit(1))["id"].alias("second_id")))
@@ -91,7 +108,7 @@ def match_times_range(spark: SparkSession, base_dir: str,
                       chunk_rows: int = ordered.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Two to four successive surges, every length from every start."""
     df, chunking = _prepared(spark, base_dir, chunk_rows)
-    out = patterns.with_next(df.where(SURGE), KEYS, ORDER, chunking, ROW, k=3)
+    out = patterns.with_next(df.where(surge()), KEYS, ORDER, chunking, row(), k=3)
     runs = patterns.expand_runs(F.col("reading_id"), F.transform("nxt", lambda r: r["id"]), 2, 4)
     return (out.select("sensor_id", F.col("reading_id").alias("first_id"),
                        F.explode(runs).alias("m"))
@@ -117,7 +134,7 @@ def match_times_or_more(spark: SparkSession, base_dir: str, within_ms: int = 600
     operator refuses to run rather than truncate.
     """
     df, chunking = _prepared(spark, base_dir, chunk_rows)
-    out = patterns.following_within(df.where(SURGE), KEYS, "ts", "reading_id", chunking, within_ms)
+    out = patterns.following_within(df.where(surge()), KEYS, "ts", "reading_id", chunking, within_ms)
     runs = patterns.expand_runs(F.col("reading_id"), F.col("later"), 2, None)
     return (out.select("sensor_id", F.col("reading_id").alias("first_id"),
                        F.explode(runs).alias("m"))
@@ -136,10 +153,10 @@ def match_until(spark: SparkSession, base_dir: str,
     """
     df, chunking = _prepared(spark, base_dir, chunk_rows)
     seg = ordered.running(df, KEYS, ORDER, chunking,
-                          [ordered.Running("segment", "count", F.when(FAULT, F.lit(1)))])
+                          [ordered.Running("segment", "count", F.when(fault(), F.lit(1)))])
     w = (Window.partitionBy(*KEYS, "segment").orderBy(*ORDER)
          .rowsBetween(1, Window.unboundedFollowing))
-    later = seg.where(SURGE).withColumn("later", F.collect_list("reading_id").over(w))
+    later = seg.where(surge()).withColumn("later", F.collect_list("reading_id").over(w))
     runs = patterns.expand_runs(F.col("reading_id"), F.col("later"), 2, None)
     return (later.select("sensor_id", F.col("reading_id").alias("first_id"),
                          F.explode(runs).alias("m"))
@@ -160,7 +177,7 @@ def match_next(spark: SparkSession, base_dir: str,
                chunk_rows: int = ordered.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """A surge directly followed by a fault (strict contiguity)."""
     df, chunking = _prepared(spark, base_dir, chunk_rows)
-    out = patterns.strict_next(df, KEYS, ORDER, chunking, SURGE, FAULT, ROW)
+    out = patterns.strict_next(df, KEYS, ORDER, chunking, surge(), fault(), row())
     return out.select("sensor_id", F.col("reading_id").alias("surge_id"),
                       F.col("nxt.id").alias("fault_id"))
 
@@ -178,7 +195,7 @@ def match_within(spark: SparkSession, base_dir: str, within_ms: int = 2000,
                  chunk_rows: int = ordered.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """A surge directly followed by a fault, kept when the match spans less than 2 s."""
     df, chunking = _prepared(spark, base_dir, chunk_rows)
-    out = patterns.strict_next(df, KEYS, ORDER, chunking, SURGE, FAULT, ROW)
+    out = patterns.strict_next(df, KEYS, ORDER, chunking, surge(), fault(), row())
     span = F.col("nxt.ts") - F.col("ts")
     return (out.where(span < within_ms)
             .select("sensor_id", F.col("reading_id").alias("surge_id"),
@@ -193,7 +210,7 @@ def match_not(spark: SparkSession, base_dir: str,
               chunk_rows: int = ordered.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """A surge whose next reading exists and is not a fault."""
     df, chunking = _prepared(spark, base_dir, chunk_rows)
-    out = patterns.not_next(df, KEYS, ORDER, chunking, SURGE, FAULT, ROW)
+    out = patterns.not_next(df, KEYS, ORDER, chunking, surge(), fault(), row())
     return out.select("sensor_id", F.col("reading_id").alias("surge_id"),
                       F.col("nxt.id").alias("next_id"))
 
@@ -205,7 +222,7 @@ def match_consecutive(spark: SparkSession, base_dir: str,
                       chunk_rows: int = ordered.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Two surges with nothing in between: adjacent surge readings."""
     df, chunking = _prepared(spark, base_dir, chunk_rows)
-    out = patterns.strict_next(df, KEYS, ORDER, chunking, SURGE, SURGE, ROW)
+    out = patterns.strict_next(df, KEYS, ORDER, chunking, surge(), surge(), row())
     return out.select("sensor_id", F.col("reading_id").alias("first_id"),
                       F.col("nxt.id").alias("second_id"))
 
@@ -218,7 +235,7 @@ def match_followed_by(spark: SparkSession, base_dir: str,
                       chunk_rows: int = ordered.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Each surge with the first later fault (relaxed contiguity)."""
     df, chunking = _prepared(spark, base_dir, chunk_rows)
-    out = patterns.followed_by(df, KEYS, ORDER, chunking, SURGE, FAULT, ROW)
+    out = patterns.followed_by(df, KEYS, ORDER, chunking, surge(), fault(), row())
     return out.select("sensor_id", F.col("reading_id").alias("surge_id"),
                       F.col("nxt.id").alias("fault_id"))
 
@@ -238,7 +255,7 @@ def match_select(spark: SparkSession, base_dir: str,
                  chunk_rows: int = ordered.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Each surge-then-first-later-fault match as one summary row with times, level and delay."""
     df, chunking = _prepared(spark, base_dir, chunk_rows)
-    out = patterns.followed_by(df, KEYS, ORDER, chunking, SURGE, FAULT, ROW)
+    out = patterns.followed_by(df, KEYS, ORDER, chunking, surge(), fault(), row())
     return out.select("sensor_id", F.col("reading_id").alias("surge_id"),
                       F.col("ts").alias("surge_ts"), F.col("vc").alias("surge_vc"),
                       F.col("nxt.id").alias("fault_id"), F.col("nxt.ts").alias("fault_ts"),
@@ -254,7 +271,7 @@ def match_followed_by_any(spark: SparkSession, base_dir: str,
                           within_ms: int = 600000) -> DataFrame:
     """Each surge with every later fault less than ten minutes after it."""
     df = readings(spark, base_dir).select("reading_id", "sensor_id", "ts", "vc")
-    pairs = patterns.band_pairs(df.where(SURGE), df.where(FAULT), KEYS, "ts", "reading_id",
+    pairs = patterns.band_pairs(df.where(surge()), df.where(fault()), KEYS, "ts", "reading_id",
                                 within_ms)
     return pairs.select("sensor_id", F.col("a.reading_id").alias("surge_id"),
                         F.col("b.reading_id").alias("fault_id"))
@@ -269,7 +286,7 @@ WHERE a.surge AND b.fault
 
 def match_combinations(spark: SparkSession, base_dir: str, within_ms: int = 60000) -> DataFrame:
     """Every time-ordered pair of surges less than a minute apart."""
-    surges = readings(spark, base_dir).where(SURGE).select("reading_id", "sensor_id", "ts")
+    surges = readings(spark, base_dir).where(surge()).select("reading_id", "sensor_id", "ts")
     pairs = patterns.band_pairs(surges, surges, KEYS, "ts", "reading_id", within_ms)
     return pairs.select("sensor_id", F.col("a.reading_id").alias("first_id"),
                         F.col("b.reading_id").alias("second_id"))
@@ -289,8 +306,8 @@ def match_greedy(spark: SparkSession, base_dir: str,
     two-surge match is dropped when the reading after it is itself a surge.
     """
     df, chunking = _prepared(spark, base_dir, chunk_rows)
-    after = patterns.with_next(df, KEYS, ORDER, chunking, ROW, k=1, name="_after")
-    surges = (after.where(SURGE)
+    after = patterns.with_next(df, KEYS, ORDER, chunking, row(), k=1, name="_after")
+    surges = (after.where(surge())
               .withColumn("_end", F.try_element_at("_after", F.lit(1))).drop("_after"))
     pay = F.struct(F.col("reading_id").alias("id"), F.col("_end").alias("end"))
     loops = patterns.with_next(surges, KEYS, ORDER, chunking, pay, k=2)
@@ -328,10 +345,10 @@ def match_optional(spark: SparkSession, base_dir: str,
     and with it (a surge, the next surge, and a fault right after that).
     """
     df, chunking = _prepared(spark, base_dir, chunk_rows)
-    alone = df.where(FAULT).select("sensor_id", F.array().cast("array<bigint>").alias("loop_ids"),
+    alone = df.where(fault()).select("sensor_id", F.array().cast("array<bigint>").alias("loop_ids"),
                                    F.col("reading_id").alias("end_id"))
-    after = patterns.with_next(df, KEYS, ORDER, chunking, ROW, k=1, name="_after")
-    surges = after.where(SURGE).withColumn("_end", F.try_element_at("_after", F.lit(1))).drop("_after")
+    after = patterns.with_next(df, KEYS, ORDER, chunking, row(), k=1, name="_after")
+    surges = after.where(surge()).withColumn("_end", F.try_element_at("_after", F.lit(1))).drop("_after")
     pay = F.struct(F.col("reading_id").alias("id"), F.col("_end").alias("end"))
     loops = patterns.with_next(surges, KEYS, ORDER, chunking, pay, k=1)
     n1 = F.try_element_at("nxt", F.lit(1))
@@ -362,7 +379,7 @@ def match_group(spark: SparkSession, base_dir: str,
     directly follows its surge.
     """
     df, chunking = _prepared(spark, base_dir, chunk_rows)
-    pairs = patterns.strict_next(df, KEYS, ORDER, chunking, SURGE, FAULT, ROW)
+    pairs = patterns.strict_next(df, KEYS, ORDER, chunking, surge(), fault(), row())
     pay = F.struct(F.col("reading_id").alias("s"), F.col("nxt.id").alias("f"))
     chained = patterns.with_next(pairs, KEYS, ORDER, chunking, pay, k=1, name="_q")
     q = F.try_element_at("_q", F.lit(1))

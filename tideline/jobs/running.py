@@ -18,7 +18,8 @@ from .common import readings
 
 KEYS = ["sensor_id"]
 ORDER = ["reading_id"]
-VC_LONG = F.col("vc").cast("long")
+def _vc_long():
+    return F.col("vc").cast("long")
 
 
 def _scan(spark, base_dir, chunk_rows, aggs, inclusive=True, where=None):
@@ -34,7 +35,7 @@ def running_sum(spark: SparkSession, base_dir: str,
     """Running level sum per sensor, carrying the sensor's first-arriving timestamp."""
     out = _scan(spark, base_dir, chunk_rows, [
         Running("first_ts", "first", F.col("ts")),
-        Running("sum_vc", "sum", VC_LONG)])
+        Running("sum_vc", "sum", _vc_long())])
     return out.select("reading_id", "sensor_id", "first_ts", "sum_vc")
 
 
@@ -90,7 +91,7 @@ SELECT reading_id, sensor_id, best.id AS max_reading_id, best.t AS max_ts, best.
 def running_total_latest(spark: SparkSession, base_dir: str,
                          chunk_rows: int = ordered.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Running level sum per sensor carried on each reading's own timestamp."""
-    out = _scan(spark, base_dir, chunk_rows, [Running("sum_vc", "sum", VC_LONG)])
+    out = _scan(spark, base_dir, chunk_rows, [Running("sum_vc", "sum", _vc_long())])
     return out.select("reading_id", "sensor_id", "ts", "sum_vc")
 
 
@@ -101,7 +102,7 @@ RUNNING_TOTAL_LATEST_SQL = _RUN_SQL.format(
 def running_average(spark: SparkSession, base_dir: str,
                     chunk_rows: int = ordered.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Mean level so far per sensor, from a running (sum, count) pair."""
-    out = _scan(spark, base_dir, chunk_rows, [Running("_s", "sum", VC_LONG),
+    out = _scan(spark, base_dir, chunk_rows, [Running("_s", "sum", _vc_long()),
                                               Running("_n", "count", F.col("vc"))])
     return out.select("reading_id", "sensor_id",
                       F.when(F.col("_n") > 0, F.col("_s") / F.col("_n")).alias("avg_vc"))
@@ -146,7 +147,7 @@ SELECT sensor_id, CAST(rnk AS INT) AS rank, vc FROM k WHERE rnk <= 2
 def group_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sum of levels per sensor over readings with level at least 20."""
     return (readings(spark, base_dir).where(F.col("vc") >= 20)
-            .groupBy(F.col("sensor_id").alias("id")).agg(F.sum(VC_LONG).alias("sum_vc")))
+            .groupBy(F.col("sensor_id").alias("id")).agg(F.sum(_vc_long()).alias("sum_vc")))
 
 
 GROUP_SUM_SQL = """
@@ -163,12 +164,12 @@ def retract_changelog(spark: SparkSession, base_dir: str,
     new minus the reading's own level, and exists unless this is the
     sensor's first counted reading.
     """
-    out = _scan(spark, base_dir, chunk_rows, [Running("_sum", "sum", VC_LONG),
+    out = _scan(spark, base_dir, chunk_rows, [Running("_sum", "sum", _vc_long()),
                                               Running("_n", "count", F.lit(1))],
                 where=F.col("vc") >= 20)
     changes = F.array(
         F.when(F.col("_n") > 1, F.struct(F.lit(False).alias("is_add"),
-                                          (F.col("_sum") - VC_LONG).alias("sum_vc"))),
+                                          (F.col("_sum") - _vc_long()).alias("sum_vc"))),
         F.struct(F.lit(True).alias("is_add"), F.col("_sum").alias("sum_vc")))
     return (out.select("reading_id", F.col("sensor_id").alias("id"),
                        F.explode(F.filter(changes, lambda c: c.isNotNull())).alias("c"))
@@ -228,7 +229,7 @@ def parity_key_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     parity = F.when(F.pmod(F.col("vc"), F.lit(2)) == 0, "even").otherwise("odd")
     return (readings(spark, base_dir).where(F.col("vc").isNotNull())
             .groupBy(parity.alias("parity"))
-            .agg(F.count(F.lit(1)).alias("cnt"), F.sum(VC_LONG).alias("total")))
+            .agg(F.count(F.lit(1)).alias("cnt"), F.sum(_vc_long()).alias("total")))
 
 
 PARITY_KEY_SUM_SQL = """

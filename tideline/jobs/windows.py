@@ -13,8 +13,13 @@ from ..plans.dedup import once_per_id
 from ..sources import tables
 from .common import readings, timed_readings
 
-SUM_VC = F.sum(F.col("vc").cast("long")).alias("sum_vc")
-COUNT = F.count(F.lit(1)).alias("cnt")
+
+def _sum_vc():
+    return F.sum(F.col("vc").cast("long")).alias("sum_vc")
+
+
+def _count():
+    return F.count(F.lit(1)).alias("cnt")
 
 
 def hourly_sensor_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -40,7 +45,7 @@ FROM r GROUP BY ALL
 def tumbling_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reading count and level sum per sensor per 10-second event-time window."""
     return windows.tumbling(timed_readings(spark, base_dir), ["sensor_id"], "event_time",
-                            "10 seconds", [COUNT, SUM_VC])
+                            "10 seconds", [_count(), _sum_vc()])
 
 
 def _window_sql(size_ms: int, aggs: str, time: str = "ts", slide_ms: int | None = None) -> str:
@@ -65,7 +70,7 @@ TUMBLING_WINDOW_SQL = _window_sql(10000, "count(*) AS cnt, CAST(sum(vc) AS BIGIN
 def ingest_time_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reading counts per sensor per 10-second window of stored arrival time."""
     return windows.tumbling(readings(spark, base_dir), ["sensor_id"], "ingested_at",
-                            "10 seconds", [COUNT])
+                            "10 seconds", [_count()])
 
 
 INGEST_TIME_WINDOW_SQL = """
@@ -80,7 +85,7 @@ FROM r GROUP BY ALL
 def sliding_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reading count and level sum per sensor over 10 s windows starting every 5 s."""
     return windows.sliding(timed_readings(spark, base_dir), ["sensor_id"], "event_time",
-                           "10 seconds", "5 seconds", [COUNT, SUM_VC])
+                           "10 seconds", "5 seconds", [_count(), _sum_vc()])
 
 
 SLIDING_WINDOW_SQL = _window_sql(10000, "count(*) AS cnt, CAST(sum(vc) AS BIGINT) AS sum_vc",
@@ -125,7 +130,7 @@ WINDOW_PROCESS_SQL = _window_sql(10000, "count(*) AS cnt, list(reading_id ORDER
 def session_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sensor, sessions split by more than 6 s of event-time silence, with count and sum."""
     return windows.session(timed_readings(spark, base_dir), ["sensor_id"], "event_time",
-                           "6 seconds", [COUNT, SUM_VC])
+                           "6 seconds", [_count(), _sum_vc()])
 
 
 def _session_sql(gap_ms: str, aggs: str) -> str:
@@ -148,7 +153,7 @@ def dynamic_session(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sensor, sessions whose gap is the sensor id's length in seconds."""
     gap = F.make_interval(secs=F.length("sensor_id").cast("decimal(18,6)"))
     return windows.session(timed_readings(spark, base_dir), ["sensor_id"], "event_time",
-                           gap, [COUNT])
+                           gap, [_count()])
 
 
 DYNAMIC_SESSION_SQL = _session_sql("length(sensor_id) * 1000", "count(*) AS cnt")
@@ -159,7 +164,7 @@ def count_window(spark: SparkSession, base_dir: str, chunk_rows: int = ordered.D
     df = readings(spark, base_dir)
     chunking = ordered.plan_chunks(df, "reading_id", chunk_rows)
     return windows.count_windows(df, ["sensor_id"], "reading_id", 3,
-                                 [F.max("reading_id").alias("last_reading_id"), SUM_VC],
+                                 [F.max("reading_id").alias("last_reading_id"), _sum_vc()],
                                  chunking).select(
         "sensor_id", "window_no", "last_reading_id", "cnt", "sum_vc")
 

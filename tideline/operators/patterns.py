@@ -169,7 +169,8 @@ def first_later_exceeding(df: DataFrame, keys: Sequence[str], order: Sequence[st
                     out[out_id].append(stack[-1][0])
                     out[out_value].append(stack[-1][1])
                 stack.append((rid, v))
-            yield pd.DataFrame(out, columns=schema.names)
+            if out[id_col]:
+                yield pd.DataFrame(out, columns=schema.names)
 
     return (df.where(F.col(value).isNotNull())
             .repartition(*keys)
