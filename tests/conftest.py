@@ -24,6 +24,10 @@ def spark():
         "spark.checkpoint.dir": ckpt,
         "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="tideline-test-wh-"),
         "spark.driver.memory": "6g",
+        # Python workers import test helpers (fake clients) by module name.
+        "spark.executorEnv.PYTHONPATH": os.pathsep.join(
+            [os.path.dirname(os.path.abspath(__file__)),
+             os.path.dirname(os.path.dirname(os.path.abspath(__file__)))]),
     })
     session.sparkContext.setCheckpointDir(ckpt)
     yield session

@@ -38,3 +38,72 @@ def channel_line_counts(spark: SparkSession, landing: str, checkpoint: str, sink
     lines = landing_stream(spark, landing, "reading_lines", max_files_per_trigger)
     out = counts.running_count_stream(lines, ["channel"], ["line_id"], ["line_id", "channel"])
     return run_available(out, checkpoint, sink)
+
+
+def group_sum(spark: SparkSession, landing: str, checkpoint: str, out: str,
+              max_files_per_trigger: int = 1) -> StreamingQuery:
+    """Sum of levels (at least 20) per sensor, emitted as updated sums per micro-batch.
+
+    Copies of a reading are dropped within a 10 minute arrival horizon first.
+    """
+    from pyspark.sql import functions as F
+
+    from . import aggregates
+    readings = aggregates.dedup_within(
+        landing_stream(spark, landing, "water_readings", max_files_per_trigger),
+        "reading_id", "ingested_at", "10 minutes")
+    sums = aggregates.sums_by_key(readings.withColumnRenamed("sensor_id", "id"), "id", "vc",
+                                  "sum_vc", where=F.col("vc") >= 20)
+    return run_available(sums, checkpoint, output_mode="update",
+                         foreach_batch=aggregates.upsert_batches(out))
+
+
+def json_topic_counts(spark: SparkSession, landing: str, checkpoint: str, out: str,
+                      max_files_per_trigger: int = 1) -> StreamingQuery:
+    """Messages per sensor id on the JSON topic, emitted as updated counts per micro-batch."""
+    from pyspark.sql import functions as F
+
+    from ..sources import topics
+    from . import aggregates
+    records = landing_stream(spark, landing, "topic_messages", max_files_per_trigger)
+    decoded = topics.decode_json_readings(records.where(F.col("topic") == "sensor_json"))
+    return run_available(aggregates.counts_by_key(decoded, "id"), checkpoint, output_mode="update",
+                         foreach_batch=aggregates.upsert_batches(out))
+
+
+def csv_forward(spark: SparkSession, landing: str, checkpoint: str, sink: str,
+                sensor: str = "sensor_1", max_files_per_trigger: int = 1) -> StreamingQuery:
+    """Valid CSV messages of one sensor re-encoded for the sink topic (files here)."""
+    from pyspark.sql import functions as F
+
+    from ..sources import topics
+    records = landing_stream(spark, landing, "topic_messages", max_files_per_trigger)
+    decoded = topics.decode_csv_readings(records.where(F.col("topic") == "sensor_csv"))
+    out = (decoded.where(F.col("valid") & (F.col("id") == sensor))
+           .select("partition_no", "offset_no", topics.encode_csv_reading().alias("value")))
+    return run_available(out, checkpoint, sink)
+
+
+def paired_windows(spark: SparkSession, gauge_landing: str, probe_landing: str, checkpoint: str,
+                   sink: str, max_files_per_trigger: int = 1) -> StreamingQuery:
+    """Gauge and probe readings of one sensor in the same 5 s arrival window, as a stream-stream join.
+
+    Both sides carry a watermark on their arrival time, so join state for a
+    window is dropped once both watermarks pass it.
+    """
+    from pyspark.sql import functions as F
+
+    gauge = (landing_stream(spark, gauge_landing, "water_readings", max_files_per_trigger)
+             .withWatermark("ingested_at", "30 seconds")
+             .dropDuplicatesWithinWatermark(["reading_id"])
+             .select("sensor_id", "reading_id", F.col("vc").alias("reading_vc"),
+                     F.window("ingested_at", "5 seconds").alias("window")))
+    probe = (landing_stream(spark, probe_landing, "probe_readings", max_files_per_trigger)
+             .withWatermark("ingested_at", "30 seconds")
+             .select(F.col("sensor_id").alias("p_sensor"), "probe_id", F.col("vc").alias("probe_vc"),
+                     F.window("ingested_at", "5 seconds").alias("p_window")))
+    joined = gauge.join(probe, (F.col("sensor_id") == F.col("p_sensor"))
+                        & (F.col("window") == F.col("p_window")))
+    out = joined.select("sensor_id", F.col("window.start").alias("window_start"), "reading_id",
+                        "probe_id", "reading_vc", "probe_vc")
+    return run_available(out, checkpoint, sink)
