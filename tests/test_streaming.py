@@ -2,8 +2,6 @@
 
 import os
 
-import pytest
-
 import oracle
 from conftest import data_root
 from landing_util import land_in_rounds

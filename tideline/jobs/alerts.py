@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from ..operators import alerts
 from ..plans import ordered
-from .common import readings
+from .common import clustered_readings, readings
 
 
 def rising_alert(spark: SparkSession, base_dir: str, span_ms: int = 5000,
                  chunk_rows: int = ordered.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Alerts when a sensor's level keeps rising for 5 s of event time (armed and alert times)."""
-    df = readings(spark, base_dir).select("reading_id", "sensor_id", "ts", "vc")
-    chunking = ordered.plan_chunks(df, "ts", chunk_rows)
+    df, chunking = clustered_readings(spark, base_dir, ["sensor_id"], "ts", chunk_rows,
+                                      columns=("reading_id", "sensor_id", "ts", "vc"))
     return alerts.rising_alerts(df, ["sensor_id"], ["ts", "reading_id"], "ts", "vc",
                                 span_ms, chunking)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.time import with_event_time
+from ..plans import ordered
 from ..plans.dedup import once_per_id
 from ..sources import tables
 
@@ -14,6 +15,21 @@ def readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return once_per_id(tables.water_readings(spark, base_dir))
 
 
+def clustered_readings(spark: SparkSession, base_dir: str, keys: list[str], order_col: str,
+                       chunk_rows: int, columns: tuple[str, ...] | None = None, where=None):
+    """Readings clustered by ``(keys, chunk of order_col)`` with copies removed in the same shuffle.
+
+    Returns ``(frame, chunking)`` for the ordered scans of ``plans.ordered``.
+    """
+    raw = tables.water_readings(spark, base_dir)
+    if where is not None:
+        raw = raw.where(where)
+    if columns:
+        raw = raw.select(*columns)
+    chunking = ordered.plan_chunks(raw, order_col, chunk_rows)
+    return ordered.clustered(raw, keys, chunking, distinct=True), chunking
+
+
 def timed_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct readings with ``event_time``: the UTC instant of ``ts`` milliseconds."""
     return with_event_time(readings(spark, base_dir))

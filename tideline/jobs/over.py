@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from ..plans import ordered
 from ..plans.ordered import CHUNK, Running
-from .common import readings
+from .common import clustered_readings
 
 KEYS = ["sensor_id"]
 EVENT_ORDER = ["ts", "reading_id"]
+COLUMNS = ("reading_id", "sensor_id", "ts", "vc")
 def _vc_long():
     return F.col("vc").cast("long")
 
@@ -24,8 +25,7 @@ def _vc_long():
 def over_unbounded_rows(spark: SparkSession, base_dir: str,
                         chunk_rows: int = ordered.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Cumulative level sum per sensor in event-time order; equal times split by id."""
-    df = readings(spark, base_dir)
-    chunking = ordered.plan_chunks(df, "ts", chunk_rows)
+    df, chunking = clustered_readings(spark, base_dir, KEYS, "ts", chunk_rows, columns=COLUMNS)
     out = ordered.running(df, KEYS, EVENT_ORDER, chunking, [Running("sum_vc", "sum", _vc_long())])
     return out.select("reading_id", "sensor_id", "ts", "vc", "sum_vc")
 
@@ -45,8 +45,7 @@ def over_unbounded_range(spark: SparkSession, base_dir: str,
     Inside a chunk a RANGE frame gives peers one result; earlier chunks hold
     only strictly earlier times, so their totals add on unchanged.
     """
-    df = readings(spark, base_dir)
-    chunking = ordered.plan_chunks(df, "ts", chunk_rows)
+    df, chunking = clustered_readings(spark, base_dir, KEYS, "ts", chunk_rows, columns=COLUMNS)
     local = ordered.with_chunk(df, chunking)
     w = (Window.partitionBy(*KEYS, CHUNK).orderBy("ts")
          .rangeBetween(Window.unboundedPreceding, 0))
@@ -57,7 +56,7 @@ def over_unbounded_range(spark: SparkSession, base_dir: str,
         earlier = totals.select(*KEYS, CHUNK, F.sum("_t").over(
             Window.partitionBy(*KEYS).orderBy(CHUNK)
             .rowsBetween(Window.unboundedPreceding, -1)).alias("_e"))
-        local = local.join(earlier, [*KEYS, CHUNK], "left").withColumn(
+        local = ordered.join_back(local, earlier, [*KEYS, CHUNK]).withColumn(
             "sum_vc", F.when(F.col("_e").isNull(), F.col("sum_vc"))
             .when(F.col("sum_vc").isNull(), F.col("_e")).otherwise(F.col("_e") + F.col("sum_vc")))
     return local.select("reading_id", "sensor_id", "ts", "vc", "sum_vc")
@@ -74,8 +73,7 @@ FROM (SELECT DISTINCT * FROM water_readings)
 def over_time_range(spark: SparkSession, base_dir: str, reach_ms: int = 3000,
                     chunk_rows: int = ordered.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Per sensor, the level sum over the event-time span ``[ts - 3 s, ts]``, ends included."""
-    df = readings(spark, base_dir)
-    chunking = ordered.plan_chunks(df, "ts", chunk_rows)
+    df, chunking = clustered_readings(spark, base_dir, KEYS, "ts", chunk_rows, columns=COLUMNS)
     ctx = ordered.with_time_context(df, "ts", chunking, reach_ms)
     w = Window.partitionBy(*KEYS, CHUNK).orderBy("ts").rangeBetween(-reach_ms, 0)
     return (ctx.withColumn("sum_3s", F.sum(_vc_long()).over(w)).where(~F.col("_ctx"))
@@ -93,8 +91,7 @@ FROM (SELECT DISTINCT * FROM water_readings)
 def over_last_rows(spark: SparkSession, base_dir: str,
                    chunk_rows: int = ordered.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Per sensor, the level sum of each reading and the two before it in event order."""
-    df = readings(spark, base_dir)
-    chunking = ordered.plan_chunks(df, "ts", chunk_rows)
+    df, chunking = clustered_readings(spark, base_dir, KEYS, "ts", chunk_rows, columns=COLUMNS)
     ctx = ordered.with_context(df, KEYS, EVENT_ORDER, chunking, before=2)
     w = Window.partitionBy(*KEYS, CHUNK).orderBy(*EVENT_ORDER).rowsBetween(-2, 0)
     return (ctx.withColumn("sum_3", F.sum(_vc_long()).over(w)).where(~F.col("_ctx"))
@@ -129,8 +126,7 @@ def over_named_window(spark: SparkSession, base_dir: str,
     The window is declared once in a SQL ``WINDOW`` clause and shared by both
     aggregates, so Spark evaluates them in one window operator.
     """
-    df = readings(spark, base_dir)
-    chunking = ordered.plan_chunks(df, "ts", chunk_rows)
+    df, chunking = clustered_readings(spark, base_dir, KEYS, "ts", chunk_rows, columns=COLUMNS)
     ctx = ordered.with_context(df, KEYS, EVENT_ORDER, chunking, before=1)
     return spark.sql(NAMED_WINDOW_QUERY, readings=ctx.select(
         "reading_id", "sensor_id", "ts", "vc", CHUNK, "_ctx"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators import patterns
 from ..plans import ordered
-from .common import readings
+from .common import clustered_readings, readings
 
 KEYS = ["sensor_id"]
 ORDER = ["ts", "reading_id"]
@@ -49,8 +49,8 @@ s AS (SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY ts, reading_i
 
 
 def _prepared(spark, base_dir, chunk_rows):
-    df = readings(spark, base_dir).select("reading_id", "sensor_id", "ts", "vc")
-    return df, ordered.plan_chunks(df, "ts", chunk_rows)
+    return clustered_readings(spark, base_dir, KEYS, "ts", chunk_rows,
+                              columns=("reading_id", "sensor_id", "ts", "vc"))
 
 
 def match_single(spark: SparkSession, base_dir: str) -> DataFrame:

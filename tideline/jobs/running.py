@@ -14,19 +14,18 @@ from pyspark.sql import functions as F
 from ..operators import ranking
 from ..plans import ordered
 from ..plans.ordered import Running
-from .common import readings
+from .common import clustered_readings, readings
 
 KEYS = ["sensor_id"]
 ORDER = ["reading_id"]
+READING_COLUMNS = ("reading_id", "sensor_id", "ts", "vc")
 def _vc_long():
     return F.col("vc").cast("long")
 
 
 def _scan(spark, base_dir, chunk_rows, aggs, inclusive=True, where=None):
-    df = readings(spark, base_dir)
-    if where is not None:
-        df = df.where(where)
-    chunking = ordered.plan_chunks(df, "reading_id", chunk_rows)
+    df, chunking = clustered_readings(spark, base_dir, KEYS, "reading_id", chunk_rows,
+                                      columns=READING_COLUMNS, where=where)
     return ordered.running(df, KEYS, ORDER, chunking, aggs, inclusive=inclusive)
 
 
@@ -115,8 +114,8 @@ RUNNING_AVERAGE_SQL = _RUN_SQL.format(
 def running_top_n(spark: SparkSession, base_dir: str, n: int = 3,
                   chunk_rows: int = ordered.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """The three highest levels so far per sensor, descending, repeats kept."""
-    df = readings(spark, base_dir).select("reading_id", "sensor_id", "vc")
-    chunking = ordered.plan_chunks(df, "reading_id", chunk_rows)
+    df, chunking = clustered_readings(spark, base_dir, KEYS, "reading_id", chunk_rows,
+                                      columns=("reading_id", "sensor_id", "vc"))
     out = ranking.running_top_n(df, KEYS, "reading_id", "vc", n, chunking, out=f"top{n}")
     return out.select("reading_id", "sensor_id", f"top{n}")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..operators import lateness
 from ..plans import ordered
-from .common import readings
+from .common import clustered_readings
 
 WINDOW_MS = 5000
 DELAY_MS = 3000
@@ -19,9 +19,8 @@ LATENESS_MS = 3000
 
 
 def _classified(spark, base_dir, chunk_rows, delay_ms=DELAY_MS, lateness_ms=LATENESS_MS,
-                size_ms=WINDOW_MS):
-    df = readings(spark, base_dir)
-    chunking = ordered.plan_chunks(df, "reading_id", chunk_rows)
+                size_ms=WINDOW_MS, columns=("reading_id", "sensor_id", "ts")):
+    df, chunking = clustered_readings(spark, base_dir, [], "reading_id", chunk_rows, columns=columns)
     return lateness.classify(df, "reading_id", "ts", size_ms, delay_ms, lateness_ms, chunking)
 
 
@@ -32,8 +31,8 @@ def lateness_audit(spark: SparkSession, base_dir: str,
     Used to choose a watermark delay: the distribution of ``behind_ms``
     shows how much disorder a delay must absorb.
     """
-    df = readings(spark, base_dir)
-    chunking = ordered.plan_chunks(df, "reading_id", chunk_rows)
+    df, chunking = clustered_readings(spark, base_dir, [], "reading_id", chunk_rows,
+                                      columns=("reading_id", "sensor_id", "ts"))
     out = lateness.max_time_before(df, "reading_id", "ts", chunking)
     return out.select("reading_id", "sensor_id", "ts", "max_before",
                       (F.col("max_before") - F.col("ts")).alias("behind_ms"))
@@ -57,7 +56,7 @@ SELECT reading_id, sensor_id, ts, max_before, max_before - ts AS behind_ms FROM
 def late_rows(spark: SparkSession, base_dir: str,
               chunk_rows: int = ordered.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Readings too late for their 5 s window even after 3 s of allowed lateness, unchanged."""
-    out = _classified(spark, base_dir, chunk_rows)
+    out = _classified(spark, base_dir, chunk_rows, columns=None)
     return (out.where(F.col("lateness") == lateness.TOO_LATE)
             .select("reading_id", "sensor_id", "ts", "vc", "ingested_at"))
 
@@ -158,8 +157,8 @@ GROUP BY id, w
 def sql_tumble_report(spark: SparkSession, base_dir: str,
                       chunk_rows: int = ordered.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """SQL report: sum of levels per sensor per minute on a second-precision time, 5 s watermark."""
-    df = readings(spark, base_dir)
-    chunking = ordered.plan_chunks(df, "reading_id", chunk_rows)
+    df, chunking = clustered_readings(spark, base_dir, [], "reading_id", chunk_rows,
+                                      columns=("reading_id", "sensor_id", "ts", "vc"))
     lateness.max_time_before(df, "reading_id", "ts", chunking).createOrReplaceTempView(
         "tumble_report_input")
     spark.sql(TUMBLE_TABLE_DDL)

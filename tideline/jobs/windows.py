@@ -6,12 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.time import with_event_time
 from ..operators import windows
 from ..plans import ordered
-from ..plans.dedup import once_per_id
-from ..sources import tables
-from .common import readings, timed_readings
+from .common import clustered_readings, readings, timed_readings
 
 
 def _sum_vc():
@@ -161,8 +158,8 @@ DYNAMIC_SESSION_SQL = _session_sql("length(sensor_id) * 1000", "count(*) AS cnt"
 
 def count_window(spark: SparkSession, base_dir: str, chunk_rows: int = ordered.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Per sensor, every third arriving reading closes a window of three: count and sum."""
-    df = readings(spark, base_dir)
-    chunking = ordered.plan_chunks(df, "reading_id", chunk_rows)
+    df, chunking = clustered_readings(spark, base_dir, ["sensor_id"], "reading_id", chunk_rows,
+                                      columns=("reading_id", "sensor_id", "vc"))
     return windows.count_windows(df, ["sensor_id"], "reading_id", 3,
                                  [F.max("reading_id").alias("last_reading_id"), _sum_vc()],
                                  chunking).select(
@@ -181,8 +178,8 @@ FROM n GROUP BY sensor_id, (n - 1) // 3 HAVING count(*) = 3
 def sliding_count_window(spark: SparkSession, base_dir: str,
                          chunk_rows: int = ordered.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Per sensor, on every second arriving reading, count and sum of the last three at most."""
-    df = readings(spark, base_dir)
-    chunking = ordered.plan_chunks(df, "reading_id", chunk_rows)
+    df, chunking = clustered_readings(spark, base_dir, ["sensor_id"], "reading_id", chunk_rows,
+                                      columns=("reading_id", "sensor_id", "vc"))
     return windows.sliding_count_windows(df, ["sensor_id"], "reading_id", 3, 2, "vc", chunking)
 
 

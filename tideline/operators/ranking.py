@@ -103,5 +103,6 @@ def running_top_n(df: DataFrame, keys: Sequence[str], order: str, value: str, n:
             pdf[out] = results
             yield pdf
 
-    return (seeded.repartition(*group).sortWithinPartitions(*group, order)
-            .mapInPandas(scan, out_schema))
+    if CHUNK not in df.columns:
+        seeded = seeded.repartition(*group)
+    return seeded.sortWithinPartitions(*group, order).mapInPandas(scan, out_schema)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def once_per_id(df: DataFrame, id_col: str = "reading_id") -> DataFrame:
-    """Keep one row per ``id_col``; a re-delivered copy repeats every column.
+def once_per_id(df: DataFrame) -> DataFrame:
+    """Keep one row per id where a re-delivered copy repeats every column of the original.
 
-    The shuffle is on the id alone, which spreads evenly however skewed the
-    sensors are, and the later grouping by sensor or window then aggregates
-    partially before its own, much smaller, shuffle.
+    A distinct over all columns is a hash aggregate with a map-side partial
+    step (no sort), shuffled on the hash of the whole row, so it spreads
+    evenly however skewed the sensors are; a later grouping by sensor or
+    window then aggregates partially before its own, much smaller, shuffle.
     """
-    return df.dropDuplicates([id_col])
+    return df.distinct()

@@ -68,9 +68,41 @@ def plan_chunks(df: DataFrame, column: str, chunk_rows: int = DEFAULT_CHUNK_ROWS
 
 
 def with_chunk(df: DataFrame, chunking: Chunking) -> DataFrame:
+    """Add the chunk column (kept when already present, e.g. from ``clustered``)."""
+    if CHUNK in df.columns:
+        return df
     return df.withColumn(CHUNK, chunking.expr())
 
 
+def clustered(df: DataFrame, keys: Sequence[str], chunking: Chunking,
+              distinct: bool = False) -> DataFrame:
+    """Cluster rows by ``(key, chunk)`` once, optionally dropping exact copies in the same step.
+
+    The scans below partition by ``(key, chunk)``; clustering first lets the
+    copy removal (a distinct over all columns, which copies share) and every
+    later window and per-chunk summary reuse this one shuffle.
+    """
+    out = with_chunk(df, chunking).repartition(*keys, CHUNK)
+    return out.distinct() if distinct else out
+
+
+def join_back(rows: DataFrame, summary: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left join of per-chunk summary columns onto the rows, keys compared null-safely.
+
+    Null-safe equality keeps rows with null keys and infers no extra filters,
+    so the summary's side of the plan stays identical to the rows' side up
+    to their shared shuffle, which Spark then runs once and reuses.
+    """
+    renamed = summary
+    for c in on:
+        renamed = renamed.withColumnRenamed(c, f"_j_{c}")
+    cond = None
+    for c in on:
+        term = rows[c].eqNullSafe(renamed[f"_j_{c}"])
+        cond = term if cond is None else cond & term
+    return rows.join(renamed, cond, "left").drop(*[f"_j_{c}" for c in on])
+
+
 # --------------------------------------------------------------------------
 # Running aggregates
 # --------------------------------------------------------------------------
@@ -155,7 +187,7 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunking:
         *keys, CHUNK,
         *[_KINDS[a.kind][1](F.col(f"_t_{a.name}")).over(w_before).alias(f"_e_{a.name}")
           for a in aggs])
-    joined = local.join(earlier, on=[*keys, CHUNK], how="left")
+    joined = join_back(local, earlier, [*keys, CHUNK])
     for a in aggs:
         joined = joined.withColumn(a.name, _combine(a.kind, F.col(f"_e_{a.name}"), F.col(a.name)))
     return joined.drop(CHUNK, *[f"_e_{a.name}" for a in aggs])
@@ -211,7 +243,7 @@ def neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunking
         cols.append(F.flatten(F.collect_list("_heads").over(
             w_chunks.rowsBetween(1, after))).alias("_next_ctx"))
     ctx = summary.select(*cols)
-    joined = local.join(ctx, on=[*keys, CHUNK], how="left")
+    joined = join_back(local, ctx, [*keys, CHUNK])
     if before:
         both = F.concat(F.coalesce("_prev_ctx", F.array()), F.col(prev_name))
         joined = joined.withColumn(prev_name, F.slice(
@@ -249,7 +281,7 @@ def with_context(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk
     base = with_chunk(df, chunking).withColumn("_ctx", F.lit(False))
     if chunking.single or (before == 0 and after == 0):
         return base
-    data_cols = df.columns
+    data_cols = [c for c in df.columns if c != CHUNK]
     w = Window.partitionBy(*keys, CHUNK).orderBy(*order_cols)
     numbered = (base.withColumn("_rn", F.row_number().over(w))
                 .withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy(*keys, CHUNK))))
