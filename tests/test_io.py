@@ -157,3 +157,19 @@ def test_user_function_call_forms_agree(spark):
     lateral = transforms.lateral_split_join(spark, base("odd")).collect()
     inline = transforms.lateral_split_inline(spark, base("odd")).collect()
     assert sorted(lateral) == sorted(inline)
+
+
+def test_delimited_table_round_trip_and_insert_select(spark, tmp_path):
+    from tideline.sources import files
+    path = str(tmp_path / "pipe")
+    exports.export_lines(spark, base("odd"), path)
+    schema = "id STRING, ts BIGINT, vc INT"
+    back = files.read_delimited(spark, path, schema, sep="|")
+    src = tables.water_readings(spark, base("odd")).where("sensor_id = 'sensor_1'").select(
+        F.col("sensor_id").alias("id"), "ts", "vc")
+    assert sorted(back.collect()) == sorted(src.collect())
+    files.register_delimited_table(spark, "pipe_readings", path, "id STRING, ts BIGINT, vc INT", "|")
+    spark.sql("DROP TABLE IF EXISTS high_readings")
+    spark.sql("CREATE TABLE high_readings (id STRING, ts BIGINT, vc INT) USING parquet")
+    files.insert_select(spark, "pipe_readings", "high_readings", "vc >= 300")
+    assert spark.table("high_readings").count() == src.where("vc >= 300").count()

@@ -77,3 +77,44 @@ def test_paired_window_join_stream(spark, tmp_path):
         jobs.paired_windows(spark, str(tmp_path / "g"), str(tmp_path / "p"), ck, sink)
     got = spark.read.parquet(sink)
     assert _rows(got) == _rows(joins.paired_window_join(spark, BASE))
+
+
+def test_late_windows_stream_matches_batch(spark, tmp_path):
+    from tideline.jobs import watermarks
+    from tideline.streaming import lateness
+    from tideline.streaming.jobs import landing_stream
+
+    out, side, ck = str(tmp_path / "out"), str(tmp_path / "side"), str(tmp_path / "ck")
+
+    def start(landing):
+        lateness.late_windows(spark, landing_stream(spark, landing, "water_readings", 1),
+                              out, side, ck)
+
+    _two_rounds(tmp_path, "water_readings", "reading_id", start)
+    assert _rows(lateness.window_counts(spark, out)) == _rows(
+        watermarks.late_window_side_output(spark, BASE))
+    assert _rows(spark.read.parquet(side).drop("batch")) == _rows(watermarks.late_rows(spark, BASE))
+
+
+def test_ingest_app_batch(spark, tmp_path):
+    from tideline.apps import ingest_lines
+    out, bad = str(tmp_path / "out"), str(tmp_path / "bad")
+    ingest_lines.main(["--input", os.path.join(BASE, "reading_lines.parquet"),
+                       "--output", out, "--quarantine", bad])
+    assert _rows(spark.read.parquet(out)) == _rows(ingest.reading_lines_ingest(spark, BASE))
+    assert spark.read.parquet(bad).count() == ingest.quarantined_lines(spark, BASE).count()
+
+
+def test_running_sum_stream(spark, tmp_path):
+    ck, sink = str(tmp_path / "ck"), str(tmp_path / "sink")
+    _two_rounds(tmp_path, "water_readings", "reading_id",
+                lambda land: jobs.running_sum(spark, land, ck, sink))
+    got = spark.read.parquet(sink).select("reading_id", "sensor_id", "first_ts", "sum_vc")
+    assert _rows(got) == _rows(running.running_sum(spark, BASE))
+
+
+def test_jump_alert_stream(spark, tmp_path):
+    ck, sink = str(tmp_path / "ck"), str(tmp_path / "sink")
+    _two_rounds(tmp_path, "water_readings", "reading_id",
+                lambda land: jobs.jump_alerts(spark, land, ck, sink))
+    assert _rows(spark.read.parquet(sink)) == _rows(running.jump_alert(spark, BASE))

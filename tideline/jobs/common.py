@@ -10,9 +10,14 @@ from ..plans.dedup import once_per_id
 from ..sources import tables
 
 
-def readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Gauge readings with re-delivered copies removed (one row per reading_id)."""
-    return once_per_id(tables.water_readings(spark, base_dir))
+def readings(spark: SparkSession, base_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Gauge readings with re-delivered copies removed (one row per reading_id).
+
+    ``columns`` (which must include ``reading_id``) are selected before the
+    copies are removed, so the scan reads only those columns.
+    """
+    raw = tables.water_readings(spark, base_dir)
+    return once_per_id(raw.select(*columns) if columns else raw)
 
 
 def clustered_readings(spark: SparkSession, base_dir: str, keys: list[str], order_col: str,

@@ -39,7 +39,7 @@ FROM m LEFT JOIN c ON c.command_id = m.k.id
 
 def paired_window_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gauge and probe readings of the same sensor arriving in the same 5 s window."""
-    gauge = readings(spark, base_dir).select("sensor_id", "ingested_at", "reading_id",
+    gauge = readings(spark, base_dir, ("reading_id", "sensor_id", "ingested_at", "vc")).select("sensor_id", "ingested_at", "reading_id",
                                              F.col("vc").alias("reading_vc"))
     probe = tables.probe_readings(spark, base_dir).select(
         "sensor_id", F.col("ingested_at").alias("probe_at"), "probe_id",

@@ -55,7 +55,7 @@ def _prepared(spark, base_dir, chunk_rows):
 
 def match_single(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every surge reading is one match."""
-    return readings(spark, base_dir).where(surge()).select("sensor_id", "reading_id", "ts", "vc")
+    return readings(spark, base_dir, ("reading_id", "sensor_id", "ts", "vc")).where(surge()).select("sensor_id", "reading_id", "ts", "vc")
 
 
 MATCH_SINGLE_SQL = _R + "SELECT sensor_id, reading_id, ts, vc FROM o WHERE surge"
@@ -74,7 +74,7 @@ WHERE (vc >= 500 AND sensor_id = 'sensor_1') OR vc = -999"""
 
 def match_iterative(spark: SparkSession, base_dir: str) -> DataFrame:
     """Two surges where the second, the first later surge above the first, reads the first's level."""
-    surges = readings(spark, base_dir).where(surge()).select("sensor_id", "reading_id", "ts", "vc")
+    surges = readings(spark, base_dir, ("reading_id", "sensor_id", "ts", "vc")).where(surge()).select("sensor_id", "reading_id", "ts", "vc")
     out = patterns.first_later_exceeding(surges, KEYS, ORDER, "vc", "reading_id")
     return out.select("sensor_id", F.col("reading_id").alias("first_id"), "second_id",
                       F.col("vc").alias("first_vc"), F.col("second_value").alias("second_vc"))
@@ -270,7 +270,7 @@ MATCH_SELECT_SQL = _FOLLOWED_SQL.format(
 def match_followed_by_any(spark: SparkSession, base_dir: str,
                           within_ms: int = 600000) -> DataFrame:
     """Each surge with every later fault less than ten minutes after it."""
-    df = readings(spark, base_dir).select("reading_id", "sensor_id", "ts", "vc")
+    df = readings(spark, base_dir, ("reading_id", "sensor_id", "ts", "vc")).select("reading_id", "sensor_id", "ts", "vc")
     pairs = patterns.band_pairs(df.where(surge()), df.where(fault()), KEYS, "ts", "reading_id",
                                 within_ms)
     return pairs.select("sensor_id", F.col("a.reading_id").alias("surge_id"),
@@ -286,7 +286,7 @@ WHERE a.surge AND b.fault
 
 def match_combinations(spark: SparkSession, base_dir: str, within_ms: int = 60000) -> DataFrame:
     """Every time-ordered pair of surges less than a minute apart."""
-    surges = readings(spark, base_dir).where(surge()).select("reading_id", "sensor_id", "ts")
+    surges = readings(spark, base_dir, ("reading_id", "sensor_id", "ts", "vc")).where(surge()).select("reading_id", "sensor_id", "ts")
     pairs = patterns.band_pairs(surges, surges, KEYS, "ts", "reading_id", within_ms)
     return pairs.select("sensor_id", F.col("a.reading_id").alias("first_id"),
                         F.col("b.reading_id").alias("second_id"))

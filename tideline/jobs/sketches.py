@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.time import with_event_time
-from ..sources import tables
 from .common import readings
 
 #: Quantile sketch accuracy: the rank error is at most n / accuracy.
@@ -31,8 +30,13 @@ def approx_level_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_active_sensors(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per event-time hour: exact distinct readings and an estimate of distinct sensors."""
-    df = with_event_time(tables.water_readings(spark, base_dir))
+    """Per event-time hour: exact distinct readings and an estimate of distinct sensors.
+
+    Copies repeat every column, so after removing them a plain count is the
+    exact number of distinct readings; the sensors are counted with a
+    HyperLogLog++ sketch, merged partially per task.
+    """
+    df = with_event_time(readings(spark, base_dir, ("reading_id", "sensor_id", "ts")))
     return (df.groupBy(F.window("event_time", "1 hour").start.alias("hour_start"))
-            .agg(F.count_distinct("reading_id").alias("readings"),
+            .agg(F.count(F.lit(1)).alias("readings"),
                  F.approx_count_distinct("sensor_id", DISTINCT_RSD).alias("active_sensors")))

@@ -24,7 +24,8 @@ def _vc_long():
 
 def map_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row in, one row out: the square of each reading's level, as a 64-bit integer."""
-    return readings(spark, base_dir).select("reading_id", "sensor_id", (_vc_long() * _vc_long()).alias("vc_sq"))
+    return readings(spark, base_dir, ("reading_id", "sensor_id", "vc")).select(
+        "reading_id", "sensor_id", (_vc_long() * _vc_long()).alias("vc_sq"))
 
 
 MAP_ROWS_SQL = """
@@ -57,7 +58,7 @@ def map_with_setup(spark: SparkSession, base_dir: str) -> DataFrame:
                            T.StructField("sensor_id", T.StringType()),
                            T.StructField("vc_sq", T.LongType())])
     return transforms.map_with_resource(
-        readings(spark, base_dir).select("reading_id", "sensor_id", "vc"), schema,
+        readings(spark, base_dir, ("reading_id", "sensor_id", "vc")), schema,
         _Squarer, lambda r, b: r.square(b), lambda r: r.close())
 
 
@@ -68,7 +69,7 @@ def flat_map(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row in, two out: the square and the cube of each non-null level."""
     powers = F.array(F.struct(F.lit(2).alias("power"), (_vc_long() * _vc_long()).alias("value")),
                      F.struct(F.lit(3).alias("power"), (_vc_long() * _vc_long() * _vc_long()).alias("value")))
-    return (readings(spark, base_dir).where(F.col("vc").isNotNull())
+    return (readings(spark, base_dir, ("reading_id", "vc")).where(F.col("vc").isNotNull())
             .select("reading_id", F.inline(powers)))
 
 
@@ -81,7 +82,8 @@ UNION ALL SELECT reading_id, 3, CAST(vc AS BIGINT) * vc * vc FROM r
 
 def filter_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keep the readings whose level is even."""
-    return (readings(spark, base_dir).where(F.pmod(F.col("vc"), F.lit(2)) == 0)
+    return (readings(spark, base_dir, ("reading_id", "sensor_id", "ts", "vc"))
+            .where(F.pmod(F.col("vc"), F.lit(2)) == 0)
             .select("reading_id", "sensor_id", "ts", "vc"))
 
 
@@ -97,8 +99,8 @@ def process_keyed(spark: SparkSession, base_dir: str) -> DataFrame:
     shuffle, so the key is carried as a column and the output does not
     depend on how keys are spread over tasks.
     """
-    return readings(spark, base_dir).select(F.col("sensor_id").alias("current_key"),
-                                            "reading_id", "ts", "vc")
+    return readings(spark, base_dir, ("reading_id", "sensor_id", "ts", "vc")).select(
+        F.col("sensor_id").alias("current_key"), "reading_id", "ts", "vc")
 
 
 PROCESS_KEYED_SQL = """
@@ -108,7 +110,8 @@ SELECT sensor_id AS current_key, reading_id, ts, vc FROM (SELECT DISTINCT * FROM
 
 def side_output(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every reading on the main output; readings with level above 5 also on the side output."""
-    return transforms.tag_outputs(readings(spark, base_dir), ["reading_id", "sensor_id", "vc"],
+    return transforms.tag_outputs(readings(spark, base_dir, ("reading_id", "sensor_id", "vc")),
+                                  ["reading_id", "sensor_id", "vc"],
                                   F.col("vc") > 5)
 
 
@@ -295,7 +298,7 @@ def udf_scalar(spark: SparkSession, base_dir: str) -> DataFrame:
 def udf_scalar_by_name(spark: SparkSession, base_dir: str) -> DataFrame:
     """The same rows as ``udf_scalar``, calling the function by its registered name."""
     name = udfs.register_id_length(spark)
-    return readings(spark, base_dir).select("reading_id", "sensor_id",
+    return readings(spark, base_dir, ("reading_id", "sensor_id")).select("reading_id", "sensor_id",
                                             F.call_function(name, F.col("sensor_id")).alias("id_len"))
 
 

@@ -39,11 +39,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and lineage cuts.
 
     A cluster names it in ``spark.checkpoint.dir``; the library reads that
-    setting and only falls back to a fresh local folder when it is unset, as
-    in a single-machine session.
+    setting, and only a single-machine (``local``) session without it gets a
+    fresh local folder. A cluster session without it is an error, since a
+    machine-local folder would not survive the loss of an executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="tideline-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)

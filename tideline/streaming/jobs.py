@@ -107,3 +107,40 @@ def paired_windows(spark: SparkSession, gauge_landing: str, probe_landing: str,
     out = joined.select("sensor_id", F.col("window.start").alias("window_start"), "reading_id",
                         "probe_id", "reading_vc", "probe_vc")
     return run_available(out, checkpoint, sink)
+
+
+def running_sum(spark: SparkSession, landing: str, checkpoint: str, sink: str,
+                max_files_per_trigger: int = 1) -> StreamingQuery:
+    """Per reading in arrival order: the sensor's first timestamp and running level sum.
+
+    Copies are dropped within a 10 minute arrival horizon; the running state
+    per sensor is its first timestamp and its sum.
+    """
+    from . import aggregates, running
+    readings = aggregates.dedup_within(
+        landing_stream(spark, landing, "water_readings", max_files_per_trigger),
+        "reading_id", "ingested_at", "10 minutes")
+    out = running.running_stream(readings, ["sensor_id"], ["reading_id"], ["reading_id", "sensor_id"],
+                                 [("first_ts", "first", "ts", True), ("sum_vc", "sum", "vc", True)])
+    return run_available(out, checkpoint, sink)
+
+
+def jump_alerts(spark: SparkSession, landing: str, checkpoint: str, sink: str,
+                threshold: int = 10, max_files_per_trigger: int = 1) -> StreamingQuery:
+    """Readings whose level moved by at least ``threshold`` from the sensor's previous level.
+
+    The state per sensor is its last level; a sensor's first reading compares with 0.
+    """
+    from pyspark.sql import functions as F
+
+    from . import aggregates, running
+    readings = aggregates.dedup_within(
+        landing_stream(spark, landing, "water_readings", max_files_per_trigger),
+        "reading_id", "ingested_at", "10 minutes").where(F.col("vc").isNotNull())
+    prev = running.running_stream(readings, ["sensor_id"], ["reading_id"],
+                                  ["reading_id", "sensor_id", "vc"],
+                                  [("_prev", "last", "vc", False)])
+    prev_vc = F.coalesce(F.col("_prev"), F.lit(0))
+    out = (prev.where(F.abs(F.col("vc").cast("long") - prev_vc) >= threshold)
+           .select("reading_id", "sensor_id", "vc", prev_vc.cast("int").alias("prev_vc")))
+    return run_available(out, checkpoint, sink)
