@@ -16,6 +16,7 @@ def _rows(df):
 
 
 def _two_rounds(tmp_path, table, order_col, start, pieces=4):
+    os.makedirs(tmp_path, exist_ok=True)
     landing = str(tmp_path / "landing")
     land = land_in_rounds(os.path.join(BASE, f"{table}.parquet"), order_col, landing, pieces)
     land(0, pieces // 2)
@@ -118,3 +119,25 @@ def test_jump_alert_stream(spark, tmp_path):
     _two_rounds(tmp_path, "water_readings", "reading_id",
                 lambda land: jobs.jump_alerts(spark, land, ck, sink))
     assert _rows(spark.read.parquet(sink)) == _rows(running.jump_alert(spark, BASE))
+
+
+def test_keyed_state_streams(spark, tmp_path):
+    from tideline.jobs import transforms
+    for name, job, batch, cols in [
+        ("dedup", jobs.reading_dedup, transforms.reading_dedup, None),
+        ("first", jobs.dedup_first, running.dedup_first, ["sensor_id", "vc", "reading_id", "ts"]),
+        ("top", jobs.running_top_n, running.running_top_n, ["reading_id", "sensor_id", "top3"]),
+    ]:
+        ck, sink = str(tmp_path / f"{name}-ck"), str(tmp_path / f"{name}-sink")
+        _two_rounds(tmp_path / name, "water_readings", "reading_id",
+                    lambda land: job(spark, land, ck, sink))
+        got = spark.read.parquet(sink)
+        assert _rows(got.select(*cols) if cols else got) == _rows(batch(spark, BASE)), name
+
+
+def test_ranked_top_stream(spark, tmp_path):
+    ck, out = str(tmp_path / "ck"), str(tmp_path / "out")
+    _two_rounds(tmp_path, "water_readings", "reading_id",
+                lambda land: jobs.top_n_ranked(spark, land, ck, out))
+    got = aggregates.current_state(spark, out, ["sensor_id", "rank"]).select("sensor_id", "rank", "vc")
+    assert _rows(got) == _rows(running.top_n_ranked(spark, BASE))

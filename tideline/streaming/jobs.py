@@ -144,3 +144,47 @@ def jump_alerts(spark: SparkSession, landing: str, checkpoint: str, sink: str,
     out = (prev.where(F.abs(F.col("vc").cast("long") - prev_vc) >= threshold)
            .select("reading_id", "sensor_id", "vc", prev_vc.cast("int").alias("prev_vc")))
     return run_available(out, checkpoint, sink)
+
+
+def _distinct_readings(spark: SparkSession, landing: str, max_files_per_trigger: int,
+                       horizon: str = "10 minutes") -> DataFrame:
+    from . import aggregates
+    return aggregates.dedup_within(
+        landing_stream(spark, landing, "water_readings", max_files_per_trigger),
+        "reading_id", "ingested_at", horizon)
+
+
+def reading_dedup(spark: SparkSession, landing: str, checkpoint: str, sink: str,
+                  horizon: str = "10 minutes", max_files_per_trigger: int = 1) -> StreamingQuery:
+    """Readings with re-delivered copies dropped; ids are remembered only for ``horizon``."""
+    return run_available(_distinct_readings(spark, landing, max_files_per_trigger, horizon),
+                         checkpoint, sink)
+
+
+def dedup_first(spark: SparkSession, landing: str, checkpoint: str, sink: str,
+                max_files_per_trigger: int = 1) -> StreamingQuery:
+    """The first reading of each (sensor, level) pair, with seen pairs kept forever in state."""
+    from . import keyed
+    readings = landing_stream(spark, landing, "water_readings", max_files_per_trigger)
+    out = keyed.first_seen(readings, ["sensor_id", "vc"], "reading_id",
+                           ["sensor_id", "vc", "reading_id", "ts"])
+    return run_available(out, checkpoint, sink)
+
+
+def running_top_n(spark: SparkSession, landing: str, checkpoint: str, sink: str, n: int = 3,
+                  max_files_per_trigger: int = 1) -> StreamingQuery:
+    """The n highest levels so far per sensor after each reading; n values of state per sensor."""
+    from . import keyed
+    out = keyed.running_top(_distinct_readings(spark, landing, max_files_per_trigger),
+                            ["sensor_id"], "reading_id", "vc", n, ["reading_id", "sensor_id"],
+                            out=f"top{n}")
+    return run_available(out, checkpoint, sink)
+
+
+def top_n_ranked(spark: SparkSession, landing: str, checkpoint: str, out: str, n: int = 2,
+                 max_files_per_trigger: int = 1) -> StreamingQuery:
+    """Per sensor, the two highest levels with ranks, re-emitting ranks as they change."""
+    from . import aggregates, keyed
+    ranked = keyed.ranked_top(_distinct_readings(spark, landing, max_files_per_trigger),
+                              "sensor_id", "vc", n)
+    return run_available(ranked, checkpoint, foreach_batch=aggregates.upsert_batches(out))
