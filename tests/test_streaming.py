@@ -141,3 +141,72 @@ def test_ranked_top_stream(spark, tmp_path):
                 lambda land: jobs.top_n_ranked(spark, land, ck, out))
     got = aggregates.current_state(spark, out, ["sensor_id", "rank"]).select("sensor_id", "rank", "vc")
     assert _rows(got) == _rows(running.top_n_ranked(spark, BASE))
+
+
+def test_switch_routing_stream_picks_up_commands(spark, tmp_path):
+    ck, sink = str(tmp_path / "ck"), str(tmp_path / "sink")
+    commands = os.path.join(BASE, "switch_commands.parquet")
+    _two_rounds(tmp_path, "water_readings", "reading_id",
+                lambda land: jobs.switch_routing(spark, land, commands, ck, sink))
+    got = spark.read.parquet(sink).drop("batch")
+    assert _rows(got) == _rows(joins.switch_config_routing(spark, BASE))
+
+
+def test_json_messages_stream(spark, tmp_path):
+    from tideline.jobs import exports
+    ck, sink = str(tmp_path / "ck"), str(tmp_path / "sink")
+    _two_rounds(tmp_path, "water_readings", "reading_id",
+                lambda land: jobs.readings_json(spark, land, ck, sink))
+    assert _rows(spark.read.parquet(sink)) == _rows(exports.readings_json_export(spark, BASE))
+
+
+def test_latest_hash_stream(spark, tmp_path):
+    import glob
+    import json
+
+    from test_io import FileClient
+    from tideline.jobs import exports
+    folder = str(tmp_path / "requests")
+    os.makedirs(folder)
+    ck = str(tmp_path / "ck")
+    _two_rounds(tmp_path, "water_readings", "reading_id",
+                lambda land: jobs.latest_hash(spark, land, ck, lambda: FileClient(folder)))
+    state = {}
+    for f in sorted(glob.glob(os.path.join(folder, "*.jsonl")), key=os.path.getmtime):
+        for line in open(f, encoding="utf-8"):
+            state.update(json.loads(line)["mapping"])
+    assert state == {r.field: r.value for r in exports.latest_reading_hash(spark, BASE).collect()}
+
+
+def test_event_timer_stream(spark, tmp_path):
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from tideline.jobs import alerts
+    ck, sink = str(tmp_path / "ck"), str(tmp_path / "sink")
+    distinct = str(tmp_path / "distinct.parquet")
+    table = pq.read_table(os.path.join(BASE, "water_readings.parquet"))
+    pq.write_table(pa.Table.from_pandas(table.to_pandas().drop_duplicates("reading_id"),
+                                        schema=table.schema, preserve_index=False), distinct)
+    landing = str(tmp_path / "landing")
+    land = land_in_rounds(distinct, "reading_id", landing, 4)
+    for i in range(0, 4, 2):
+        land(i, i + 2)
+        jobs.event_timer(spark, landing, ck, sink)
+    # Made-up far-future readings: the first moves the watermark past every
+    # pending timer, the second runs one more micro-batch in which they fire.
+    for i in (1, 2):
+        end = pa.Table.from_pylist([{"reading_id": (1 << 62) + i, "sensor_id": "~end",
+                                     "ts": 4_102_444_800_000 + i * 10 ** 9, "vc": 0,
+                                     "ingested_at": dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)}],
+                                   schema=table.schema)
+        pq.write_table(end, os.path.join(landing, f"zz-end-{i}.parquet"))
+        jobs.event_timer(spark, landing, ck, sink)
+    out = spark.read.parquet(sink).where("sensor_id <> '~end'")
+    timers = (out.where("output = 'timer'").groupBy("sensor_id", "fire_ts")
+              .agg({"readings": "sum"}).withColumnRenamed("sum(readings)", "readings"))
+    assert _rows(timers) == _rows(alerts.event_timer(spark, BASE))
+    assert out.where("output = 'reading'").count() == alerts.event_timer(spark, BASE).groupBy().sum(
+        "readings").first()[0]

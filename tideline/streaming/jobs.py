@@ -188,3 +188,78 @@ def top_n_ranked(spark: SparkSession, landing: str, checkpoint: str, out: str, n
     ranked = keyed.ranked_top(_distinct_readings(spark, landing, max_files_per_trigger),
                               "sensor_id", "vc", n)
     return run_available(ranked, checkpoint, foreach_batch=aggregates.upsert_batches(out))
+
+
+def switch_routing(spark: SparkSession, landing: str, commands: str, checkpoint: str, sink: str,
+                   max_files_per_trigger: int = 1) -> StreamingQuery:
+    """Route each reading by the switch value in force when it arrived, as a stream.
+
+    Every micro-batch re-reads the small commands table, so commands issued
+    while the stream runs are picked up; the table is size-checked and
+    broadcast to every task by the as-of join. Batch outputs are written per
+    batch id, so a replayed batch overwrites itself.
+    """
+    from pyspark.sql import functions as F
+
+    from ..operators import joins
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        cmds = (batch.sparkSession.read.schema(tables.COMMAND_SCHEMA).parquet(commands)
+                .where(F.col("name") == "switch")
+                .select("issued_at", "command_id", F.col("value").alias("switch_value")))
+        routed = joins.as_of_rules(batch, cmds, "ingested_at", "issued_at",
+                                   ["issued_at", "command_id"], ["switch_value"])
+        branch = (F.when(F.col("switch_value") == "1", "1")
+                  .when(F.col("switch_value") == "0", "0").otherwise("other"))
+        (routed.select("reading_id", "sensor_id", "switch_value", branch.alias("branch"))
+         .write.mode("overwrite").parquet(f"{sink}/batch={batch_id}"))
+
+    return run_available(_distinct_readings(spark, landing, max_files_per_trigger), checkpoint,
+                         foreach_batch=route)
+
+
+def readings_json(spark: SparkSession, landing: str, checkpoint: str, sink: str,
+                  max_files_per_trigger: int = 1) -> StreamingQuery:
+    """One JSON message per reading, repeats included, appended to a message sink folder.
+
+    ``sinks.messages.write_topic`` sends the same frame to a topic instead.
+    """
+    from ..sinks import messages
+    stream = landing_stream(spark, landing, "water_readings", max_files_per_trigger)
+    out = stream.select("reading_id", messages.reading_json().alias("value"))
+    return run_available(out, checkpoint, sink)
+
+
+def latest_hash(spark: SparkSession, landing: str, checkpoint: str, client_factory,
+                hash_name: str = "sensor", max_files_per_trigger: int = 1) -> StreamingQuery:
+    """Keep the hash ``sensor`` current: per sensor id, its latest reading as JSON.
+
+    Each micro-batch is reduced to its latest row per sensor before sending,
+    and batches arrive in order, so the last write is the latest reading.
+    Replaying a batch re-sends the same values: the sink stays correct.
+    """
+    from ..sinks import messages, upserts
+
+    def send(batch: DataFrame, batch_id: int) -> None:
+        latest = upserts.latest_per_key(batch, "sensor_id", "reading_id", messages.reading_json())
+        upserts.upsert_hash(latest, client_factory, hash_name)
+
+    stream = landing_stream(spark, landing, "water_readings", max_files_per_trigger)
+    return run_available(stream, checkpoint, foreach_batch=send)
+
+
+def event_timer(spark: SparkSession, landing: str, checkpoint: str, sink: str,
+                delay_ms: int = 3000, disorder: str = "4 days",
+                max_files_per_trigger: int = 1) -> StreamingQuery:
+    """Readings passed through, and per sensor one follow-up 3 s of event time after its readings.
+
+    The watermark trails the largest event time by ``disorder``; Spark drops
+    readings later than that, so it must cover the stream's worst lag. The
+    query's one watermark is on event time, so the input is expected without
+    re-delivered copies (e.g. the output of ``reading_dedup``).
+    """
+    from . import timers
+    out = timers.event_timers(landing_stream(spark, landing, "water_readings", max_files_per_trigger)
+                              .select("reading_id", "sensor_id", "ts", "vc"),
+                              "sensor_id", "ts", delay_ms, watermark_delay=disorder)
+    return run_available(out, checkpoint, sink)
