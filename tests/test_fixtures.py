@@ -58,7 +58,8 @@ def test_pattern_fixtures(spark, six, chunk_rows):
     assert pairs(patterns.match_not(spark, six, **kw), "surge_id", "next_id") == [(1, 2), (4, 5)]
     until = sorted(tuple(r.ids) for r in patterns.match_until(spark, six, **kw).collect())
     assert until == [(1, 2), (4, 5)]
-    assert pairs(patterns.match_iterative(spark, six), "first_id", "second_id") == [(1, 2), (2, 4), (4, 5)]
+    assert pairs(patterns.match_iterative(spark, six, **kw), "first_id", "second_id") == \
+        [(1, 2), (2, 4), (4, 5)]
 
 
 def test_greedy_documented_case(spark, tmp_path):

@@ -72,10 +72,13 @@ MATCH_COMBINED_SQL = _R + """SELECT sensor_id, reading_id, ts, vc FROM o
 WHERE (vc >= 500 AND sensor_id = 'sensor_1') OR vc = -999"""
 
 
-def match_iterative(spark: SparkSession, base_dir: str) -> DataFrame:
+def match_iterative(spark: SparkSession, base_dir: str,
+                    chunk_rows: int = ordered.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Two surges where the second, the first later surge above the first, reads the first's level."""
-    surges = readings(spark, base_dir, ("reading_id", "sensor_id", "ts", "vc")).where(surge()).select("sensor_id", "reading_id", "ts", "vc")
-    out = patterns.first_later_exceeding(surges, KEYS, ORDER, "vc", "reading_id")
+    surges = (readings(spark, base_dir, ("reading_id", "sensor_id", "ts", "vc")).where(surge())
+              .select("sensor_id", "reading_id", "ts", "vc"))
+    chunking = ordered.plan_chunks(surges, "ts", chunk_rows)
+    out = patterns.first_later_exceeding(surges, KEYS, ORDER, "vc", "reading_id", chunking)
     return out.select("sensor_id", F.col("reading_id").alias("first_id"), "second_id",
                       F.col("vc").alias("first_vc"), F.col("second_value").alias("second_vc"))
 

@@ -135,44 +135,118 @@ def expand_runs(first_id: Column, later_ids: Column, n_min: int, n_max: int | No
 
 
 def first_later_exceeding(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                          value: str, id_col: str, out_id: str = "second_id",
-                          out_value: str = "second_value") -> DataFrame:
+                          value: str, id_col: str, chunking: ordered.Chunking | None = None,
+                          out_id: str = "second_id", out_value: str = "second_value") -> DataFrame:
     """For each row, the first later row of its key with a strictly larger ``value``.
 
-    A condition that reads the already accepted first event. A sorted scan per
-    key walks the rows from the last to the first (sorted descending inside
-    each task, streamed batch by batch) with a stack of candidates whose values
-    increase downwards, the classic next-greater-element scan: each row is
-    pushed and popped once. Rows without such a later row are dropped.
+    A condition that reads the already accepted first event (the classic
+    next-greater-element problem), solved per ``(key, chunk)`` so a hot key
+    is spread over many tasks:
+
+    1. Inside each chunk a sorted scan walks the rows from last to first with
+       a stack of candidates whose values grow towards the bottom; each row is
+       pushed and popped once, and most rows find their answer here.
+    2. A row left without an answer in its chunk needs the first later chunk
+       whose maximum exceeds its value. A second scan over the small table of
+       chunk maxima and unanswered rows, walking the key's chunks backwards
+       with a stack of maxima, finds that chunk by binary search.
+    3. In that chunk the answer is the first *record* (a row larger than all
+       rows before it in the chunk) above the value: a join on
+       ``(key, chunk)`` with the chunk's records, which are few.
+
+    Rows with a null value and rows without such a later row are dropped.
     """
     keys = list(keys)
-    schema = T.StructType([*[df.schema[k] for k in keys], df.schema[id_col],
-                           df.schema[value], T.StructField(out_id, df.schema[id_col].dataType),
-                           T.StructField(out_value, df.schema[value].dataType)])
+    order = list(order)
+    idt, vt = df.schema[id_col].dataType, df.schema[value].dataType
+    base = df.where(F.col(value).isNotNull()).select(*keys, *order, *([] if id_col in order else [id_col]), value)
+    if chunking is None:
+        chunking = ordered.Chunking(order[0], 0, 1 << 62, 1)
+    base = ordered.with_chunk(base, chunking)
+    group = [*keys, CHUNK]
+    schema = T.StructType([*[df.schema[k] for k in keys], T.StructField(CHUNK, T.LongType()),
+                           T.StructField(id_col, idt), T.StructField(value, vt),
+                           T.StructField(out_id, idt), T.StructField(out_value, vt)])
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         stack: list = []
         current = None
         for pdf in batches:
             out = {c: [] for c in schema.names}
-            key_vals = list(zip(*[pdf[k].tolist() for k in keys])) if keys else [()] * len(pdf)
-            for key, rid, v in zip(key_vals, pdf[id_col].tolist(), pdf[value].tolist()):
-                if key != current:
-                    current, stack = key, []
+            groups = list(zip(*[pdf[g].tolist() for g in group]))
+            for g, rid, v in zip(groups, pdf[id_col].tolist(), pdf[value].tolist()):
+                if g != current:
+                    current, stack = g, []
                 while stack and stack[-1][1] <= v:
                     stack.pop()
-                if stack:
-                    for k, kv in zip(keys, key):
-                        out[k].append(kv)
-                    out[id_col].append(rid)
-                    out[value].append(v)
-                    out[out_id].append(stack[-1][0])
-                    out[out_value].append(stack[-1][1])
+                for name, gv in zip(group, g):
+                    out[name].append(gv)
+                out[id_col].append(rid)
+                out[value].append(v)
+                out[out_id].append(stack[-1][0] if stack else None)
+                out[out_value].append(stack[-1][1] if stack else None)
                 stack.append((rid, v))
             if out[id_col]:
                 yield pd.DataFrame(out, columns=schema.names)
 
-    return (df.where(F.col(value).isNotNull())
-            .repartition(*keys)
-            .sortWithinPartitions(*keys, *[F.col(o).desc() for o in order])
-            .select(*keys, id_col, value).mapInPandas(scan, schema))
+    local = (base.repartition(*group)
+             .sortWithinPartitions(*group, *[F.col(o).desc() for o in order])
+             .mapInPandas(scan, schema))
+    found = local.where(F.col(out_id).isNotNull()).drop(CHUNK)
+    if chunking.single:
+        return found
+
+    # Rows answered in a later chunk: find the chunk, then the record in it.
+    open_rows = local.where(F.col(out_id).isNull()).select(*group, id_col, value)
+    w = Window.partitionBy(*group).orderBy(*[F.col(o) for o in order])
+    before = F.max(value).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    records = (base.withColumn("_before", before)
+               .where(F.col("_before").isNull() | (F.col(value) > F.col("_before")))
+               .select(*group, F.struct(*order, *([] if id_col in order else [id_col]), value)
+                       .alias("_rec")))
+    maxima = base.groupBy(*group).agg(F.max(value).alias("_max"))
+    events = (maxima.select(*group, F.lit(1).alias("_kind"), F.col("_max").alias("_v"),
+                            F.lit(None).cast(idt).alias(id_col))
+              .unionByName(open_rows.select(*group, F.lit(0).alias("_kind"),
+                                            F.col(value).cast(vt).alias("_v"), id_col)))
+    target_schema = T.StructType([*[df.schema[k] for k in keys], T.StructField(id_col, idt),
+                                  T.StructField("_v", vt), T.StructField("_target", T.LongType())])
+
+    def nearest_larger_chunk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import bisect
+        current, chunks, negmax = None, [], []
+        for pdf in batches:
+            out = {c: [] for c in target_schema.names}
+            kcols = list(zip(*[pdf[k].tolist() for k in keys])) if keys else [()] * len(pdf)
+            for k, c, kind, v, rid in zip(kcols, pdf[CHUNK].tolist(), pdf["_kind"].tolist(),
+                                          pdf["_v"].tolist(), pdf[id_col].tolist()):
+                if k != current:
+                    current, chunks, negmax = k, [], []
+                if kind == 1:
+                    while chunks and -negmax[-1] <= v:
+                        chunks.pop()
+                        negmax.pop()
+                    chunks.append(c)
+                    negmax.append(-v)
+                    continue
+                i = bisect.bisect_left(negmax, -v)
+                if i > 0:
+                    for name, kv in zip(keys, k):
+                        out[name].append(kv)
+                    out[id_col].append(rid)
+                    out["_v"].append(v)
+                    out["_target"].append(chunks[i - 1])
+            if out[id_col]:
+                yield pd.DataFrame(out, columns=target_schema.names)
+
+    targets = (events.repartition(*keys)
+               .sortWithinPartitions(*keys, F.col(CHUNK).desc(), F.col("_kind"))
+               .mapInPandas(nearest_larger_chunk, target_schema))
+    recs = records.withColumnRenamed(CHUNK, "_target")
+    first_rec = F.min_by(F.col("_rec"), F.struct(*[F.col(f"_rec.{o}") for o in order]))
+    later = (targets.join(recs, [*keys, "_target"])
+             .where(F.col(f"_rec.{value}") > F.col("_v"))
+             .groupBy(*keys, id_col, "_v").agg(first_rec.alias("_rec"))
+             .select(*keys, id_col, F.col("_v").alias(value),
+                     F.col(f"_rec.{id_col}").alias(out_id), F.col(f"_rec.{value}").alias(out_value)))
+    return found.unionByName(later)
