@@ -2,6 +2,9 @@
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 import oracle
 from conftest import data_root
 from landing_util import land_in_rounds
@@ -178,7 +181,8 @@ def test_latest_hash_stream(spark, tmp_path):
     assert state == {r.field: r.value for r in exports.latest_reading_hash(spark, BASE).collect()}
 
 
-def test_event_timer_stream(spark, tmp_path):
+@pytest.mark.parametrize("kind", ["event", "processing"])
+def test_timer_streams(spark, tmp_path, kind):
     import datetime as dt
 
     import pyarrow as pa
@@ -192,21 +196,30 @@ def test_event_timer_stream(spark, tmp_path):
                                         schema=table.schema, preserve_index=False), distinct)
     landing = str(tmp_path / "landing")
     land = land_in_rounds(distinct, "reading_id", landing, 4)
+    job = jobs.event_timer if kind == "event" else jobs.processing_timer
+
+    def start(folder):
+        job(spark, folder, ck, sink)
+
     for i in range(0, 4, 2):
         land(i, i + 2)
-        jobs.event_timer(spark, landing, ck, sink)
+        start(landing)
     # Made-up far-future readings: the first moves the watermark past every
     # pending timer, the second runs one more micro-batch in which they fire.
     for i in (1, 2):
         end = pa.Table.from_pylist([{"reading_id": (1 << 62) + i, "sensor_id": "~end",
                                      "ts": 4_102_444_800_000 + i * 10 ** 9, "vc": 0,
-                                     "ingested_at": dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)}],
+                                     "ingested_at": dt.datetime(2100, 1, 1 + i, tzinfo=dt.timezone.utc)}],
                                    schema=table.schema)
         pq.write_table(end, os.path.join(landing, f"zz-end-{i}.parquet"))
-        jobs.event_timer(spark, landing, ck, sink)
+        start(landing)
     out = spark.read.parquet(sink).where("sensor_id <> '~end'")
     timers = (out.where("output = 'timer'").groupBy("sensor_id", "fire_ts")
               .agg({"readings": "sum"}).withColumnRenamed("sum(readings)", "readings"))
-    assert _rows(timers) == _rows(alerts.event_timer(spark, BASE))
-    assert out.where("output = 'reading'").count() == alerts.event_timer(spark, BASE).groupBy().sum(
-        "readings").first()[0]
+    if kind == "event":
+        want = alerts.event_timer(spark, BASE)
+    else:
+        want = alerts.processing_timer(spark, BASE).select(
+            "sensor_id", F.unix_millis("fire_at").alias("fire_ts"), "readings")
+    assert _rows(timers) == _rows(want)
+    assert out.where("output = 'reading'").count() == want.groupBy().sum("readings").first()[0]

@@ -263,3 +263,24 @@ def event_timer(spark: SparkSession, landing: str, checkpoint: str, sink: str,
                               .select("reading_id", "sensor_id", "ts", "vc"),
                               "sensor_id", "ts", delay_ms, watermark_delay=disorder)
     return run_available(out, checkpoint, sink)
+
+
+def processing_timer(spark: SparkSession, landing: str, checkpoint: str, sink: str,
+                     delay_ms: int = 5000, max_files_per_trigger: int = 1) -> StreamingQuery:
+    """Readings passed through, and per sensor one follow-up 5 s after each arrival.
+
+    The stored arrival time stands in for the clock, so the timers are
+    event-time timers on arrival: reproducible, and fired as arrivals move
+    on. ``arrival_ms`` carries the arrival time; a timer row's ``fire_ts`` is
+    arrival plus the delay, in epoch milliseconds. As with ``event_timer``,
+    the input is expected without re-delivered copies.
+    """
+    from pyspark.sql import functions as F
+
+    from . import timers
+    readings = (landing_stream(spark, landing, "water_readings", max_files_per_trigger)
+                .select("reading_id", "sensor_id", F.unix_millis("ingested_at").alias("arrival_ms"),
+                        "vc"))
+    out = timers.event_timers(readings, "sensor_id", "arrival_ms", delay_ms,
+                              watermark_delay="1 minute")
+    return run_available(out, checkpoint, sink)
