@@ -9,7 +9,7 @@ import uuid
 import pyarrow.parquet as pq
 
 
-def land_in_rounds(table_path: str, order_col: str, folder: str, pieces: int):
+def land_in_parts(table_path: str, order_col: str, folder: str, pieces: int):
     """Split a Parquet table by ``order_col`` into ``pieces`` files; return a function landing them.
 
     ``land(i, j)`` moves pieces ``i..j-1`` into ``folder`` in order, with

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import oracle
 from conftest import data_root
-from landing_util import land_in_rounds
+from landing_util import land_in_parts
 from tideline.jobs import ingest, joins, running, topics, words
 from tideline.streaming import aggregates, jobs
 
@@ -18,10 +18,10 @@ def _rows(df):
     return sorted(oracle.rows_of_spark(df), key=repr)
 
 
-def _two_rounds(tmp_path, table, order_col, start, pieces=4):
+def _two_landings(tmp_path, table, order_col, start, pieces=4):
     os.makedirs(tmp_path, exist_ok=True)
     landing = str(tmp_path / "landing")
-    land = land_in_rounds(os.path.join(BASE, f"{table}.parquet"), order_col, landing, pieces)
+    land = land_in_parts(os.path.join(BASE, f"{table}.parquet"), order_col, landing, pieces)
     land(0, pieces // 2)
     start(landing)
     land(pieces // 2, pieces)
@@ -30,7 +30,7 @@ def _two_rounds(tmp_path, table, order_col, start, pieces=4):
 
 def test_running_word_count_stream(spark, tmp_path):
     ck, sink = str(tmp_path / "ck"), str(tmp_path / "sink")
-    _two_rounds(tmp_path, "word_lines", "line_id",
+    _two_landings(tmp_path, "word_lines", "line_id",
                 lambda land: jobs.running_word_count(spark, land, ck, sink))
     got = spark.read.parquet(sink).select("line_id", "pos", "word", "cnt")
     assert _rows(got) == _rows(words.running_word_count(spark, BASE))
@@ -38,7 +38,7 @@ def test_running_word_count_stream(spark, tmp_path):
 
 def test_ingest_stream_writes_both_outputs_once(spark, tmp_path):
     ck, out, bad = str(tmp_path / "ck"), str(tmp_path / "out"), str(tmp_path / "bad")
-    _two_rounds(tmp_path, "reading_lines", "line_id",
+    _two_landings(tmp_path, "reading_lines", "line_id",
                 lambda land: ingest.ingest_stream(spark, land, out, bad, ck))
     good = spark.read.parquet(out).drop("batch")
     assert _rows(good) == _rows(ingest.reading_lines_ingest(spark, BASE))
@@ -47,7 +47,7 @@ def test_ingest_stream_writes_both_outputs_once(spark, tmp_path):
 
 def test_group_sum_update_stream(spark, tmp_path):
     ck, out = str(tmp_path / "ck"), str(tmp_path / "out")
-    _two_rounds(tmp_path, "water_readings", "reading_id",
+    _two_landings(tmp_path, "water_readings", "reading_id",
                 lambda land: jobs.group_sum(spark, land, ck, out))
     got = aggregates.current_state(spark, out, ["id"]).select("id", "sum_vc")
     assert _rows(got) == _rows(running.group_sum(spark, BASE))
@@ -55,7 +55,7 @@ def test_group_sum_update_stream(spark, tmp_path):
 
 def test_json_count_update_stream(spark, tmp_path):
     ck, out = str(tmp_path / "ck"), str(tmp_path / "out")
-    _two_rounds(tmp_path, "topic_messages", "published_at",
+    _two_landings(tmp_path, "topic_messages", "published_at",
                 lambda land: jobs.json_topic_counts(spark, land, ck, out))
     got = aggregates.current_state(spark, out, ["id"]).select("id", "cnt")
     assert _rows(got) == _rows(topics.json_topic_sensor_count(spark, BASE))
@@ -63,7 +63,7 @@ def test_json_count_update_stream(spark, tmp_path):
 
 def test_csv_forward_stream(spark, tmp_path):
     ck, sink = str(tmp_path / "ck"), str(tmp_path / "sink")
-    _two_rounds(tmp_path, "topic_messages", "published_at",
+    _two_landings(tmp_path, "topic_messages", "published_at",
                 lambda land: jobs.csv_forward(spark, land, ck, sink))
     got = spark.read.parquet(sink)
     assert _rows(got) == _rows(topics.csv_topic_filter_forward(spark, BASE))
@@ -71,9 +71,9 @@ def test_csv_forward_stream(spark, tmp_path):
 
 def test_paired_window_join_stream(spark, tmp_path):
     ck, sink = str(tmp_path / "ck"), str(tmp_path / "sink")
-    g = land_in_rounds(os.path.join(BASE, "water_readings.parquet"), "reading_id",
+    g = land_in_parts(os.path.join(BASE, "water_readings.parquet"), "reading_id",
                        str(tmp_path / "g"), 2)
-    p = land_in_rounds(os.path.join(BASE, "probe_readings.parquet"), "probe_id",
+    p = land_in_parts(os.path.join(BASE, "probe_readings.parquet"), "probe_id",
                        str(tmp_path / "p"), 2)
     for i in range(2):
         g(i, i + 1)
@@ -94,7 +94,7 @@ def test_late_windows_stream_matches_batch(spark, tmp_path):
         lateness.late_windows(spark, landing_stream(spark, landing, "water_readings", 1),
                               out, side, ck)
 
-    _two_rounds(tmp_path, "water_readings", "reading_id", start)
+    _two_landings(tmp_path, "water_readings", "reading_id", start)
     assert _rows(lateness.window_counts(spark, out)) == _rows(
         watermarks.late_window_side_output(spark, BASE))
     assert _rows(spark.read.parquet(side).drop("batch")) == _rows(watermarks.late_rows(spark, BASE))
@@ -111,7 +111,7 @@ def test_ingest_app_batch(spark, tmp_path):
 
 def test_running_sum_stream(spark, tmp_path):
     ck, sink = str(tmp_path / "ck"), str(tmp_path / "sink")
-    _two_rounds(tmp_path, "water_readings", "reading_id",
+    _two_landings(tmp_path, "water_readings", "reading_id",
                 lambda land: jobs.running_sum(spark, land, ck, sink))
     got = spark.read.parquet(sink).select("reading_id", "sensor_id", "first_ts", "sum_vc")
     assert _rows(got) == _rows(running.running_sum(spark, BASE))
@@ -119,7 +119,7 @@ def test_running_sum_stream(spark, tmp_path):
 
 def test_jump_alert_stream(spark, tmp_path):
     ck, sink = str(tmp_path / "ck"), str(tmp_path / "sink")
-    _two_rounds(tmp_path, "water_readings", "reading_id",
+    _two_landings(tmp_path, "water_readings", "reading_id",
                 lambda land: jobs.jump_alerts(spark, land, ck, sink))
     assert _rows(spark.read.parquet(sink)) == _rows(running.jump_alert(spark, BASE))
 
@@ -132,7 +132,7 @@ def test_keyed_state_streams(spark, tmp_path):
         ("top", jobs.running_top_n, running.running_top_n, ["reading_id", "sensor_id", "top3"]),
     ]:
         ck, sink = str(tmp_path / f"{name}-ck"), str(tmp_path / f"{name}-sink")
-        _two_rounds(tmp_path / name, "water_readings", "reading_id",
+        _two_landings(tmp_path / name, "water_readings", "reading_id",
                     lambda land: job(spark, land, ck, sink))
         got = spark.read.parquet(sink)
         assert _rows(got.select(*cols) if cols else got) == _rows(batch(spark, BASE)), name
@@ -140,7 +140,7 @@ def test_keyed_state_streams(spark, tmp_path):
 
 def test_ranked_top_stream(spark, tmp_path):
     ck, out = str(tmp_path / "ck"), str(tmp_path / "out")
-    _two_rounds(tmp_path, "water_readings", "reading_id",
+    _two_landings(tmp_path, "water_readings", "reading_id",
                 lambda land: jobs.top_n_ranked(spark, land, ck, out))
     got = aggregates.current_state(spark, out, ["sensor_id", "rank"]).select("sensor_id", "rank", "vc")
     assert _rows(got) == _rows(running.top_n_ranked(spark, BASE))
@@ -149,7 +149,7 @@ def test_ranked_top_stream(spark, tmp_path):
 def test_switch_routing_stream_picks_up_commands(spark, tmp_path):
     ck, sink = str(tmp_path / "ck"), str(tmp_path / "sink")
     commands = os.path.join(BASE, "switch_commands.parquet")
-    _two_rounds(tmp_path, "water_readings", "reading_id",
+    _two_landings(tmp_path, "water_readings", "reading_id",
                 lambda land: jobs.switch_routing(spark, land, commands, ck, sink))
     got = spark.read.parquet(sink).drop("batch")
     assert _rows(got) == _rows(joins.switch_config_routing(spark, BASE))
@@ -158,7 +158,7 @@ def test_switch_routing_stream_picks_up_commands(spark, tmp_path):
 def test_json_messages_stream(spark, tmp_path):
     from tideline.jobs import exports
     ck, sink = str(tmp_path / "ck"), str(tmp_path / "sink")
-    _two_rounds(tmp_path, "water_readings", "reading_id",
+    _two_landings(tmp_path, "water_readings", "reading_id",
                 lambda land: jobs.readings_json(spark, land, ck, sink))
     assert _rows(spark.read.parquet(sink)) == _rows(exports.readings_json_export(spark, BASE))
 
@@ -172,7 +172,7 @@ def test_latest_hash_stream(spark, tmp_path):
     folder = str(tmp_path / "requests")
     os.makedirs(folder)
     ck = str(tmp_path / "ck")
-    _two_rounds(tmp_path, "water_readings", "reading_id",
+    _two_landings(tmp_path, "water_readings", "reading_id",
                 lambda land: jobs.latest_hash(spark, land, ck, lambda: FileClient(folder)))
     state = {}
     for f in sorted(glob.glob(os.path.join(folder, "*.jsonl")), key=os.path.getmtime):
@@ -195,7 +195,7 @@ def test_timer_streams(spark, tmp_path, kind):
     pq.write_table(pa.Table.from_pandas(table.to_pandas().drop_duplicates("reading_id"),
                                         schema=table.schema, preserve_index=False), distinct)
     landing = str(tmp_path / "landing")
-    land = land_in_rounds(distinct, "reading_id", landing, 4)
+    land = land_in_parts(distinct, "reading_id", landing, 4)
     job = jobs.event_timer if kind == "event" else jobs.processing_timer
 
     def start(folder):
