@@ -181,7 +181,7 @@ def test_latest_hash_stream(spark, tmp_path):
     assert state == {r.field: r.value for r in exports.latest_reading_hash(spark, BASE).collect()}
 
 
-@pytest.mark.parametrize("kind", ["event", "processing"])
+@pytest.mark.parametrize("kind", ["event", "processing", "rising"])
 def test_timer_streams(spark, tmp_path, kind):
     import datetime as dt
 
@@ -196,7 +196,8 @@ def test_timer_streams(spark, tmp_path, kind):
                                         schema=table.schema, preserve_index=False), distinct)
     landing = str(tmp_path / "landing")
     land = land_in_parts(distinct, "reading_id", landing, 4)
-    job = jobs.event_timer if kind == "event" else jobs.processing_timer
+    job = {"event": jobs.event_timer, "processing": jobs.processing_timer,
+           "rising": jobs.rising_alert}[kind]
 
     def start(folder):
         job(spark, folder, ck, sink)
@@ -214,6 +215,11 @@ def test_timer_streams(spark, tmp_path, kind):
         pq.write_table(end, os.path.join(landing, f"zz-end-{i}.parquet"))
         start(landing)
     out = spark.read.parquet(sink).where("sensor_id <> '~end'")
+    if kind == "rising":
+        got = out.where("output = 'alert'").select("sensor_id", "armed_ts", "alert_ts")
+        assert _rows(got) == _rows(alerts.rising_alert(spark, BASE))
+        assert out.where("output = 'reading'").count() == len(table.to_pandas().drop_duplicates("reading_id"))
+        return
     timers = (out.where("output = 'timer'").groupBy("sensor_id", "fire_ts")
               .agg({"readings": "sum"}).withColumnRenamed("sum(readings)", "readings"))
     if kind == "event":

@@ -284,3 +284,17 @@ def processing_timer(spark: SparkSession, landing: str, checkpoint: str, sink: s
     out = timers.event_timers(readings, "sensor_id", "arrival_ms", delay_ms,
                               watermark_delay="1 minute")
     return run_available(out, checkpoint, sink)
+
+
+def rising_alert(spark: SparkSession, landing: str, checkpoint: str, sink: str, span_ms: int = 5000,
+                 disorder: str = "4 days", max_files_per_trigger: int = 1) -> StreamingQuery:
+    """Readings passed through and alerts when a sensor's level keeps rising for 5 s of event time.
+
+    Both kinds of rows go to the sink tagged ``reading`` and ``alert``; the
+    input is expected without re-delivered copies.
+    """
+    from . import alerts
+    readings = (landing_stream(spark, landing, "water_readings", max_files_per_trigger)
+                .select("reading_id", "sensor_id", "ts", "vc"))
+    out = alerts.rising_alerts(readings, "sensor_id", "ts", "reading_id", "vc", span_ms, disorder)
+    return run_available(out, checkpoint, sink)
