@@ -4,17 +4,13 @@ import time
 
 import pytest
 
+from datadir import data_root
 from tideline.session import build_session
 
 os.environ["TZ"] = "UTC"
 time.tzset()
 
 
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01, sf0.1 and odd; set by TEST_DATA_DIR."""
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     ckpt = tempfile.mkdtemp(prefix="tideline-test-ckpt-")

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import synthetic
-from conftest import data_root
+from datadir import data_root
 from tideline.jobs import alerts, sketches
 from tideline.operators.alerts import rising_alerts
 from tideline.plans import ordered

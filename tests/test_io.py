@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from datadir import data_root
 from tideline.jobs import exports, topics, transforms
 from tideline.sinks import upserts
 from tideline.sources import lines, tables

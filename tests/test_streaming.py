@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import oracle
-from conftest import data_root
+from datadir import data_root
 from landing_util import land_in_parts
 from tideline.jobs import ingest, joins, running, topics, words
 from tideline.streaming import aggregates, jobs

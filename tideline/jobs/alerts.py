@@ -21,7 +21,7 @@ def rising_alert(spark: SparkSession, base_dir: str, span_ms: int = 5000,
 
 def event_timer(spark: SparkSession, base_dir: str, delay_ms: int = 3000) -> DataFrame:
     """Per sensor, one follow-up 3 s of event time after its readings; one per sensor and time."""
-    return alerts.follow_ups(readings(spark, base_dir), ["sensor_id"],
+    return alerts.follow_ups(readings(spark, base_dir, ("reading_id", "sensor_id", "ts")), ["sensor_id"],
                              F.col("ts") + delay_ms, "fire_ts")
 
 
@@ -33,7 +33,8 @@ FROM (SELECT DISTINCT * FROM water_readings) GROUP BY sensor_id, ts + 3000
 
 def processing_timer(spark: SparkSession, base_dir: str, delay_s: int = 5) -> DataFrame:
     """Per sensor, one follow-up 5 s after each arrival (stored arrival time); one per time."""
-    return alerts.follow_ups(readings(spark, base_dir), ["sensor_id"],
+    arrivals = readings(spark, base_dir, ("reading_id", "sensor_id", "ingested_at"))
+    return alerts.follow_ups(arrivals, ["sensor_id"],
                              F.col("ingested_at") + F.make_dt_interval(secs=F.lit(delay_s)),
                              "fire_at")
 

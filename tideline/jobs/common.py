@@ -10,6 +10,10 @@ from ..plans.dedup import once_per_id
 from ..sources import tables
 
 
+#: The reading fields most jobs need; selecting them first prunes the scan.
+READING_FIELDS = ("reading_id", "sensor_id", "ts", "vc")
+
+
 def readings(spark: SparkSession, base_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Gauge readings with re-delivered copies removed (one row per reading_id).
 
@@ -35,6 +39,7 @@ def clustered_readings(spark: SparkSession, base_dir: str, keys: list[str], orde
     return ordered.clustered(raw, keys, chunking, distinct=True), chunking
 
 
-def timed_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+def timed_readings(spark: SparkSession, base_dir: str,
+                   columns: tuple[str, ...] = READING_FIELDS) -> DataFrame:
     """Distinct readings with ``event_time``: the UTC instant of ``ts`` milliseconds."""
-    return with_event_time(readings(spark, base_dir))
+    return with_event_time(readings(spark, base_dir, columns))

@@ -19,7 +19,8 @@ def switch_config_routing(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     commands = (tables.switch_commands(spark, base_dir).where(F.col("name") == "switch")
                 .select("issued_at", "command_id", F.col("value").alias("switch_value")))
-    routed = joins.as_of_rules(readings(spark, base_dir), commands, "ingested_at", "issued_at",
+    arrivals = readings(spark, base_dir, ("reading_id", "sensor_id", "ingested_at"))
+    routed = joins.as_of_rules(arrivals, commands, "ingested_at", "issued_at",
                                ["issued_at", "command_id"], ["switch_value"])
     branch = (F.when(F.col("switch_value") == "1", "1").when(F.col("switch_value") == "0", "0")
               .otherwise("other"))
@@ -39,8 +40,8 @@ FROM m LEFT JOIN c ON c.command_id = m.k.id
 
 def paired_window_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gauge and probe readings of the same sensor arriving in the same 5 s window."""
-    gauge = readings(spark, base_dir, ("reading_id", "sensor_id", "ingested_at", "vc")).select("sensor_id", "ingested_at", "reading_id",
-                                             F.col("vc").alias("reading_vc"))
+    gauge = readings(spark, base_dir, ("reading_id", "sensor_id", "ingested_at", "vc")).select(
+        "sensor_id", "ingested_at", "reading_id", F.col("vc").alias("reading_vc"))
     probe = tables.probe_readings(spark, base_dir).select(
         "sensor_id", F.col("ingested_at").alias("probe_at"), "probe_id",
         F.col("vc").alias("probe_vc"))

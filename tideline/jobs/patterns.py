@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators import patterns
 from ..plans import ordered
-from .common import clustered_readings, readings
+from .common import READING_FIELDS, clustered_readings, readings
 
 KEYS = ["sensor_id"]
 ORDER = ["ts", "reading_id"]
@@ -55,7 +55,8 @@ def _prepared(spark, base_dir, chunk_rows):
 
 def match_single(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every surge reading is one match."""
-    return readings(spark, base_dir, ("reading_id", "sensor_id", "ts", "vc")).where(surge()).select("sensor_id", "reading_id", "ts", "vc")
+    return (readings(spark, base_dir, READING_FIELDS).where(surge())
+            .select("sensor_id", "reading_id", "ts", "vc"))
 
 
 MATCH_SINGLE_SQL = _R + "SELECT sensor_id, reading_id, ts, vc FROM o WHERE surge"
@@ -64,7 +65,7 @@ MATCH_SINGLE_SQL = _R + "SELECT sensor_id, reading_id, ts, vc FROM o WHERE surge
 def match_combined(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-stage pattern with a combined condition: (surge and sensor_1) or the fault code."""
     cond = (surge() & (F.col("sensor_id") == "sensor_1")) | (F.col("vc") == -999)
-    return (readings(spark, base_dir).where(F.coalesce(cond, F.lit(False)))
+    return (readings(spark, base_dir, READING_FIELDS).where(F.coalesce(cond, F.lit(False)))
             .select("sensor_id", "reading_id", "ts", "vc"))
 
 
@@ -75,7 +76,7 @@ WHERE (vc >= 500 AND sensor_id = 'sensor_1') OR vc = -999"""
 def match_iterative(spark: SparkSession, base_dir: str,
                     chunk_rows: int = ordered.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Two surges where the second, the first later surge above the first, reads the first's level."""
-    surges = (readings(spark, base_dir, ("reading_id", "sensor_id", "ts", "vc")).where(surge())
+    surges = (readings(spark, base_dir, READING_FIELDS).where(surge())
               .select("sensor_id", "reading_id", "ts", "vc"))
     chunking = ordered.plan_chunks(surges, "ts", chunk_rows)
     out = patterns.first_later_exceeding(surges, KEYS, ORDER, "vc", "reading_id", chunking)
@@ -273,7 +274,7 @@ MATCH_SELECT_SQL = _FOLLOWED_SQL.format(
 def match_followed_by_any(spark: SparkSession, base_dir: str,
                           within_ms: int = 600000) -> DataFrame:
     """Each surge with every later fault less than ten minutes after it."""
-    df = readings(spark, base_dir, ("reading_id", "sensor_id", "ts", "vc")).select("reading_id", "sensor_id", "ts", "vc")
+    df = readings(spark, base_dir, READING_FIELDS).select("reading_id", "sensor_id", "ts", "vc")
     pairs = patterns.band_pairs(df.where(surge()), df.where(fault()), KEYS, "ts", "reading_id",
                                 within_ms)
     return pairs.select("sensor_id", F.col("a.reading_id").alias("surge_id"),
@@ -289,7 +290,7 @@ WHERE a.surge AND b.fault
 
 def match_combinations(spark: SparkSession, base_dir: str, within_ms: int = 60000) -> DataFrame:
     """Every time-ordered pair of surges less than a minute apart."""
-    surges = readings(spark, base_dir, ("reading_id", "sensor_id", "ts", "vc")).where(surge()).select("reading_id", "sensor_id", "ts")
+    surges = readings(spark, base_dir, READING_FIELDS).where(surge()).select("reading_id", "sensor_id", "ts")
     pairs = patterns.band_pairs(surges, surges, KEYS, "ts", "reading_id", within_ms)
     return pairs.select("sensor_id", F.col("a.reading_id").alias("first_id"),
                         F.col("b.reading_id").alias("second_id"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..operators import ranking
 from ..plans import ordered
 from ..plans.ordered import Running
-from .common import clustered_readings, readings
+from .common import READING_FIELDS, clustered_readings, readings
 
 KEYS = ["sensor_id"]
 ORDER = ["reading_id"]
@@ -132,7 +132,7 @@ FROM r
 
 def top_n_ranked(spark: SparkSession, base_dir: str) -> DataFrame:
     """The two highest levels per sensor with ranks 1 and 2 (repeats fill both ranks)."""
-    return ranking.top_n_ranked(readings(spark, base_dir), KEYS, "vc", 2)
+    return ranking.top_n_ranked(readings(spark, base_dir, READING_FIELDS), KEYS, "vc", 2)
 
 
 TOP_N_RANKED_SQL = """
@@ -145,7 +145,7 @@ SELECT sensor_id, CAST(rnk AS INT) AS rank, vc FROM k WHERE rnk <= 2
 
 def group_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sum of levels per sensor over readings with level at least 20."""
-    return (readings(spark, base_dir).where(F.col("vc") >= 20)
+    return (readings(spark, base_dir, READING_FIELDS).where(F.col("vc") >= 20)
             .groupBy(F.col("sensor_id").alias("id")).agg(F.sum(_vc_long()).alias("sum_vc")))
 
 
@@ -213,7 +213,7 @@ def dedup_first(spark: SparkSession, base_dir: str) -> DataFrame:
     each task before the shuffle and a hot pair costs one row per task.
     """
     first = F.min_by(F.struct("reading_id", "ts"), F.col("reading_id"))
-    return (readings(spark, base_dir).groupBy("sensor_id", "vc").agg(first.alias("f"))
+    return (readings(spark, base_dir, READING_FIELDS).groupBy("sensor_id", "vc").agg(first.alias("f"))
             .select("sensor_id", "vc", "f.reading_id", "f.ts"))
 
 
@@ -226,7 +226,7 @@ FROM water_readings GROUP BY sensor_id, vc
 def parity_key_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     """Group by a computed key, even or odd level, and count and sum per key."""
     parity = F.when(F.pmod(F.col("vc"), F.lit(2)) == 0, "even").otherwise("odd")
-    return (readings(spark, base_dir).where(F.col("vc").isNotNull())
+    return (readings(spark, base_dir, READING_FIELDS).where(F.col("vc").isNotNull())
             .groupBy(parity.alias("parity"))
             .agg(F.count(F.lit(1)).alias("cnt"), F.sum(_vc_long()).alias("total")))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.time import with_event_time
-from .common import readings
+from .common import READING_FIELDS, readings
 
 #: Quantile sketch accuracy: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -21,7 +21,7 @@ def approx_level_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     partially in each task, so memory stays bounded however many readings a
     sensor has in a day.
     """
-    df = with_event_time(readings(spark, base_dir)).where(F.col("vc").isNotNull())
+    df = with_event_time(readings(spark, base_dir, READING_FIELDS)).where(F.col("vc").isNotNull())
     q = F.percentile_approx("vc", [0.5, 0.95], QUANTILE_ACCURACY)
     return (df.groupBy("sensor_id", F.to_date("event_time").alias("day"))
             .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))

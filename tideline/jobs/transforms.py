@@ -15,7 +15,7 @@ from ..functions.time import with_event_time, with_processing_time
 from ..operators import transforms
 from ..plans.broadcast import small_side
 from ..sources import tables
-from .common import readings
+from .common import READING_FIELDS, readings
 
 
 def _vc_long():
@@ -82,7 +82,7 @@ UNION ALL SELECT reading_id, 3, CAST(vc AS BIGINT) * vc * vc FROM r
 
 def filter_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keep the readings whose level is even."""
-    return (readings(spark, base_dir, ("reading_id", "sensor_id", "ts", "vc"))
+    return (readings(spark, base_dir, READING_FIELDS)
             .where(F.pmod(F.col("vc"), F.lit(2)) == 0)
             .select("reading_id", "sensor_id", "ts", "vc"))
 
@@ -99,7 +99,7 @@ def process_keyed(spark: SparkSession, base_dir: str) -> DataFrame:
     shuffle, so the key is carried as a column and the output does not
     depend on how keys are spread over tasks.
     """
-    return readings(spark, base_dir, ("reading_id", "sensor_id", "ts", "vc")).select(
+    return readings(spark, base_dir, READING_FIELDS).select(
         F.col("sensor_id").alias("current_key"), "reading_id", "ts", "vc")
 
 
@@ -173,7 +173,8 @@ def co_process(spark: SparkSession, base_dir: str) -> DataFrame:
                          F.col("name").alias("label"), F.lit(None).cast("int").alias("level"),
                          F.col("value").alias("note"))
 
-    return transforms.co_process(readings(spark, base_dir), tables.switch_commands(spark, base_dir),
+    return transforms.co_process(readings(spark, base_dir, ("reading_id", "sensor_id", "vc")),
+                                 tables.switch_commands(spark, base_dir),
                                  on_reading, on_command)
 
 
@@ -212,7 +213,7 @@ def literal_rules_join(spark: SparkSession, base_dir: str) -> DataFrame:
     construction and the readings are never shuffled for the join.
     """
     rules = spark.createDataFrame(ALERT_LIMITS, "sensor_id string, limit_vc int")
-    df = readings(spark, base_dir)
+    df = readings(spark, base_dir, READING_FIELDS)
     return (df.join(small_side(rules, max_rows=len(ALERT_LIMITS)), "sensor_id")
             .where(F.col("vc") > F.col("limit_vc"))
             .select("reading_id", "sensor_id", "ts", "vc", "limit_vc"))
@@ -267,12 +268,12 @@ SELECT r.reading_id, p.pos, p.word, r.vc FROM {readings} r, LATERAL id_pieces(r.
 def lateral_split_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each reading joined with the pieces of its sensor id split on underscores."""
     udfs.register_id_pieces(spark)
-    return spark.sql(LATERAL_QUERY, readings=readings(spark, base_dir))
+    return spark.sql(LATERAL_QUERY, readings=readings(spark, base_dir, ("reading_id", "sensor_id", "vc")))
 
 
 def lateral_split_inline(spark: SparkSession, base_dir: str) -> DataFrame:
     """The same rows as ``lateral_split_join`` with the split called inline."""
-    return (readings(spark, base_dir)
+    return (readings(spark, base_dir, ("reading_id", "sensor_id", "vc"))
             .select("reading_id", "vc", F.posexplode(split_dropping_trailing("sensor_id", "_")))
             .select("reading_id", F.col("pos").cast("int").alias("pos"),
                     F.col("col").alias("word"), "vc"))
@@ -292,7 +293,7 @@ def udf_scalar(spark: SparkSession, base_dir: str) -> DataFrame:
     """The length of each reading's sensor id from a registered scalar function (SQL form)."""
     udfs.register_id_length(spark)
     return spark.sql("SELECT reading_id, sensor_id, id_len(sensor_id) AS id_len FROM {r}",
-                     r=readings(spark, base_dir))
+                     r=readings(spark, base_dir, ("reading_id", "sensor_id")))
 
 
 def udf_scalar_by_name(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -316,7 +317,8 @@ SELECT sensor_id, mean_level(_sum, _cnt) AS avg_vc FROM {partials} GROUP BY sens
 def udaf_average(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean level per sensor from a registered, mergeable user aggregate."""
     udfs.register_mean_level(spark)
-    partials = udfs.partial_means(readings(spark, base_dir), ["sensor_id"], "vc")
+    levels = readings(spark, base_dir, ("reading_id", "sensor_id", "vc"))
+    partials = udfs.partial_means(levels, ["sensor_id"], "vc")
     return spark.sql(MEAN_LEVEL_QUERY, partials=partials)
 
 

@@ -66,7 +66,8 @@ TUMBLING_WINDOW_SQL = _window_sql(10000, "count(*) AS cnt, CAST(sum(vc) AS BIGIN
 
 def ingest_time_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reading counts per sensor per 10-second window of stored arrival time."""
-    return windows.tumbling(readings(spark, base_dir), ["sensor_id"], "ingested_at",
+    return windows.tumbling(readings(spark, base_dir, ("reading_id", "sensor_id", "ingested_at")),
+                            ["sensor_id"], "ingested_at",
                             "10 seconds", [_count()])
 
 
@@ -156,7 +157,8 @@ def dynamic_session(spark: SparkSession, base_dir: str) -> DataFrame:
 DYNAMIC_SESSION_SQL = _session_sql("length(sensor_id) * 1000", "count(*) AS cnt")
 
 
-def count_window(spark: SparkSession, base_dir: str, chunk_rows: int = ordered.DEFAULT_CHUNK_ROWS) -> DataFrame:
+def count_window(spark: SparkSession, base_dir: str,
+                 chunk_rows: int = ordered.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Per sensor, every third arriving reading closes a window of three: count and sum."""
     df, chunking = clustered_readings(spark, base_dir, ["sensor_id"], "reading_id", chunk_rows,
                                       columns=("reading_id", "sensor_id", "vc"))

@@ -40,7 +40,8 @@ def as_of_rules(rows: DataFrame, rules: DataFrame, row_time: str, rule_time: str
     intervals = intervals.withColumn("_fb", _bucket(F.col("_from"), bucket_seconds))
     last_bucket = intervals.agg(F.max("_fb").alias("m")).first()["m"]
     if last_bucket is None:
-        return rows.select("*", *[F.lit(None).alias(c) for c in rule_cols])
+        return rows.select("*", *[F.lit(None).cast(rules.schema[c].dataType).alias(c)
+                                  for c in rule_cols])
     exploded = (intervals
                 .withColumn("_b", F.explode(F.sequence(
                     F.col("_fb"),
