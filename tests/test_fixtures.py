@@ -91,3 +91,30 @@ def test_running_ties_and_first_rows(spark, tmp_path):
     assert sums == {1: (2000, 20), 2: (2000, 70), 3: (2000, 120), 4: (3000, 10), 5: (3000, 40)}
     tops = {r.reading_id: list(r.top3) for r in running.running_top_n(spark, base).collect()}
     assert tops[3] == [50, 50, 20] and tops[5] == [30, 10]
+
+
+def test_jobs_accept_empty_input(spark, tmp_path):
+    from tideline.jobs import alerts, over, windows
+    base = write(str(tmp_path), [])
+    for job in (windows.hourly_sensor_report, windows.session_window, windows.count_window,
+                running.running_sum, running.running_top_n, running.jump_alert,
+                over.over_last_rows, over.over_time_range, patterns.match_greedy,
+                patterns.match_iterative, watermarks.late_window_side_output,
+                watermarks.sql_tumble_report, alerts.rising_alert):
+        assert job(spark, base).count() == 0, job.__name__
+
+
+def test_boundaries_and_equal_times(spark, tmp_path):
+    from tideline.jobs import over, windows
+    # A reading on a window's end opens the next window; readings exactly one
+    # session gap apart share a session; equal times share a RANGE result.
+    base = write(str(tmp_path), [(1, "s", 0, 1), (2, "s", 10_000, 2), (3, "s", 16_000, 4),
+                                 (4, "s", 16_000, 8), (5, "s", 22_001, 16)])
+    tumbling = sorted((r.window_start.second, r.cnt) for r in windows.tumbling_window(spark, base).collect())
+    assert tumbling == [(0, 1), (10, 3), (20, 1)]
+    sessions = sorted((r.cnt, r.sum_vc) for r in windows.session_window(spark, base).collect())
+    assert sessions == [(1, 1), (1, 16), (3, 14)]
+    ranged = {r.reading_id: r.sum_vc for r in over.over_unbounded_range(spark, base).collect()}
+    assert ranged[3] == ranged[4] == 15
+    rows = {r.reading_id: r.sum_vc for r in over.over_unbounded_rows(spark, base).collect()}
+    assert (rows[3], rows[4]) == (7, 15)

@@ -181,7 +181,7 @@ def test_latest_hash_stream(spark, tmp_path):
     assert state == {r.field: r.value for r in exports.latest_reading_hash(spark, BASE).collect()}
 
 
-@pytest.mark.parametrize("kind", ["event", "processing", "rising"])
+@pytest.mark.parametrize("kind", ["event", "processing", "rising", "over_rows", "over_last"])
 def test_timer_streams(spark, tmp_path, kind):
     import datetime as dt
 
@@ -197,7 +197,8 @@ def test_timer_streams(spark, tmp_path, kind):
     landing = str(tmp_path / "landing")
     land = land_in_parts(distinct, "reading_id", landing, 4)
     job = {"event": jobs.event_timer, "processing": jobs.processing_timer,
-           "rising": jobs.rising_alert}[kind]
+           "rising": jobs.rising_alert, "over_rows": jobs.over_event_order,
+           "over_last": lambda *a: jobs.over_event_order(*a, preceding=2)}[kind]
 
     def start(folder):
         job(spark, folder, ck, sink)
@@ -215,6 +216,16 @@ def test_timer_streams(spark, tmp_path, kind):
         pq.write_table(end, os.path.join(landing, f"zz-end-{i}.parquet"))
         start(landing)
     out = spark.read.parquet(sink).where("sensor_id <> '~end'")
+    if kind.startswith("over"):
+        from tideline.jobs import over
+        if kind == "over_rows":
+            want = over.over_unbounded_rows(spark, BASE)
+            got = out.select("reading_id", "sensor_id", "ts", "vc", "sum_vc")
+        else:
+            want = over.over_last_rows(spark, BASE)
+            got = out.select("reading_id", "sensor_id", "ts", F.col("sum_vc").alias("sum_3"))
+        assert _rows(got) == _rows(want)
+        return
     if kind == "rising":
         got = out.where("output = 'alert'").select("sensor_id", "armed_ts", "alert_ts")
         assert _rows(got) == _rows(alerts.rising_alert(spark, BASE))

@@ -298,3 +298,16 @@ def rising_alert(spark: SparkSession, landing: str, checkpoint: str, sink: str,
                 .select("reading_id", "sensor_id", "ts", "vc"))
     out = alerts.rising_alerts(readings, "sensor_id", "ts", "reading_id", "vc", span_ms, disorder)
     return run_available(out, checkpoint, sink)
+
+
+def over_event_order(spark: SparkSession, landing: str, checkpoint: str, sink: str,
+                     preceding: int | None = None, disorder: str = "4 days",
+                     max_files_per_trigger: int = 1) -> StreamingQuery:
+    """Per sensor in event order, the level sum from the first reading (``preceding=None``)
+    or over each reading and the ``preceding`` readings before it, emitted as the
+    watermark passes the readings. The input is expected without re-delivered copies."""
+    from . import ordered
+    readings = (landing_stream(spark, landing, "water_readings", max_files_per_trigger)
+                .select("reading_id", "sensor_id", "ts", "vc"))
+    out = ordered.frame_sums(readings, "sensor_id", "ts", "reading_id", "vc", disorder, preceding)
+    return run_available(out, checkpoint, sink)
