@@ -181,7 +181,8 @@ def test_latest_hash_stream(spark, tmp_path):
     assert state == {r.field: r.value for r in exports.latest_reading_hash(spark, BASE).collect()}
 
 
-@pytest.mark.parametrize("kind", ["event", "processing", "rising", "over_rows", "over_last"])
+@pytest.mark.parametrize("kind", ["event", "processing", "rising", "over_rows", "over_last",
+                                  "next", "followed"])
 def test_timer_streams(spark, tmp_path, kind):
     import datetime as dt
 
@@ -198,7 +199,9 @@ def test_timer_streams(spark, tmp_path, kind):
     land = land_in_parts(distinct, "reading_id", landing, 4)
     job = {"event": jobs.event_timer, "processing": jobs.processing_timer,
            "rising": jobs.rising_alert, "over_rows": jobs.over_event_order,
-           "over_last": lambda *a: jobs.over_event_order(*a, preceding=2)}[kind]
+           "over_last": lambda *a: jobs.over_event_order(*a, preceding=2),
+           "next": jobs.surge_fault_patterns,
+           "followed": lambda *a: jobs.surge_fault_patterns(*a, relaxed=True)}[kind]
 
     def start(folder):
         job(spark, folder, ck, sink)
@@ -216,6 +219,11 @@ def test_timer_streams(spark, tmp_path, kind):
         pq.write_table(end, os.path.join(landing, f"zz-end-{i}.parquet"))
         start(landing)
     out = spark.read.parquet(sink).where("sensor_id <> '~end'")
+    if kind in ("next", "followed"):
+        from tideline.jobs import patterns
+        want = (patterns.match_next if kind == "next" else patterns.match_followed_by)(spark, BASE)
+        assert _rows(out) == _rows(want)
+        return
     if kind.startswith("over"):
         from tideline.jobs import over
         if kind == "over_rows":
@@ -240,3 +248,40 @@ def test_timer_streams(spark, tmp_path, kind):
             "sensor_id", F.unix_millis("fire_at").alias("fire_ts"), "readings")
     assert _rows(timers) == _rows(want)
     assert out.where("output = 'reading'").count() == want.groupBy().sum("readings").first()[0]
+
+
+@pytest.mark.parametrize("relaxed", [False, True])
+def test_pattern_streams_on_dense_readings(spark, tmp_path, relaxed):
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    import synthetic
+    from tideline.jobs import patterns
+    dense = synthetic.write_readings(str(tmp_path / "dense"), n=800, seed=5)
+    table = pq.read_table(os.path.join(dense, "water_readings.parquet"))
+    distinct = str(tmp_path / "distinct.parquet")
+    pq.write_table(pa.Table.from_pandas(table.to_pandas().drop_duplicates("reading_id"),
+                                        schema=table.schema, preserve_index=False), distinct)
+    ck, sink, landing = str(tmp_path / "ck"), str(tmp_path / "sink"), str(tmp_path / "landing")
+    land = land_in_parts(distinct, "reading_id", landing, 4)
+
+    def start():
+        jobs.surge_fault_patterns(spark, landing, ck, sink, relaxed=relaxed, disorder="1 hour")
+
+    for i in range(0, 4, 2):
+        land(i, i + 2)
+        start()
+    # Made-up far-future readings release every buffered reading.
+    for i in (1, 2):
+        end = pa.Table.from_pylist([{"reading_id": (1 << 62) + i, "sensor_id": "~end",
+                                     "ts": 4_102_444_800_000 + i * 10 ** 9, "vc": 0,
+                                     "ingested_at": dt.datetime(2100, 1, i, tzinfo=dt.timezone.utc)}],
+                                   schema=table.schema)
+        pq.write_table(end, os.path.join(landing, f"zz-end-{i}.parquet"))
+        start()
+    want = (patterns.match_followed_by if relaxed else patterns.match_next)(spark, dense)
+    got = spark.read.parquet(sink)
+    assert want.count() > 5
+    assert _rows(got) == _rows(want)

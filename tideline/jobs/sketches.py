@@ -21,9 +21,11 @@ def approx_level_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     partially in each task, so memory stays bounded however many readings a
     sensor has in a day.
     """
-    df = with_event_time(readings(spark, base_dir, READING_FIELDS)).where(F.col("vc").isNotNull())
+    df = readings(spark, base_dir, READING_FIELDS).where(F.col("vc").isNotNull())
     q = F.percentile_approx("vc", [0.5, 0.95], QUANTILE_ACCURACY)
-    return (df.groupBy("sensor_id", F.to_date("event_time").alias("day"))
+    # The UTC day from epoch milliseconds, independent of the session time zone.
+    day = F.date_from_unix_date(F.floor(F.col("ts") / F.lit(86_400_000)).cast("int"))
+    return (df.groupBy("sensor_id", day.alias("day"))
             .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("sensor_id", "day", "n", F.col("_q")[0].cast("int").alias("p50"),
                     F.col("_q")[1].cast("int").alias("p95")))

@@ -8,11 +8,13 @@ more files land continues where it stopped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators import words
-from ..sources import tables
-from . import counts
+from ..operators import joins, words
+from ..sinks import messages, upserts
+from ..sources import tables, topics
+from . import aggregates, alerts, counts, keyed, ordered, running, timers
 from .runner import run_available
 
 
@@ -46,9 +48,6 @@ def group_sum(spark: SparkSession, landing: str, checkpoint: str, out: str,
 
     Copies of a reading are dropped within a 10 minute arrival horizon first.
     """
-    from pyspark.sql import functions as F
-
-    from . import aggregates
     readings = aggregates.dedup_within(
         landing_stream(spark, landing, "water_readings", max_files_per_trigger),
         "reading_id", "ingested_at", "10 minutes")
@@ -61,9 +60,6 @@ def group_sum(spark: SparkSession, landing: str, checkpoint: str, out: str,
 def json_topic_counts(spark: SparkSession, landing: str, checkpoint: str, out: str,
                       max_files_per_trigger: int = 1) -> StreamingQuery:
     """Messages per sensor id on the JSON topic, emitted as updated counts per micro-batch."""
-    from pyspark.sql import functions as F
-
-    from ..sources import topics
     from . import aggregates
     records = landing_stream(spark, landing, "topic_messages", max_files_per_trigger)
     decoded = topics.decode_json_readings(records.where(F.col("topic") == "sensor_json"))
@@ -74,9 +70,6 @@ def json_topic_counts(spark: SparkSession, landing: str, checkpoint: str, out: s
 def csv_forward(spark: SparkSession, landing: str, checkpoint: str, sink: str,
                 sensor: str = "sensor_1", max_files_per_trigger: int = 1) -> StreamingQuery:
     """Valid CSV messages of one sensor re-encoded for the sink topic (files here)."""
-    from pyspark.sql import functions as F
-
-    from ..sources import topics
     records = landing_stream(spark, landing, "topic_messages", max_files_per_trigger)
     decoded = topics.decode_csv_readings(records.where(F.col("topic") == "sensor_csv"))
     out = (decoded.where(F.col("valid") & (F.col("id") == sensor))
@@ -91,8 +84,6 @@ def paired_windows(spark: SparkSession, gauge_landing: str, probe_landing: str,
     Both sides carry a watermark on their arrival time, so join state for a
     window is dropped once both watermarks pass it.
     """
-    from pyspark.sql import functions as F
-
     gauge = (landing_stream(spark, gauge_landing, "water_readings", max_files_per_trigger)
              .withWatermark("ingested_at", "30 seconds")
              .dropDuplicatesWithinWatermark(["reading_id"])
@@ -116,7 +107,6 @@ def running_sum(spark: SparkSession, landing: str, checkpoint: str, sink: str,
     Copies are dropped within a 10 minute arrival horizon; the running state
     per sensor is its first timestamp and its sum.
     """
-    from . import aggregates, running
     readings = aggregates.dedup_within(
         landing_stream(spark, landing, "water_readings", max_files_per_trigger),
         "reading_id", "ingested_at", "10 minutes")
@@ -131,9 +121,6 @@ def jump_alerts(spark: SparkSession, landing: str, checkpoint: str, sink: str,
 
     The state per sensor is its last level; a sensor's first reading compares with 0.
     """
-    from pyspark.sql import functions as F
-
-    from . import aggregates, running
     readings = aggregates.dedup_within(
         landing_stream(spark, landing, "water_readings", max_files_per_trigger),
         "reading_id", "ingested_at", "10 minutes").where(F.col("vc").isNotNull())
@@ -148,7 +135,6 @@ def jump_alerts(spark: SparkSession, landing: str, checkpoint: str, sink: str,
 
 def _distinct_readings(spark: SparkSession, landing: str, max_files_per_trigger: int,
                        horizon: str = "10 minutes") -> DataFrame:
-    from . import aggregates
     return aggregates.dedup_within(
         landing_stream(spark, landing, "water_readings", max_files_per_trigger),
         "reading_id", "ingested_at", horizon)
@@ -164,7 +150,6 @@ def reading_dedup(spark: SparkSession, landing: str, checkpoint: str, sink: str,
 def dedup_first(spark: SparkSession, landing: str, checkpoint: str, sink: str,
                 max_files_per_trigger: int = 1) -> StreamingQuery:
     """The first reading of each (sensor, level) pair, with seen pairs kept forever in state."""
-    from . import keyed
     readings = landing_stream(spark, landing, "water_readings", max_files_per_trigger)
     out = keyed.first_seen(readings, ["sensor_id", "vc"], "reading_id",
                            ["sensor_id", "vc", "reading_id", "ts"])
@@ -174,7 +159,6 @@ def dedup_first(spark: SparkSession, landing: str, checkpoint: str, sink: str,
 def running_top_n(spark: SparkSession, landing: str, checkpoint: str, sink: str, n: int = 3,
                   max_files_per_trigger: int = 1) -> StreamingQuery:
     """The n highest levels so far per sensor after each reading; n values of state per sensor."""
-    from . import keyed
     out = keyed.running_top(_distinct_readings(spark, landing, max_files_per_trigger),
                             ["sensor_id"], "reading_id", "vc", n, ["reading_id", "sensor_id"],
                             out=f"top{n}")
@@ -184,7 +168,6 @@ def running_top_n(spark: SparkSession, landing: str, checkpoint: str, sink: str,
 def top_n_ranked(spark: SparkSession, landing: str, checkpoint: str, out: str, n: int = 2,
                  max_files_per_trigger: int = 1) -> StreamingQuery:
     """Per sensor, the two highest levels with ranks, re-emitting ranks as they change."""
-    from . import aggregates, keyed
     ranked = keyed.ranked_top(_distinct_readings(spark, landing, max_files_per_trigger),
                               "sensor_id", "vc", n)
     return run_available(ranked, checkpoint, foreach_batch=aggregates.upsert_batches(out))
@@ -199,9 +182,7 @@ def switch_routing(spark: SparkSession, landing: str, commands: str, checkpoint:
     broadcast to every task by the as-of join. Batch outputs are written per
     batch id, so a replayed batch overwrites itself.
     """
-    from pyspark.sql import functions as F
 
-    from ..operators import joins
 
     def route(batch: DataFrame, batch_id: int) -> None:
         cmds = (batch.sparkSession.read.schema(tables.COMMAND_SCHEMA).parquet(commands)
@@ -224,7 +205,6 @@ def readings_json(spark: SparkSession, landing: str, checkpoint: str, sink: str,
 
     ``sinks.messages.write_topic`` sends the same frame to a topic instead.
     """
-    from ..sinks import messages
     stream = landing_stream(spark, landing, "water_readings", max_files_per_trigger)
     out = stream.select("reading_id", messages.reading_json().alias("value"))
     return run_available(out, checkpoint, sink)
@@ -238,8 +218,6 @@ def latest_hash(spark: SparkSession, landing: str, checkpoint: str, client_facto
     and batches arrive in order, so the last write is the latest reading.
     Replaying a batch re-sends the same values: the sink stays correct.
     """
-    from ..sinks import messages, upserts
-
     def send(batch: DataFrame, batch_id: int) -> None:
         latest = upserts.latest_per_key(batch, "sensor_id", "reading_id", messages.reading_json())
         upserts.upsert_hash(latest, client_factory, hash_name)
@@ -258,7 +236,6 @@ def event_timer(spark: SparkSession, landing: str, checkpoint: str, sink: str,
     query's one watermark is on event time, so the input is expected without
     re-delivered copies (e.g. the output of ``reading_dedup``).
     """
-    from . import timers
     out = timers.event_timers(landing_stream(spark, landing, "water_readings", max_files_per_trigger)
                               .select("reading_id", "sensor_id", "ts", "vc"),
                               "sensor_id", "ts", delay_ms, watermark_delay=disorder)
@@ -275,9 +252,6 @@ def processing_timer(spark: SparkSession, landing: str, checkpoint: str, sink: s
     arrival plus the delay, in epoch milliseconds. As with ``event_timer``,
     the input is expected without re-delivered copies.
     """
-    from pyspark.sql import functions as F
-
-    from . import timers
     readings = (landing_stream(spark, landing, "water_readings", max_files_per_trigger)
                 .select("reading_id", "sensor_id", F.unix_millis("ingested_at").alias("arrival_ms"),
                         "vc"))
@@ -293,7 +267,6 @@ def rising_alert(spark: SparkSession, landing: str, checkpoint: str, sink: str,
     Both kinds of rows go to the sink tagged ``reading`` and ``alert``; the
     input is expected without re-delivered copies.
     """
-    from . import alerts
     readings = (landing_stream(spark, landing, "water_readings", max_files_per_trigger)
                 .select("reading_id", "sensor_id", "ts", "vc"))
     out = alerts.rising_alerts(readings, "sensor_id", "ts", "reading_id", "vc", span_ms, disorder)
@@ -306,8 +279,23 @@ def over_event_order(spark: SparkSession, landing: str, checkpoint: str, sink: s
     """Per sensor in event order, the level sum from the first reading (``preceding=None``)
     or over each reading and the ``preceding`` readings before it, emitted as the
     watermark passes the readings. The input is expected without re-delivered copies."""
-    from . import ordered
     readings = (landing_stream(spark, landing, "water_readings", max_files_per_trigger)
                 .select("reading_id", "sensor_id", "ts", "vc"))
     out = ordered.frame_sums(readings, "sensor_id", "ts", "reading_id", "vc", disorder, preceding)
     return run_available(out, checkpoint, sink)
+
+
+def surge_fault_patterns(spark: SparkSession, landing: str, checkpoint: str, sink: str,
+                         relaxed: bool = False, disorder: str = "4 days",
+                         max_files_per_trigger: int = 1) -> StreamingQuery:
+    """Surge-then-fault matches per sensor in event order, as a stream.
+
+    Strict (a surge directly followed by a fault) or, with ``relaxed``, each
+    surge with the first later fault. The input is expected without
+    re-delivered copies.
+    """
+    from . import patterns
+    readings = (landing_stream(spark, landing, "water_readings", max_files_per_trigger)
+                .select("reading_id", "sensor_id", "ts", "vc"))
+    step = patterns.first_later_fault if relaxed else patterns.next_fault
+    return run_available(patterns.surge_fault_matches(readings, step, disorder), checkpoint, sink)

@@ -74,3 +74,50 @@ def frame_sums(stream: DataFrame, key: str, time_ms: str, id_col: str, value: st
 
     return timed.groupBy(key).applyInPandasWithState(
         step, schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def ordered_scan(stream: DataFrame, key: str, time_ms: str, id_col: str, columns: list[str],
+                 disorder: str, step, out_schema: T.StructType) -> DataFrame:
+    """Apply ``step(carry, row) -> (carry, out_rows)`` to each key's rows in event order.
+
+    ``carry`` is a small JSON-serialisable dict kept per key (the matcher's
+    partial matches, the previous row, ...), ``row`` a dict of ``columns``;
+    ``out_rows`` are dicts of ``out_schema`` fields. Rows wait in the
+    ordered buffer until the watermark passes them, exactly as for
+    ``frame_sums``; ``step`` must be a self-contained function.
+    """
+    import json
+
+    timed = stream.withColumn("_event_time", F.timestamp_millis(F.col(time_ms))).withWatermark(
+        "_event_time", disorder)
+    names = out_schema.names
+
+    def run(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        wm = state.getCurrentWatermarkMs()
+        if state.exists:
+            carry_text, bt, bi, brow = state.get
+            carry = json.loads(carry_text)
+            buf = list(zip(bt, bi, brow))
+        else:
+            carry, buf = {}, []
+        if not state.hasTimedOut:
+            pdf = pd.concat(list(batches), ignore_index=True)
+            for rec in pdf[columns].astype(object).where(pdf[columns].notna(), None).to_dict("records"):
+                buf.append((int(rec[time_ms]), int(rec[id_col]), json.dumps(rec, default=int)))
+        buf.sort(key=lambda r: (r[0], r[1]))
+        ready = [r for r in buf if r[0] < wm]
+        buf = [r for r in buf if r[0] >= wm]
+        produced = []
+        for _, _, text in ready:
+            carry, out = step(carry, json.loads(text))
+            produced.extend(out)
+        state.update((json.dumps(carry), [r[0] for r in buf], [r[1] for r in buf],
+                      [r[2] for r in buf]))
+        if buf:
+            state.setTimeoutTimestamp(max(buf[0][0] + 1, wm + 1))
+        if produced:
+            yield pd.DataFrame(produced, columns=names)
+
+    return timed.groupBy(key).applyInPandasWithState(
+        run, out_schema, "carry string, buf_t array<long>, buf_id array<long>, buf_row array<string>",
+        "append", GroupStateTimeout.EventTimeTimeout)
