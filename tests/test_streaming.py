@@ -285,3 +285,23 @@ def test_pattern_streams_on_dense_readings(spark, tmp_path, relaxed):
     got = spark.read.parquet(sink)
     assert want.count() > 5
     assert _rows(got) == _rows(want)
+
+
+def test_index_stream(spark, tmp_path):
+    import glob
+    import json
+
+    from test_io import FileClient
+    from tideline.jobs import exports
+    from tideline.streaming import topics as topic_streams
+    folder = str(tmp_path / "requests")
+    os.makedirs(folder)
+    ck = str(tmp_path / "ck")
+    _two_landings(tmp_path, "water_readings", "reading_id",
+                  lambda land: topic_streams.index_latest_readings(
+                      spark, land, ck, lambda: FileClient(folder), bulk_size=50))
+    docs = {}
+    for f in sorted(glob.glob(os.path.join(folder, "*.jsonl")), key=os.path.getmtime):
+        for line in open(f, encoding="utf-8"):
+            docs.update({a["id"]: a["source"] for a in json.loads(line)["bulk"]})
+    assert docs == {r.doc_id: r.source for r in exports.reading_index_upsert(spark, BASE).collect()}
