@@ -4,17 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import scratch_path
 from ..sources import tables
 
 DATABASE = "monitoring"
 TABLE = "water_readings"
 
 
-def save_to_catalog(df: DataFrame, database: str, table: str) -> None:
-    """Create the database if needed and store ``df`` as its persistent table (Parquet)."""
+def save_to_catalog(df: DataFrame, database: str, table: str, location: str | None = None) -> None:
+    """Create the database if needed and store ``df`` as its persistent table (Parquet).
+
+    With ``location`` the table's files live there (an external table on
+    shared storage); an earlier table of the same name is replaced.
+    """
     spark = df.sparkSession
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    df.write.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{table}`")
+    spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}`")
+    writer = df.write.mode("overwrite").format("parquet")
+    if location:
+        writer = writer.option("path", location)
+    writer.saveAsTable(f"`{database}`.`{table}`")
 
 
 def read_from_catalog(spark: SparkSession, database: str, table: str) -> DataFrame:
@@ -25,8 +34,14 @@ def read_from_catalog(spark: SparkSession, database: str, table: str) -> DataFra
 
 
 def catalog_table_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Store the readings in the catalog database ``monitoring`` and read them back by name."""
-    save_to_catalog(tables.water_readings(spark, base_dir), DATABASE, TABLE)
+    """Store the readings in the catalog database ``monitoring`` and read them back by name.
+
+    The table's files go to a new folder under the session's checkpoint root
+    (shared storage on a cluster), so a run never collides with files an
+    earlier run left behind.
+    """
+    location = scratch_path(spark, "catalog-water-readings")
+    save_to_catalog(tables.water_readings(spark, base_dir), DATABASE, TABLE, location)
     return read_from_catalog(spark, DATABASE, TABLE)
 
 
