@@ -173,3 +173,15 @@ def test_delimited_table_round_trip_and_insert_select(spark, tmp_path):
     spark.sql("CREATE TABLE high_readings (id STRING, ts BIGINT, vc INT) USING parquet")
     files.insert_select(spark, "pipe_readings", "high_readings", "vc >= 300")
     assert spark.table("high_readings").count() == src.where("vc >= 300").count()
+
+
+def test_table_aggregate_top_two_matches_ranking(spark):
+    from pyspark.sql import types as T
+
+    from tideline.jobs import running
+    from tideline.operators.table_aggregates import table_aggregate, top_two
+    df = tables.water_readings(spark, base("odd")).distinct().repartition(7)
+    schema = T.StructType([T.StructField("sensor_id", T.StringType()),
+                           T.StructField("rank", T.IntegerType()), T.StructField("vc", T.IntegerType())])
+    got = table_aggregate(df, ["sensor_id"], "vc", *top_two(), schema)
+    assert sorted(got.collect()) == sorted(running.top_n_ranked(spark, base("odd")).collect())
