@@ -250,8 +250,8 @@ def test_timer_streams(spark, tmp_path, kind):
     assert out.where("output = 'reading'").count() == want.groupBy().sum("readings").first()[0]
 
 
-@pytest.mark.parametrize("relaxed", [False, True])
-def test_pattern_streams_on_dense_readings(spark, tmp_path, relaxed):
+@pytest.mark.parametrize("matcher", ["next", "followed_by", "not_next", "consecutive", "within"])
+def test_pattern_streams_on_dense_readings(spark, tmp_path, matcher):
     import datetime as dt
 
     import pyarrow as pa
@@ -268,7 +268,7 @@ def test_pattern_streams_on_dense_readings(spark, tmp_path, relaxed):
     land = land_in_parts(distinct, "reading_id", landing, 4)
 
     def start():
-        jobs.surge_fault_patterns(spark, landing, ck, sink, relaxed=relaxed, disorder="1 hour")
+        jobs.surge_fault_patterns(spark, landing, ck, sink, disorder="1 hour", matcher=matcher)
 
     for i in range(0, 4, 2):
         land(i, i + 2)
@@ -281,9 +281,11 @@ def test_pattern_streams_on_dense_readings(spark, tmp_path, relaxed):
                                    schema=table.schema)
         pq.write_table(end, os.path.join(landing, f"zz-end-{i}.parquet"))
         start()
-    want = (patterns.match_followed_by if relaxed else patterns.match_next)(spark, dense)
+    want = {"next": patterns.match_next, "followed_by": patterns.match_followed_by,
+            "not_next": patterns.match_not, "consecutive": patterns.match_consecutive,
+            "within": patterns.match_within}[matcher](spark, dense)
     got = spark.read.parquet(sink)
-    assert want.count() > 5
+    assert want.count() > 2
     assert _rows(got) == _rows(want)
 
 

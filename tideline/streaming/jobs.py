@@ -287,15 +287,17 @@ def over_event_order(spark: SparkSession, landing: str, checkpoint: str, sink: s
 
 def surge_fault_patterns(spark: SparkSession, landing: str, checkpoint: str, sink: str,
                          relaxed: bool = False, disorder: str = "4 days",
-                         max_files_per_trigger: int = 1) -> StreamingQuery:
-    """Surge-then-fault matches per sensor in event order, as a stream.
+                         max_files_per_trigger: int = 1, matcher: str | None = None) -> StreamingQuery:
+    """Surge patterns per sensor in event order, as a stream.
 
-    Strict (a surge directly followed by a fault) or, with ``relaxed``, each
-    surge with the first later fault. The input is expected without
+    By default strict (a surge directly followed by a fault) or, with
+    ``relaxed``, each surge with the first later fault; ``matcher`` picks
+    another of ``streaming.patterns.MATCHERS`` (``not_next``,
+    ``consecutive``, ``within``). The input is expected without
     re-delivered copies.
     """
     from . import patterns
     readings = (landing_stream(spark, landing, "water_readings", max_files_per_trigger)
                 .select("reading_id", "sensor_id", "ts", "vc"))
-    step = patterns.first_later_fault if relaxed else patterns.next_fault
-    return run_available(patterns.surge_fault_matches(readings, step, disorder), checkpoint, sink)
+    name = matcher or ("followed_by" if relaxed else "next")
+    return run_available(patterns.match_stream(readings, name, disorder), checkpoint, sink)

@@ -53,3 +53,59 @@ def surge_fault_matches(stream: DataFrame, step, disorder: str) -> DataFrame:
     """Run a surge-then-fault matcher over a readings stream (``reading_id, sensor_id, ts, vc``)."""
     return ordered_scan(stream, "sensor_id", "ts", "reading_id",
                         ["reading_id", "sensor_id", "ts", "vc"], disorder, step, PAIR_SCHEMA)
+
+
+def _pair_schema(first: str, second: str, extra: tuple = ()) -> T.StructType:
+    return T.StructType([T.StructField("sensor_id", T.StringType()),
+                         T.StructField(first, T.LongType()), T.StructField(second, T.LongType()),
+                         *[T.StructField(e, T.LongType()) for e in extra]])
+
+
+def next_not_fault(carry: dict, row: dict):
+    """Negative strict contiguity: a surge whose next reading is not a fault."""
+    prev = carry.get("prev")
+    out = []
+    if prev is not None and _is_surge(prev["vc"]) and not _is_fault(row["vc"]):
+        out.append({"sensor_id": row["sensor_id"], "surge_id": prev["reading_id"],
+                    "next_id": row["reading_id"]})
+    return {"prev": row}, out
+
+
+def adjacent_surges(carry: dict, row: dict):
+    """Two surges with nothing in between."""
+    prev = carry.get("prev")
+    out = []
+    if prev is not None and _is_surge(prev["vc"]) and _is_surge(row["vc"]):
+        out.append({"sensor_id": row["sensor_id"], "first_id": prev["reading_id"],
+                    "second_id": row["reading_id"]})
+    return {"prev": row}, out
+
+
+def next_fault_within(span_ms: int):
+    """A surge directly followed by a fault less than ``span_ms`` later."""
+    def step(carry: dict, row: dict):
+        prev = carry.get("prev")
+        out = []
+        if (prev is not None and _is_surge(prev["vc"]) and _is_fault(row["vc"])
+                and row["ts"] - prev["ts"] < span_ms):
+            out.append({"sensor_id": row["sensor_id"], "surge_id": prev["reading_id"],
+                        "fault_id": row["reading_id"], "span_ms": row["ts"] - prev["ts"]})
+        return {"prev": row}, out
+    return step
+
+
+#: Stream matchers by name: (step function, output schema).
+MATCHERS = {
+    "next": (next_fault, PAIR_SCHEMA),
+    "followed_by": (first_later_fault, PAIR_SCHEMA),
+    "not_next": (next_not_fault, _pair_schema("surge_id", "next_id")),
+    "consecutive": (adjacent_surges, _pair_schema("first_id", "second_id")),
+    "within": (next_fault_within(2000), _pair_schema("surge_id", "fault_id", ("span_ms",))),
+}
+
+
+def match_stream(stream: DataFrame, name: str, disorder: str) -> DataFrame:
+    """Run the named matcher over a readings stream (``reading_id, sensor_id, ts, vc``)."""
+    step, schema = MATCHERS[name]
+    return ordered_scan(stream, "sensor_id", "ts", "reading_id",
+                        ["reading_id", "sensor_id", "ts", "vc"], disorder, step, schema)
