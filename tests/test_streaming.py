@@ -182,7 +182,7 @@ def test_latest_hash_stream(spark, tmp_path):
 
 
 @pytest.mark.parametrize("kind", ["event", "processing", "rising", "over_rows", "over_last",
-                                  "next", "followed"])
+                                  "over_range", "next", "followed"])
 def test_timer_streams(spark, tmp_path, kind):
     import datetime as dt
 
@@ -200,6 +200,7 @@ def test_timer_streams(spark, tmp_path, kind):
     job = {"event": jobs.event_timer, "processing": jobs.processing_timer,
            "rising": jobs.rising_alert, "over_rows": jobs.over_event_order,
            "over_last": lambda *a: jobs.over_event_order(*a, preceding=2),
+           "over_range": lambda *a: jobs.over_event_order(*a, range_ms=3000),
            "next": jobs.surge_fault_patterns,
            "followed": lambda *a: jobs.surge_fault_patterns(*a, relaxed=True)}[kind]
 
@@ -229,9 +230,12 @@ def test_timer_streams(spark, tmp_path, kind):
         if kind == "over_rows":
             want = over.over_unbounded_rows(spark, BASE)
             got = out.select("reading_id", "sensor_id", "ts", "vc", "sum_vc")
-        else:
+        elif kind == "over_last":
             want = over.over_last_rows(spark, BASE)
             got = out.select("reading_id", "sensor_id", "ts", F.col("sum_vc").alias("sum_3"))
+        else:
+            want = over.over_time_range(spark, BASE)
+            got = out.select("reading_id", "sensor_id", "ts", F.col("sum_vc").alias("sum_3s"))
         assert _rows(got) == _rows(want)
         return
     if kind == "rising":

@@ -275,13 +275,15 @@ def rising_alert(spark: SparkSession, landing: str, checkpoint: str, sink: str,
 
 def over_event_order(spark: SparkSession, landing: str, checkpoint: str, sink: str,
                      preceding: int | None = None, disorder: str = "4 days",
-                     max_files_per_trigger: int = 1) -> StreamingQuery:
-    """Per sensor in event order, the level sum from the first reading (``preceding=None``)
-    or over each reading and the ``preceding`` readings before it, emitted as the
-    watermark passes the readings. The input is expected without re-delivered copies."""
+                     max_files_per_trigger: int = 1, range_ms: int | None = None) -> StreamingQuery:
+    """Per sensor in event order, the level sum from the first reading (``preceding=None``),
+    over each reading and the ``preceding`` readings before it, or over the readings of
+    the last ``range_ms`` of event time, emitted as the watermark passes the readings.
+    The input is expected without re-delivered copies."""
     readings = (landing_stream(spark, landing, "water_readings", max_files_per_trigger)
                 .select("reading_id", "sensor_id", "ts", "vc"))
-    out = ordered.frame_sums(readings, "sensor_id", "ts", "reading_id", "vc", disorder, preceding)
+    out = ordered.frame_sums(readings, "sensor_id", "ts", "reading_id", "vc", disorder, preceding,
+                             range_ms=range_ms)
     return run_available(out, checkpoint, sink)
 
 

@@ -10,6 +10,8 @@ its delay must cover the stream's disorder.
 
 from __future__ import annotations
 
+from collections import deque
+from itertools import groupby
 from typing import Iterator
 
 import pandas as pd
@@ -20,31 +22,33 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 
 def frame_sums(stream: DataFrame, key: str, time_ms: str, id_col: str, value: str,
-               disorder: str, preceding: int | None = None, out: str = "sum_vc") -> DataFrame:
-    """Per key in event order, the sum of non-null ``value`` over a rows frame.
+               disorder: str, preceding: int | None = None, out: str = "sum_vc",
+               range_ms: int | None = None) -> DataFrame:
+    """Per key in event order, the sum of non-null ``value`` over a frame.
 
     ``preceding=None`` sums from the key's first row (``UNBOUNDED PRECEDING``);
-    ``preceding=k`` sums this row and the ``k`` rows before it. The sum is
-    null while every value in the frame is null. State per key: the buffer of
-    rows not yet passed by the watermark, the running sum and the last ``k``
-    values.
+    ``preceding=k`` sums this row and the ``k`` rows before it; ``range_ms``
+    sums the rows with time in ``[t - range_ms, t]``, rows of equal time
+    included. The sum is null while every value in the frame is null. State
+    per key: the buffer of rows not yet passed by the watermark, the running
+    sum, and the last ``k`` values or the values still inside the range.
     """
     timed = stream.withColumn("_event_time", F.timestamp_millis(F.col(time_ms))).withWatermark(
         "_event_time", disorder)
     schema = T.StructType([T.StructField(key, stream.schema[key].dataType),
                            T.StructField(id_col, T.LongType()), T.StructField(time_ms, T.LongType()),
                            T.StructField(value, T.IntegerType()), T.StructField(out, T.LongType())])
-    state_schema = ("total long, seen long, tail array<long>, buf_t array<long>, "
-                    "buf_id array<long>, buf_v array<long>")
+    state_schema = ("total long, seen long, tail array<long>, tail_t array<long>, "
+                    "buf_t array<long>, buf_id array<long>, buf_v array<long>")
 
     def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         wm = state.getCurrentWatermarkMs()
         if state.exists:
-            total, seen, tail, bt, bi, bv = state.get
-            tail = list(tail)
+            total, seen, tail, tail_t, bt, bi, bv = state.get
+            tail, tail_t = list(tail), list(tail_t)
             buf = list(zip(bt, bi, bv))
         else:
-            total, seen, tail, buf = 0, 0, [], []
+            total, seen, tail, tail_t, buf = 0, 0, [], [], []
         if not state.hasTimedOut:
             pdf = pd.concat(list(batches), ignore_index=True)
             vals = [None if v is None or v != v else int(v) for v in pdf[value].tolist()]
@@ -53,6 +57,26 @@ def frame_sums(stream: DataFrame, key: str, time_ms: str, id_col: str, value: st
         ready = [r for r in buf if r[0] < wm]
         buf = [r for r in buf if r[0] >= wm]
         rows = {key: [], id_col: [], time_ms: [], value: [], out: []}
+        if range_ms is not None:
+            window = deque(zip(tail_t, tail))
+            inside, count = sum(x for x in tail if x is not None), sum(x is not None for x in tail)
+            for t, peers in groupby(ready, key=lambda r: r[0]):
+                peers = list(peers)
+                for _, _, v in peers:
+                    window.append((t, v))
+                    if v is not None:
+                        inside, count = inside + v, count + 1
+                while window and window[0][0] < t - range_ms:
+                    _, old = window.popleft()
+                    if old is not None:
+                        inside, count = inside - old, count - 1
+                result = inside if count else None
+                for _, rid, v in peers:
+                    for name, x in ((key, k[0]), (id_col, rid), (time_ms, t), (value, v),
+                                    (out, result)):
+                        rows[name].append(x)
+            tail_t, tail = [w[0] for w in window], [w[1] for w in window]
+            ready = []
         for t, rid, v in ready:
             if preceding is None:
                 if v is not None:
@@ -65,7 +89,7 @@ def frame_sums(stream: DataFrame, key: str, time_ms: str, id_col: str, value: st
                 tail = (tail + [v])[-preceding:] if preceding else []
             for name, x in ((key, k[0]), (id_col, rid), (time_ms, t), (value, v), (out, result)):
                 rows[name].append(x)
-        state.update((total, seen, tail, [r[0] for r in buf], [r[1] for r in buf],
+        state.update((total, seen, tail, tail_t, [r[0] for r in buf], [r[1] for r in buf],
                       [r[2] for r in buf]))
         if buf:
             state.setTimeoutTimestamp(max(buf[0][0] + 1, wm + 1))
