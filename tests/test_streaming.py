@@ -254,7 +254,9 @@ def test_timer_streams(spark, tmp_path, kind):
     assert out.where("output = 'reading'").count() == want.groupBy().sum("readings").first()[0]
 
 
-@pytest.mark.parametrize("matcher", ["next", "followed_by", "not_next", "consecutive", "within"])
+@pytest.mark.parametrize("matcher", ["next", "followed_by", "not_next", "consecutive", "within",
+                                     "times", "times_range", "times_or_more", "until",
+                                     "combinations"])
 def test_pattern_streams_on_dense_readings(spark, tmp_path, matcher):
     import datetime as dt
 
@@ -287,7 +289,10 @@ def test_pattern_streams_on_dense_readings(spark, tmp_path, matcher):
         start()
     want = {"next": patterns.match_next, "followed_by": patterns.match_followed_by,
             "not_next": patterns.match_not, "consecutive": patterns.match_consecutive,
-            "within": patterns.match_within}[matcher](spark, dense)
+            "within": patterns.match_within, "times": patterns.match_times,
+            "times_range": patterns.match_times_range, "times_or_more": patterns.match_times_or_more,
+            "until": patterns.match_until, "combinations": patterns.match_combinations}[matcher](
+        spark, dense)
     got = spark.read.parquet(sink)
     assert want.count() > 2
     assert _rows(got) == _rows(want)

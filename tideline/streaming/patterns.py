@@ -109,3 +109,77 @@ def match_stream(stream: DataFrame, name: str, disorder: str) -> DataFrame:
     step, schema = MATCHERS[name]
     return ordered_scan(stream, "sensor_id", "ts", "reading_id",
                         ["reading_id", "sensor_id", "ts", "vc"], disorder, step, schema)
+
+
+RUN_SCHEMA = T.StructType([T.StructField("sensor_id", T.StringType()),
+                           T.StructField("first_id", T.LongType()), T.StructField("n", T.IntegerType()),
+                           T.StructField("ids", T.ArrayType(T.LongType()))])
+
+
+def _runs_ending_at(row: dict, earlier: list) -> list:
+    """Runs from each earlier surge (oldest first in ``earlier``) through this surge."""
+    ids = [s["reading_id"] for s in earlier] + [row["reading_id"]]
+    return [{"sensor_id": row["sensor_id"], "first_id": ids[i], "n": len(ids) - i, "ids": ids[i:]}
+            for i in range(len(ids) - 1)]
+
+
+def next_surge(carry: dict, row: dict):
+    """Two surges, other readings allowed in between: each surge with the next surge."""
+    if not _is_surge(row["vc"]):
+        return carry, []
+    prev = carry.get("surge")
+    out = [] if prev is None else [{"sensor_id": row["sensor_id"], "first_id": prev["reading_id"],
+                                    "second_id": row["reading_id"]}]
+    return {"surge": row}, out
+
+
+def surge_runs(max_len: int):
+    """Two to ``max_len`` successive surges: each run is emitted when its last surge arrives."""
+    def step(carry: dict, row: dict):
+        if not _is_surge(row["vc"]):
+            return carry, []
+        recent = carry.get("recent", [])
+        out = _runs_ending_at(row, recent)
+        return {"recent": (recent + [row])[-(max_len - 1):]}, out
+    return step
+
+
+def surge_runs_within(span_ms: int):
+    """Two or more successive surges spanning less than ``span_ms``; state holds the span's surges."""
+    def step(carry: dict, row: dict):
+        if not _is_surge(row["vc"]):
+            return carry, []
+        recent = [s for s in carry.get("recent", []) if row["ts"] - s["ts"] < span_ms]
+        return {"recent": recent + [row]}, _runs_ending_at(row, recent)
+    return step
+
+
+def surge_runs_until_fault(carry: dict, row: dict):
+    """Two or more successive surges inside a segment that a fault ends."""
+    if _is_fault(row["vc"]):
+        return {"segment": []}, []
+    if not _is_surge(row["vc"]):
+        return carry, []
+    segment = carry.get("segment", [])
+    return {"segment": segment + [row]}, _runs_ending_at(row, segment)
+
+
+def surge_pairs_within(span_ms: int):
+    """Every time-ordered pair of surges less than ``span_ms`` apart."""
+    def step(carry: dict, row: dict):
+        if not _is_surge(row["vc"]):
+            return carry, []
+        recent = [s for s in carry.get("recent", []) if row["ts"] - s["ts"] < span_ms]
+        out = [{"sensor_id": row["sensor_id"], "first_id": s["reading_id"],
+                "second_id": row["reading_id"]} for s in recent]
+        return {"recent": recent + [row]}, out
+    return step
+
+
+MATCHERS.update({
+    "times": (next_surge, _pair_schema("first_id", "second_id")),
+    "times_range": (surge_runs(4), RUN_SCHEMA),
+    "times_or_more": (surge_runs_within(60000), RUN_SCHEMA),
+    "until": (surge_runs_until_fault, RUN_SCHEMA),
+    "combinations": (surge_pairs_within(60000), _pair_schema("first_id", "second_id")),
+})
