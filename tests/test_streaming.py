@@ -256,7 +256,7 @@ def test_timer_streams(spark, tmp_path, kind):
 
 @pytest.mark.parametrize("matcher", ["next", "followed_by", "not_next", "consecutive", "within",
                                      "times", "times_range", "times_or_more", "until",
-                                     "combinations"])
+                                     "combinations", "greedy", "optional", "group", "iterative"])
 def test_pattern_streams_on_dense_readings(spark, tmp_path, matcher):
     import datetime as dt
 
@@ -291,7 +291,9 @@ def test_pattern_streams_on_dense_readings(spark, tmp_path, matcher):
             "not_next": patterns.match_not, "consecutive": patterns.match_consecutive,
             "within": patterns.match_within, "times": patterns.match_times,
             "times_range": patterns.match_times_range, "times_or_more": patterns.match_times_or_more,
-            "until": patterns.match_until, "combinations": patterns.match_combinations}[matcher](
+            "until": patterns.match_until, "combinations": patterns.match_combinations,
+            "greedy": patterns.match_greedy, "optional": patterns.match_optional,
+            "group": patterns.match_group, "iterative": patterns.match_iterative}[matcher](
         spark, dense)
     got = spark.read.parquet(sink)
     assert want.count() > 2

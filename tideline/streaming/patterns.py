@@ -183,3 +183,80 @@ MATCHERS.update({
     "until": (surge_runs_until_fault, RUN_SCHEMA),
     "combinations": (surge_pairs_within(60000), _pair_schema("first_id", "second_id")),
 })
+
+
+def greedy_loops(carry: dict, row: dict):
+    """Two or three successive surges whose last surge's next reading is high (at least 400).
+
+    Greedy: a two-surge loop is not reported when that next reading is itself a surge.
+    """
+    prev, surges = carry.get("prev"), carry.get("surges", [])
+    out = []
+    if prev is not None and _is_surge(prev["vc"]) and row["vc"] is not None and row["vc"] >= 400:
+        ids = [s["reading_id"] for s in surges]
+        if len(ids) >= 3:
+            out.append({"sensor_id": row["sensor_id"], "loop_ids": ids[-3:], "end_id": row["reading_id"]})
+        if len(ids) >= 2 and not _is_surge(row["vc"]):
+            out.append({"sensor_id": row["sensor_id"], "loop_ids": ids[-2:], "end_id": row["reading_id"]})
+    if _is_surge(row["vc"]):
+        surges = (surges + [row])[-3:]
+    return {"prev": row, "surges": surges}, out
+
+
+def optional_loop_then_fault(carry: dict, row: dict):
+    """Every fault alone, and two successive surges directly followed by a fault."""
+    prev, surges = carry.get("prev"), carry.get("surges", [])
+    out = []
+    if _is_fault(row["vc"]):
+        out.append({"sensor_id": row["sensor_id"], "loop_ids": [], "end_id": row["reading_id"]})
+        if prev is not None and _is_surge(prev["vc"]) and len(surges) >= 2:
+            out.append({"sensor_id": row["sensor_id"],
+                        "loop_ids": [s["reading_id"] for s in surges[-2:]],
+                        "end_id": row["reading_id"]})
+    if _is_surge(row["vc"]):
+        surges = (surges + [row])[-2:]
+    return {"prev": row, "surges": surges}, out
+
+
+def repeated_pairs(carry: dict, row: dict):
+    """A surge directly followed by a fault, matched with the next such pair."""
+    prev, pair = carry.get("prev"), carry.get("pair")
+    out = []
+    if prev is not None and _is_surge(prev["vc"]) and _is_fault(row["vc"]):
+        current = [prev["reading_id"], row["reading_id"]]
+        if pair is not None:
+            out.append({"sensor_id": row["sensor_id"], "surge_ids": [pair[0], current[0]],
+                        "fault_ids": [pair[1], current[1]]})
+        pair = current
+    return {"prev": row, "pair": pair}, out
+
+
+def next_higher_surge(carry: dict, row: dict):
+    """Each surge with the first later surge of a strictly higher level."""
+    if not _is_surge(row["vc"]):
+        return carry, []
+    waiting = carry.get("waiting", [])
+    out = []
+    while waiting and waiting[-1]["vc"] < row["vc"]:
+        s = waiting.pop()
+        out.append({"sensor_id": row["sensor_id"], "first_id": s["reading_id"],
+                    "second_id": row["reading_id"], "first_vc": s["vc"], "second_vc": row["vc"]})
+    return {"waiting": waiting + [{"reading_id": row["reading_id"], "vc": row["vc"]}]}, out
+
+
+LOOP_END_SCHEMA = T.StructType([T.StructField("sensor_id", T.StringType()),
+                                T.StructField("loop_ids", T.ArrayType(T.LongType())),
+                                T.StructField("end_id", T.LongType())])
+
+MATCHERS.update({
+    "greedy": (greedy_loops, LOOP_END_SCHEMA),
+    "optional": (optional_loop_then_fault, LOOP_END_SCHEMA),
+    "group": (repeated_pairs, T.StructType([T.StructField("sensor_id", T.StringType()),
+                                            T.StructField("surge_ids", T.ArrayType(T.LongType())),
+                                            T.StructField("fault_ids", T.ArrayType(T.LongType()))])),
+    "iterative": (next_higher_surge, T.StructType([T.StructField("sensor_id", T.StringType()),
+                                                   T.StructField("first_id", T.LongType()),
+                                                   T.StructField("second_id", T.LongType()),
+                                                   T.StructField("first_vc", T.IntegerType()),
+                                                   T.StructField("second_vc", T.IntegerType())])),
+})
