@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import fingerprints, identifiers, mixing, neighbours, packing, secret_scan, toxicity
+from . import (fingerprints, identifiers, mixing, near_duplicates, neighbours, packing, repeated_bytes, repeated_words,
+               secret_scan, toxicity)
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -28,6 +29,11 @@ def edit_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     return fingerprints.fingerprint_edits(_table(spark, base_dir, "documents"))
 
 
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document without passages of words that appeared before."""
+    return repeated_words.repeated_words_report(_table(spark, base_dir, "documents"))
+
+
 def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where personal data stands in each document."""
     return identifiers.identifier_report(_table(spark, base_dir, "documents"))
@@ -38,6 +44,11 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     return mixing.mixing_report(_table(spark, base_dir, "documents"))
 
 
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of near duplicates, and the document of each that stays."""
+    return near_duplicates.duplicate_report(_table(spark, base_dir, "documents"))
+
+
 def packed_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which training sequence holds each piece of each document."""
     return packing.pack(_table(spark, base_dir, "documents"), tokenizer_file())
@@ -48,6 +59,11 @@ def secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     return secret_scan.secret_report(_table(spark, base_dir, "documents"))
 
 
+def repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document without long strings found elsewhere too."""
+    return repeated_bytes.repeated_bytes_report(_table(spark, base_dir, "documents"))
+
+
 def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """A toxicity score for each document, learned from the labelled ones."""
     return toxicity.toxicity_report(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
