@@ -20,8 +20,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..plans.broadcast import small_side
 from .texts import Hasher, slices
 
+#: Most ids sent to every task.
+FEW_DOCUMENTS = 1_000_000
 #: Bytes of text whose places are sent together.
 SLICE = 8 << 20
 _ROW = "target long, slice long, keys binary, places binary, ids binary"
@@ -43,6 +46,16 @@ def one_per_id(docs: DataFrame) -> DataFrame:
     return docs.groupBy("doc_id").agg(*[F.min(c).alias(c) for c in docs.columns if c != "doc_id"]) if repeats else docs
 
 
+def beside(docs: DataFrame, extra: DataFrame, others: bool = False) -> DataFrame:
+    """Documents with their row of ``extra``; with ``others``, also those without one.
+
+    Only texts that have such a row move, as long as the list of their ids is short enough to be sent to every task.
+    """
+    ids = small_side(extra.select("doc_id"), FEW_DOCUMENTS)
+    found = docs.join(ids, "doc_id", "left_semi").join(extra, "doc_id")
+    return found.unionByName(docs.join(ids, "doc_id", "left_anti"), allowMissingColumns=True) if others else found
+
+
 def repeated_places(docs: DataFrame, find: Callable, later_only: bool = False, coarse: bool = False,
                     slice_bytes: int = SLICE) -> DataFrame:
     """Per document with any: doc_id and ``places``, ascending 32-bit numbers, whose keys also occur elsewhere.

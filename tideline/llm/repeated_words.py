@@ -17,15 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..plans.broadcast import small_side
-from .places import covered, one_per_id, repeated_places
+from .places import beside, covered, one_per_id, repeated_places
 from .tables import saved
 from .texts import Hasher, grams, slices, words
 
 #: Words in a repeat, at least.
 WINDOW = 20
-#: Documents whose repeats may be sent to every task.
-FEW_DOCUMENTS = 250_000
 
 
 def _word_grams(hasher: Hasher, data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -68,7 +65,7 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     docs = one_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
     hits = saved(repeated_places(docs, probes, coarse=True), "block-hits")
-    return repeated_places(docs.join(small_side(hits, FEW_DOCUMENTS), "doc_id"), full_windows, later_only=True)
+    return repeated_places(beside(docs, hits), full_windows, later_only=True)
 
 
 def deduplicated(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -98,7 +95,7 @@ def deduplicated(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 yield pa.RecordBatch.from_pydict(out)
 
     docs = one_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
-    return docs.join(small_side(repeats, FEW_DOCUMENTS), "doc_id", "left").select("doc_id", "text", "places").mapInArrow(
+    return beside(docs, repeats, others=True).select("doc_id", "text", "places").mapInArrow(
         cut, "doc_id long, n_words long, n_removed long, kept string")
 
 
