@@ -22,9 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..plans.broadcast import small_side
-from .places import one_per_id, repeated_places
-from .repeated_words import FEW_DOCUMENTS
+from .places import beside, one_per_id, repeated_places
 from .tables import saved
 from .texts import Hasher, slices
 
@@ -170,7 +168,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         ids, first, end = (np.concatenate(x) for x in zip(*out))
         return pd.DataFrame({"doc_id": ids, "first": first, "end": end}).drop_duplicates()
 
-    near = docs.join(small_side(hits, FEW_DOCUMENTS), "doc_id").select("doc_id", "text", "places")
+    near = beside(docs, hits).select("doc_id", "text", "places")
     return near.mapInArrow(send, _ROW).groupBy("target").applyInPandas(match, "doc_id long, first long, end long")
 
 
@@ -209,7 +207,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                     out["kept"].append(own[np.cumsum(keep[:-1]) == 0].tobytes() if len(first) else own.tobytes())
                 yield pa.RecordBatch.from_pydict(out)
 
-    return docs.join(small_side(spans, FEW_DOCUMENTS), "doc_id", "left").select("doc_id", "text", "first", "end").mapInArrow(
+    return beside(docs, spans, others=True).select("doc_id", "text", "first", "end").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
