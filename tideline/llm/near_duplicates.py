@@ -167,8 +167,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8) ->
     found = components(links)
 
     # Similar sets share at least an eighth of their keys, so only documents with as many long lists can have missed a link.
-    crowded = long.groupBy("doc_id").agg(F.count("*").alias("n"), F.first("keys").alias("keys")).where("n * 8 >= keys").select("doc_id")
-    areas = long.join(crowded, "doc_id").select(F.col("head").alias("a"), F.col("doc_id").alias("b"))
+    crowded = saved(long.groupBy("doc_id").agg(F.count("*").alias("n"), F.first("keys").alias("keys"), F.collect_set("head").alias("heads")).where(
+        "n * 8 >= keys").select("doc_id", "heads"), "crowded")
+    areas = crowded.select(F.explode("heads").alias("a"), F.col("doc_id").alias("b"))
+    crowded = crowded.select("doc_id")
     if areas.limit(1).count():
         areas = components(areas).join(crowded, F.col("vertex") == F.col("doc_id")).select("doc_id", F.col("component").alias("area"))
         sets = shingle_sets(docs.join(small_side(crowded, 1_000_000), "doc_id", "left_semi"), size).dropDuplicates(["doc_id"])
