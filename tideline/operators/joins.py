@@ -8,6 +8,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..plans import ordered
 from ..plans.broadcast import small_side
 
 #: Rule intervals are cut into buckets of this many seconds for the equi-join.
@@ -18,6 +19,19 @@ def _bucket(ts: Column, seconds: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("long")
 
 
+def _carried_rules(rows: DataFrame, rules: DataFrame, row_time: str, rule_time: str,
+                   rule_order: Sequence[str], rule_cols: Sequence[str]) -> DataFrame:
+    """The rule in force per row for any number of rules: the latest one is carried forward in time order."""
+    rule = F.struct(*dict.fromkeys([rule_time, *rule_order]), F.struct(*rule_cols).alias("_values"))
+    events = (rules.where(F.col(rule_time).isNotNull())
+              .select(F.unix_micros(rule_time).alias("_at"), F.lit(0).alias("_kind"), rule.alias("_new"))
+              .unionByName(rows.select(F.unix_micros(row_time).alias("_at"), F.lit(1).alias("_kind"),
+                                       F.struct(*rows.columns).alias("_row")), allowMissingColumns=True))
+    carried = ordered.running(events, [], ["_at", "_kind"], ordered.plan_chunks(events, "_at"),
+                              [ordered.Running("_rule", "max", F.col("_new"))])
+    return carried.where("_kind = 1").select("_row.*", "_rule._values.*")
+
+
 def as_of_rules(rows: DataFrame, rules: DataFrame, row_time: str, rule_time: str,
                 rule_order: Sequence[str], rule_cols: Sequence[str],
                 bucket_seconds: int = BUCKET_SECONDS, max_rule_rows: int = 100_000) -> DataFrame:
@@ -27,12 +41,13 @@ def as_of_rules(rows: DataFrame, rules: DataFrame, row_time: str, rule_time: str
     time the last in ``rule_order`` wins. Rows before the first rule get
     nulls. Each rule becomes an interval ``[from, to)`` up to the next rule;
     intervals are cut into time buckets so the lookup is an equi-join on the
-    bucket plus a range check. The bucketed rules are broadcast when their
+    bucket plus a range check. More than ``max_rule_rows`` rules are merged
+    with the rows in time order instead. The bucketed rules are broadcast when their
     row count is proven small, else joined with a shuffle; the last rule,
     open-ended, is matched by clamping a row's bucket to the last rule's.
     """
     if rules.limit(max_rule_rows + 1).count() > max_rule_rows:
-        raise ValueError(f"as_of_rules expects a small rules table (at most {max_rule_rows} rows)")
+        return _carried_rules(rows, rules, row_time, rule_time, rule_order, rule_cols)
     w = Window.orderBy(*[F.col(c) for c in rule_order])
     intervals = (rules.select(*rule_order, *[c for c in rule_cols if c not in rule_order])
                  .withColumn("_from", F.col(rule_time))

@@ -46,11 +46,13 @@ def counts_by_key(stream: DataFrame, key: str, out: str = "cnt") -> DataFrame:
     return stream.groupBy(key).agg(F.count(F.lit(1)).alias(out))
 
 
-def dedup_within(stream: DataFrame, id_col: str, time_col: str, horizon: str) -> DataFrame:
+def dedup_within(stream: DataFrame, id_col: str, horizon: str) -> DataFrame:
     """Drop re-delivered copies of a row, remembering ids only while copies can still arrive.
 
-    ``horizon`` is how long after the original a copy can arrive (on
-    ``time_col``); ids older than the watermark are forgotten, so state stays
-    bounded by the horizon rather than growing with the stream.
+    ``horizon`` is how long after the original a copy can arrive. It counts
+    from when the stream reads a row, not from a time in the row, so a row
+    seen for the first time is kept however late it is. Older ids are
+    forgotten, so state stays bounded by the horizon.
     """
-    return stream.withWatermark(time_col, horizon).dropDuplicatesWithinWatermark([id_col])
+    return (stream.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", horizon)
+            .dropDuplicatesWithinWatermark([id_col]).drop("_read_at"))

@@ -50,7 +50,7 @@ def group_sum(spark: SparkSession, landing: str, checkpoint: str, out: str,
     """
     readings = aggregates.dedup_within(
         landing_stream(spark, landing, "water_readings", max_files_per_trigger),
-        "reading_id", "ingested_at", "10 minutes")
+        "reading_id", "10 minutes")
     sums = aggregates.sums_by_key(readings.withColumnRenamed("sensor_id", "id"), "id", "vc",
                                   "sum_vc", where=F.col("vc") >= 20)
     return run_available(sums, checkpoint, output_mode="update",
@@ -109,7 +109,7 @@ def running_sum(spark: SparkSession, landing: str, checkpoint: str, sink: str,
     """
     readings = aggregates.dedup_within(
         landing_stream(spark, landing, "water_readings", max_files_per_trigger),
-        "reading_id", "ingested_at", "10 minutes")
+        "reading_id", "10 minutes")
     out = running.running_stream(readings, ["sensor_id"], ["reading_id"], ["reading_id", "sensor_id"],
                                  [("first_ts", "first", "ts", True), ("sum_vc", "sum", "vc", True)])
     return run_available(out, checkpoint, sink)
@@ -123,7 +123,7 @@ def jump_alerts(spark: SparkSession, landing: str, checkpoint: str, sink: str,
     """
     readings = aggregates.dedup_within(
         landing_stream(spark, landing, "water_readings", max_files_per_trigger),
-        "reading_id", "ingested_at", "10 minutes").where(F.col("vc").isNotNull())
+        "reading_id", "10 minutes").where(F.col("vc").isNotNull())
     prev = running.running_stream(readings, ["sensor_id"], ["reading_id"],
                                   ["reading_id", "sensor_id", "vc"],
                                   [("_prev", "last", "vc", False)])
@@ -137,7 +137,7 @@ def _distinct_readings(spark: SparkSession, landing: str, max_files_per_trigger:
                        horizon: str = "10 minutes") -> DataFrame:
     return aggregates.dedup_within(
         landing_stream(spark, landing, "water_readings", max_files_per_trigger),
-        "reading_id", "ingested_at", horizon)
+        "reading_id", horizon)
 
 
 def reading_dedup(spark: SparkSession, landing: str, checkpoint: str, sink: str,
@@ -214,16 +214,16 @@ def latest_hash(spark: SparkSession, landing: str, checkpoint: str, client_facto
                 hash_name: str = "sensor", max_files_per_trigger: int = 1) -> StreamingQuery:
     """Keep the hash ``sensor`` current: per sensor id, its latest reading as JSON.
 
-    Each micro-batch is reduced to its latest row per sensor before sending,
-    and batches arrive in order, so the last write is the latest reading.
-    Replaying a batch re-sends the same values: the sink stays correct.
+    The latest reading per sensor is kept in the query's state, so a copy of
+    an older reading in a later batch never replaces a newer one. Replaying a
+    batch re-sends the same values: the sink stays correct.
     """
     def send(batch: DataFrame, batch_id: int) -> None:
-        latest = upserts.latest_per_key(batch, "sensor_id", "reading_id", messages.reading_json())
-        upserts.upsert_hash(latest, client_factory, hash_name)
+        upserts.upsert_hash(batch, client_factory, hash_name)
 
     stream = landing_stream(spark, landing, "water_readings", max_files_per_trigger)
-    return run_available(stream, checkpoint, foreach_batch=send)
+    latest = upserts.latest_per_key(stream, "sensor_id", "reading_id", messages.reading_json())
+    return run_available(latest, checkpoint, output_mode="update", foreach_batch=send)
 
 
 def event_timer(spark: SparkSession, landing: str, checkpoint: str, sink: str,

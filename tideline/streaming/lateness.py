@@ -72,7 +72,7 @@ def late_windows(spark: SparkSession, stream: DataFrame, out: str, side: str, ch
         finally:
             classified.unpersist()
 
-    deduped = dedup_within(stream, "reading_id", "ingested_at", horizon)
+    deduped = dedup_within(stream, "reading_id", horizon)
     return run_available(deduped, checkpoint, foreach_batch=per_batch)
 
 

@@ -61,9 +61,8 @@ def index_latest_readings(spark: SparkSession, landing: str, checkpoint: str, cl
     from .runner import run_available
 
     def send(batch, batch_id):
-        docs = upserts.latest_per_key(batch, "sensor_id", "reading_id", messages.reading_json(),
-                                      "doc_id", "source")
-        upserts.bulk_index(docs, client_factory, index, bulk_size)
+        upserts.bulk_index(batch, client_factory, index, bulk_size)
 
-    return run_available(landing_stream(spark, landing, "water_readings", 100), checkpoint,
-                         foreach_batch=send)
+    docs = upserts.latest_per_key(landing_stream(spark, landing, "water_readings", 100), "sensor_id",
+                                  "reading_id", messages.reading_json(), "doc_id", "source")
+    return run_available(docs, checkpoint, output_mode="update", foreach_batch=send)
