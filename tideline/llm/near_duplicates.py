@@ -8,10 +8,12 @@ pair in ten million misses it), while sets that share a passage rarely do.
 The k smallest values of two sketches together estimate their similarity, and
 what may be similar is verified on the full sets.
 
-Every pair of a short list is a candidate. A long list stems from many near
-copies or from a passage that many documents hold, where pairs would grow
-with the square. Its members are first paired with a few others only; links
-join most near copies, and then documents still apart are compared, in
+In each list, members are ordered by their smallest hash, so that the most
+alike tend to stand together, and each is first compared with the one before
+it. These links join most near copies. What is still apart is then compared
+in full: in short lists, all pairs of different components. A long list stems
+from many near copies or from a passage that many documents hold, where pairs
+would grow with the square; there, documents still apart are compared, in
 blocks of full sets, with all others that the long lists connect.
 """
 
@@ -33,7 +35,7 @@ from .texts import Hasher, grams, lowered, slices, words
 
 #: Values in a sketch.
 SKETCH = 48
-#: Members of a list whose pairs are all candidates.
+#: Members of a list in which all that are still apart are paired.
 SHORT_LIST = 64
 #: Hashes on either side of a block of comparisons.
 BLOCK_HASHES = 1 << 21
@@ -153,19 +155,25 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8) ->
         *[F.element_at("hashes", i + j) for j in range(n)]))
     keys = F.when(F.size("hashes") > 3, F.concat(F.when(F.size("hashes") <= 6, runs(2)).otherwise(F.array().cast("array<long>")),
                                                  F.when(F.size("hashes") > 5, runs(3)).otherwise(F.array().cast("array<long>"))))
-    postings = classes.select("doc_id", F.size(keys).alias("keys"), F.explode(F.array_distinct(keys)).alias("key"))
-    whole, mixed_up = Window.partitionBy("key"), Window.partitionBy("key").orderBy(F.xxhash64("doc_id", "key"), "doc_id")
-    lists = saved(postings.select("*", F.count("*").over(whole).alias("members"), F.min("doc_id").over(whole).alias("head"),
-                                  F.lag("doc_id").over(mixed_up).alias("other")).where("members > 1"), "lists")
+    postings = classes.select("doc_id", F.size(keys).alias("keys"), F.shiftright(F.element_at("hashes", 1), 32).cast("int").alias("smallest"),
+                              F.explode(F.array_distinct(keys)).alias("key"))
+    whole, by_likeness = Window.partitionBy("key"), Window.partitionBy("key").orderBy("smallest", "doc_id")
+    lists = saved(postings.select("doc_id", "keys", "key", F.count("*").over(whole).alias("members"), F.min("doc_id").over(whole).alias("head"),
+                                  F.lag("doc_id").over(by_likeness).alias("other")).where("members > 1"), "lists")
     short, long = lists.where(F.col("members") <= SHORT_LIST), lists.where(F.col("members") > SHORT_LIST)
-    left, right = short.select("key", F.col("doc_id").alias("a")), short.select("key", F.col("doc_id").alias("b"))
-    pairs = left.join(right, "key").where("a < b").select("a", "b")
-    for other in ("head", "other"):
-        pairs = pairs.unionByName(long.where(F.col(other) != F.col("doc_id")).select(
-            F.least("doc_id", other).alias("a"), F.greatest("doc_id", other).alias("b")))
+    pair = lambda other: (F.least("doc_id", other).alias("a"), F.greatest("doc_id", other).alias("b"))
+    pairs = lists.where("other is not null").select(*pair("other")).unionByName(long.where("head != doc_id").select(*pair("head")))
     links = saved(_verified(pairs.distinct(), classes, docs, size, similarity, floor), "links")
     found = components(links)
 
+    # Lists of two are settled; in longer ones only members still apart need comparing.
+    placed = short.where("members > 2").join(found, F.col("doc_id") == F.col("vertex"), "left").select(
+        "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    left, right = placed.toDF("key", "a", "a_component"), placed.toDF("key", "b", "b_component")
+    pairs = left.join(right, "key").where("a < b and a_component != b_component").select("a", "b").distinct()
+    links = links.unionByName(saved(_verified(pairs, classes, docs, size, similarity, floor), "links"))
+    found = components(links)
+
     # Similar sets share at least an eighth of their keys, so only documents with as many long lists can have missed a link.
     crowded = saved(long.groupBy("doc_id").agg(F.count("*").alias("n"), F.first("keys").alias("keys"), F.collect_set("head").alias("heads")).where(
         "n * 8 >= keys").select("doc_id", "heads"), "crowded")
