@@ -63,7 +63,7 @@ def test_rising_alert_matches_row_by_row_rules(spark, dense_dir, chunk_rows):
 def test_rising_alert_fixtures(spark, rows, expected):
     df = spark.createDataFrame([(i, "s", sec * 1000, vc) for i, (sec, vc) in enumerate(rows)],
                                "reading_id long, sensor_id string, ts long, vc int")
-    chunking = ordered.Chunking("ts", 0, 1 << 40, 1)
+    chunking = ordered.Chunking("ts")
     out = rising_alerts(df, ["sensor_id"], ["ts", "reading_id"], "ts", "vc", 5000, chunking)
     assert {(r.armed_ts, r.alert_ts) for r in out.collect()} == expected
 

@@ -55,3 +55,14 @@ def test_neighbors_and_context_equal_lag_lead(spark, seed, chunk_rows):
     chunked = ctx.withColumn("s", F.sum("v").over(wc)).where("not _ctx").select("seq", "s")
     plain = df.select("seq", F.sum("v").over(w.rowsBetween(-2, 0)).alias("s"))
     assert sorted(chunked.collect()) == sorted(plain.collect())
+
+
+def test_chunks_stay_small_beside_values_far_off(spark):
+    df = spark.range(1_000_000, 1_009_000).unionByName(spark.createDataFrame([(0,), (10**13,), (None,)], "id long"))
+    for chunk_rows, largest in ((1000, 2000), (20, 200)):
+        chunking = ordered.plan_chunks(df, "id", chunk_rows)
+        sizes = df.groupBy(chunking.expr().alias("chunk")).agg(F.count("*").alias("n"), F.min("id").alias("lo"), F.max("id").alias("hi"))
+        rows = sizes.orderBy("chunk").collect()
+        assert rows[0]["chunk"] is None and rows[0]["n"] == 1
+        assert max(r["n"] for r in rows) < largest
+        assert all(a["hi"] < b["lo"] for a, b in zip(rows[1:], rows[2:]))

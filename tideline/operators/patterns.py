@@ -161,7 +161,7 @@ def first_later_exceeding(df: DataFrame, keys: Sequence[str], order: Sequence[st
     idt, vt = df.schema[id_col].dataType, df.schema[value].dataType
     base = df.where(F.col(value).isNotNull()).select(*keys, *order, *([] if id_col in order else [id_col]), value)
     if chunking is None:
-        chunking = ordered.Chunking(order[0], 0, 1 << 62, 1)
+        chunking = ordered.Chunking(order[0])
     base = ordered.with_chunk(base, chunking)
     group = [*keys, CHUNK]
     schema = T.StructType([*[df.schema[k] for k in keys], T.StructField(CHUNK, T.LongType()),

@@ -31,40 +31,70 @@ CHUNK = "_chunk"
 DEFAULT_CHUNK_ROWS = 1 << 20
 
 
+#: Quantiles that chunks are cut at; where more chunks are needed, each span between them is cut evenly.
+MAX_CUTS = 64
+
+
 @dataclass(frozen=True)
 class Chunking:
-    """Maps a numeric order column onto contiguous chunk numbers."""
+    """Maps a numeric order column onto contiguous chunk numbers.
+
+    ``starts`` holds the lowest value of each span, ascending, and ``parts``
+    chunks of width ``widths[i]`` share span i. Without ``starts`` there is
+    one chunk.
+    """
 
     column: str
-    low: int
-    width: int
-    chunks: int
+    starts: tuple[int, ...] = (0,)
+    widths: tuple[int, ...] = (1,)
+    parts: int = 1
 
     def expr(self) -> Column:
-        return F.expr(f"(`{self.column}` - ({self.low})) div {self.width}").cast("long")
+        return self.at(F.col(self.column))
+
+    def at(self, value: Column) -> Column:
+        """The chunk that holds ``value``; values outside the planned range go to the nearest chunk."""
+
+        def span(first: int, last: int) -> Column:
+            if last - first == 1:
+                return F.lit(first)
+            middle = (first + last) // 2
+            return F.when(value < self.starts[middle], span(first, middle)).otherwise(span(middle, last))
+
+        chunk = span(0, len(self.starts))
+        if self.parts > 1:
+            start, width = (F.element_at(F.lit(list(v)).cast("array<bigint>"), chunk + 1) for v in (self.starts, self.widths))
+            part = F.floor((value - start) / width)
+            chunk = chunk * self.parts + F.greatest(F.lit(0), F.least(F.lit(self.parts - 1), part))
+        return F.when(value.isNotNull(), chunk.cast("long"))
 
     @property
     def single(self) -> bool:
-        return self.chunks <= 1
+        return len(self.starts) * self.parts <= 1
 
 
 def plan_chunks(df: DataFrame, column: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> Chunking:
-    """Choose a chunk width so that a chunk holds about ``chunk_rows`` rows of the table.
+    """Cut the range of ``column`` so that a chunk holds about ``chunk_rows`` rows of the table.
 
-    One aggregate over a single column (min, max, count) gives the range; the
-    width spreads the rows evenly over it. Since the table is cut by its total
-    row count, the rows of one key in one chunk never exceed ``chunk_rows`` on
-    average, however hot the key is.
+    A first pass counts the rows; if they need several chunks, a second one
+    finds approximate quantiles of the column to cut at, so a few readings
+    far off (a gauge with a broken clock) don't crowd all others into one
+    chunk. Since the table is cut by its total row count, the rows of one key
+    in one chunk stay near ``chunk_rows``, however hot the key is.
     """
-    row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi"),
-                 F.count(column).alias("n")).first()
-    lo, hi, n = row["lo"], row["hi"], row["n"]
-    if not n:
-        return Chunking(column, 0, 1, 1)
-    span = int(hi) - int(lo) + 1
-    chunks = max(1, -(-int(n) // max(1, chunk_rows)))
-    width = max(1, -(-span // chunks))
-    return Chunking(column, int(lo), width, -(-span // width))
+    row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi"), F.count(column).alias("n")).first()
+    chunks = -(-row["n"] // max(1, chunk_rows))
+    if chunks <= 1:
+        return Chunking(column)
+    cuts = min(chunks, MAX_CUTS)
+    shares = [i / cuts for i in range(1, cuts)]
+    if chunks > cuts:  # what is far off gets spans of its own
+        shares = [0.0001, *shares, 0.9999]
+    found = df.agg(F.percentile_approx(column, shares, 20_000).alias("q")).first()["q"]
+    starts = sorted({int(row["lo"]), *map(int, found)})
+    parts = -(-chunks // cuts)
+    widths = [max(1, -(-(end - start) // parts)) for start, end in zip(starts, [*starts[1:], int(row["hi"]) + 1])]
+    return Chunking(column, tuple(starts), tuple(widths), parts)
 
 
 def with_chunk(df: DataFrame, chunking: Chunking) -> DataFrame:
@@ -319,14 +349,13 @@ def with_time_context(df: DataFrame, time_col: str, chunking: Chunking, reach: i
     For frames ``[t - reach, t]`` on a numeric time chunked by ``chunking``, a
     row also lands, flagged ``_ctx = true``, in every later chunk starting
     within ``reach`` after it; with ``forward`` the frames are ``[t, t + reach]``
-    and the copies go to earlier chunks. Copies per row are bounded by
-    ``reach / width + 1``.
+    and the copies go to earlier chunks. A row is copied once for each chunk
+    within its reach.
     """
     base = with_chunk(df, chunking).withColumn("_ctx", F.lit(False))
     if chunking.single or reach <= 0:
         return base
-    sign = "-" if forward else "+"
-    other = F.expr(f"(`{time_col}` {sign} {reach} - ({chunking.low})) div {chunking.width}").cast("long")
+    other = chunking.at(F.col(time_col) + (-reach if forward else reach))
     if forward:
         span = F.when(other < F.col(CHUNK), F.sequence(other, F.col(CHUNK) - 1))
     else:
