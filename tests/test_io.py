@@ -185,3 +185,22 @@ def test_table_aggregate_top_two_matches_ranking(spark):
                            T.StructField("rank", T.IntegerType()), T.StructField("vc", T.IntegerType())])
     got = table_aggregate(df, ["sensor_id"], "vc", *top_two(), schema)
     assert sorted(got.collect()) == sorted(running.top_n_ranked(spark, base("odd")).collect())
+
+
+def test_json_messages_need_a_text_id_and_one_whole_object(spark):
+    """The messages are made up for the test."""
+    from tideline.sources.topics import decode_json_readings
+    good = ['{"id":"a","ts":1,"vc":2}', ' {"vc":"x", "id":"b"} ', '{"id":"","more":{"id":7}}']
+    bad = ['{"id":7}', '{"id":true}', '{"id":{"x":1}}', '{"id":null}', '{"id":"f"} junk', '{"id":"g"', '[{"id":"h"}]',
+           '{"id":"i"},{"id":"j"}', '"id"', "", None, "{}"]
+    df = spark.createDataFrame([(v,) for v in good + bad], "value string")
+    assert [tuple(r) for r in decode_json_readings(df).select("id", "ts", "vc").collect()] == [
+        ("a", 1, 2), ("b", None, None), ("", None, None)]
+
+
+def test_mean_level_takes_levels_or_accumulators(spark):
+    from tideline.functions.udfs import register_mean_level
+    register_mean_level(spark)
+    df = spark.createDataFrame([("a", 1), ("a", 4), ("a", None), ("b", None)], "id string, vc int")
+    got = spark.sql("SELECT id, mean_level(vc) AS m FROM {df} GROUP BY id ORDER BY id", df=df).collect()
+    assert [tuple(r) for r in got] == [("a", 2.5), ("b", None)]

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 
 def split_dropping_trailing(col: str | Column, sep: str) -> Column:
-    """Split ``col`` at every ``sep`` (a literal string) and drop trailing empty pieces."""
+    """Split ``col`` at every ``sep`` (one character) and drop trailing empty pieces."""
     c = F.col(col) if isinstance(col, str) else col
     pattern = re.escape(sep)
-    stripped = F.regexp_replace(c, rf"(?:{pattern})+\z", "")
+    stripped = F.rtrim(c, F.lit(sep))
     return (F.when(c == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, pattern)))
@@ -27,6 +27,6 @@ def split_dropping_trailing(col: str | Column, sep: str) -> Column:
 def split_sql(expr: str, sep: str) -> str:
     """The same split as a Spark SQL expression over ``expr``."""
     pattern = re.escape(sep).replace("\\", "\\\\")
-    stripped = f"regexp_replace({expr}, '(?:{pattern})+\\\\z', '')"
+    stripped = f"trim(TRAILING '{sep}' FROM {expr})"
     return (f"CASE WHEN {expr} = '' THEN array('') WHEN {stripped} = '' THEN CAST(array() AS ARRAY<STRING>) "
             f"ELSE split({stripped}, '{pattern}') END")

@@ -46,15 +46,20 @@ def register_id_pieces(spark: SparkSession, sep: str = "_") -> str:
     return ID_PIECES
 
 
-def mean_of_partials(sums: pd.Series, counts: pd.Series) -> float | None:
-    """Merge ``(sum, count)`` accumulators and finish the mean (None when empty)."""
-    n = counts.sum()
+def mean_of_levels(sums: pd.Series, counts: pd.Series = None) -> float:
+    """Mean of levels, or of ``(sum, count)`` accumulators (None when empty)."""
+    n = sums.count() if counts is None else counts.sum()
     return float(sums.sum()) / float(n) if n else None
 
 
 def register_mean_level(spark: SparkSession) -> str:
-    """Register ``mean_level(sum, count)``: merges accumulators into a mean, by name and in SQL."""
-    udaf = F.pandas_udf(mean_of_partials, "double")
+    """Register the mean as an aggregate, by name and in SQL.
+
+    ``mean_level(vc)`` takes the levels themselves, and one task then holds
+    all levels of a group. ``mean_level(sum, count)`` merges accumulators
+    from ``partial_means``, which suits groups of any size.
+    """
+    udaf = F.pandas_udf(mean_of_levels, "double")
     spark.udf.register(MEAN_LEVEL, udaf)
     return MEAN_LEVEL
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import scratch_path
@@ -15,12 +17,11 @@ def save_to_catalog(df: DataFrame, database: str, table: str, location: str | No
     """Create the database if needed and store ``df`` as its persistent table (Parquet).
 
     With ``location`` the table's files live there (an external table on
-    shared storage); an earlier table of the same name is replaced.
+    shared storage). A table of that name must not exist yet.
     """
     spark = df.sparkSession
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}`")
-    writer = df.write.mode("overwrite").format("parquet")
+    writer = df.write.mode("errorifexists").format("parquet")
     if location:
         writer = writer.option("path", location)
     writer.saveAsTable(f"`{database}`.`{table}`")
@@ -33,16 +34,19 @@ def read_from_catalog(spark: SparkSession, database: str, table: str) -> DataFra
     return session.table(table)
 
 
-def catalog_table_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Store the readings in the catalog database ``monitoring`` and read them back by name.
+def catalog_table_query(spark: SparkSession, base_dir: str, database: str = DATABASE,
+                        table: str | None = None) -> DataFrame:
+    """Store the readings as a table of the catalog's ``database`` and read them back by name.
 
-    The table's files go to a new folder under the session's checkpoint root
-    (shared storage on a cluster), so a run never collides with files an
-    earlier run left behind.
+    Without a name, the table is a new one, ``water_readings_`` and a random
+    suffix, so a run never touches a table that others made. Its files go to
+    a new folder under the session's checkpoint root (shared storage on a
+    cluster).
     """
+    table = table or f"{TABLE}_{uuid.uuid4().hex[:12]}"
     location = scratch_path(spark, "catalog-water-readings")
-    save_to_catalog(tables.water_readings(spark, base_dir), DATABASE, TABLE, location)
-    return read_from_catalog(spark, DATABASE, TABLE)
+    save_to_catalog(tables.water_readings(spark, base_dir), database, table, location)
+    return read_from_catalog(spark, database, table)
 
 
 CATALOG_TABLE_QUERY_SQL = "SELECT * FROM water_readings"

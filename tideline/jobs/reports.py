@@ -47,11 +47,11 @@ FROM p WHERE ts - prev > 600000
 def probe_gauge_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sensor and hour, how far probe levels sit from gauge levels read in the same 5 s window.
 
-    ``pairs`` counts the gauge-probe pairs with both levels present and
-    ``mean_diff`` is the mean of probe minus gauge level over them.
+    ``pairs`` counts the gauge-probe pairs with both levels measured (neither
+    missing nor the fault code -999) and ``mean_diff`` is the mean of probe
+    minus gauge level over them.
     """
-    pairs = paired_window_join(spark, base_dir).where(
-        F.col("reading_vc").isNotNull() & F.col("probe_vc").isNotNull())
+    pairs = paired_window_join(spark, base_dir).where((F.col("reading_vc") != -999) & (F.col("probe_vc") != -999))
     hour = F.window("window_start", "1 hour").start
     return (pairs.groupBy("sensor_id", hour.alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("pairs"),
@@ -66,7 +66,7 @@ SELECT r.sensor_id, make_timestamp(CAST(floor(r.w * 5000000 / 3600000000.0) AS B
          AS hour_start,
        count(*) AS pairs, CAST(avg(p.vc - r.vc) AS DOUBLE) AS mean_diff
 FROM r JOIN p ON r.sensor_id = p.sensor_id AND r.w = p.w
-WHERE r.vc IS NOT NULL AND p.vc IS NOT NULL
+WHERE r.vc <> -999 AND p.vc <> -999
 GROUP BY 1, 2
 """
 
