@@ -4,8 +4,9 @@ Known formats are regular expressions. Beyond them, every long unbroken
 string is a candidate: a window slides over it, keeping the count of each
 character and, from the counts that change, the window's Shannon entropy. A
 candidate whose most random window reaches the threshold of its character
-class is reported, unless the allow-list knows it. All of it is DataFrame
-expressions on one pass over the table, without a shuffle.
+class is reported, unless the allow-list knows it. Names and paths may be
+joined to a key by = and /, so the pieces between these are measured too. All
+of it is DataFrame expressions on one pass over the table, without a shuffle.
 """
 
 from __future__ import annotations
@@ -23,11 +24,14 @@ FORMATS = {
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 #: Characters in the sliding window.
 WINDOW = 20
-#: Character class: (what the whole candidate must match, least entropy in bits a character).
+#: Character class: (what the whole string must match, least entropy in bits a character). The first that matches
+#: counts. Every string with a digit and a letter is in one; "joined" is for paths, whose names look random together.
 CLASSES = {
     "hex": (r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 2.9),
-    "lower": (r"^(?=.*[0-9])(?=.*[a-z])[0-9a-z_-]+$", 3.5),
+    "lower": (r"^(?=.*[0-9])(?=.*[a-z])[0-9a-z+_-]+$", 3.5),
+    "upper": (r"^(?=.*[0-9])(?=.*[A-Z])[0-9A-Z+_-]+$", 3.5),
     "mixed": (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/_=-]+$", 3.7),
+    "joined": (r"^(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9+/_=-]+$", 4.1),
 }
 #: Candidates that are not secrets: UUIDs, dates in names, placeholders, alphabets.
 ALLOWED = (r"(?i)^[0-9a-f]{8}-([0-9a-f]{4}-){3}[0-9a-f]{12}$|(19|20)[0-9]{2}-[01][0-9]-[0-3][0-9]"
@@ -88,6 +92,17 @@ def _largest_entropy(value: Column, window: int) -> Column:
     return F.log2(F.lit(float(window))) - least / window
 
 
+def _measured(value: Column, window: int, allowed: str) -> Column:
+    """The strings of a candidate to measure: all of it, as keys may hold = and /, and each piece between these.
+
+    Pieces on the allow-list are left out of both.
+    """
+    bare = lambda piece: F.regexp_replace(piece, "[=/]", "")
+    pieces = F.filter(F.split(value, "(?<=[=/])", -1), lambda piece: ~F.rlike(bare(piece), F.lit(allowed)))
+    whole = F.when(F.rlike(value, F.lit(allowed)), F.lit("")).otherwise(F.array_join(pieces, ""))
+    return F.filter(F.array_distinct(F.concat(F.array(whole), F.transform(pieces, bare))), lambda s: F.length(s) >= window)
+
+
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW,
                  classes: dict[str, tuple[str, float]] = CLASSES, allowed: str = ALLOWED) -> DataFrame:
     """One row per document: its id and ``secrets``, an array of (kind, start, end, value).
@@ -112,10 +127,9 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     out = out.withColumns({kind: F.filter(kind, _long_enough(*FORMATS[kind])) for kind in FORMATS})
     known = F.concat(*FORMATS)
     random = F.filter("entropy", lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-                      & ~F.rlike(s["value"], F.lit(allowed))
-                      & F.coalesce(*[F.when(F.rlike(s["value"], F.lit(pattern)),
-                                            _largest_entropy(s["value"], window) >= bits)
-                                     for pattern, bits in classes.values()], F.lit(False)))
+                      & F.exists(_measured(s["value"], window, allowed), lambda value: F.coalesce(
+                          *[F.when(F.rlike(value, F.lit(pattern)), _largest_entropy(value, window) >= bits)
+                            for pattern, bits in classes.values()], F.lit(False))))
     return out.select(F.col("id").alias(id_col), F.concat(*FORMATS, random).alias("secrets"))
 
 
