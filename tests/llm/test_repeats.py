@@ -72,7 +72,7 @@ def test_repeated_words(docs, texts):
         assert got[i].kept_sha256 == hashlib.sha256(kept.encode()).hexdigest()
 
 
-def test_repeated_bytes(docs, texts):
+def check_repeated_bytes(docs, texts):
     raw = [(t or "").encode() for t in texts]
     counts = Counter(t[i:i + 200] for t in raw for i in range(len(t) - 199))
     rows = repeated_bytes.repeated_bytes_report(docs).collect()
@@ -87,6 +87,22 @@ def test_repeated_bytes(docs, texts):
         assert r.kept_sha256 == hashlib.sha256(bytes(b for b, g in zip(text, gone) if not g)).hexdigest()
 
 
+def test_repeated_bytes(docs, texts):
+    check_repeated_bytes(docs, texts)
+
+
+@pytest.mark.parametrize("edge", ["\n", "\0"])
+def test_repeated_bytes_at_the_edges_of_documents(spark, edge):
+    """Of three copies of a passage, two share one more byte on each side; the third is a whole document, and its neighbours go on alike."""
+    random = np.random.default_rng(9)
+    texts = []
+    for _ in range(20):
+        passage, last = ("".join(random.choice(list("abcdefgh"), 230)) for _ in range(2))
+        texts += [f"{edge}y{c}{edge}{passage}{edge}{c}y{edge}" for c in "xz"] + [passage]
+        texts += [f"{edge}y{c}{last}{edge}" for c in "xz"] + [last]
+    check_repeated_bytes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), texts)
+
+
 def test_intervals_of_common_prefixes():
     suffixes = sorted(["ab", "abc", "abcd", "abd", "b", "ba"])
     shared = [next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b))) for a, b in zip(suffixes, suffixes[1:])]

@@ -72,19 +72,28 @@ def intervals(shared: list[int]) -> Iterator[tuple[int, int, int]]:
             stack.append((first, length))
 
 
+def sorted_rows(rows: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """The order of rows that hold ``room`` bytes and then zeros; each comes before those that go on after it."""
+    by_room = np.argsort(room, kind="stable")
+    return by_room[np.argsort(np.ascontiguousarray(rows[by_room]).view(f"S{rows.shape[1]}").ravel(), kind="stable")]
+
+
 def repeats_at_anchor(before: np.ndarray, after: np.ndarray, room_before: np.ndarray, room_after: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, int]]:
     """Maximal repeats through one anchor: rows of their occurrences, bytes each takes before it, bytes after.
 
     ``before`` holds the preceding bytes, nearest first; the rooms say how many bytes really exist.
     """
-    order = np.argsort(np.ascontiguousarray(after).view(f"S{after.shape[1]}").ravel(), kind="stable")
+    # Bytes of neighbouring documents would sort a short row between two that share more than it has.
+    before, after = (np.where(np.arange(rows.shape[1]) < room[:, None], rows, np.uint8(0))
+                     for rows, room in ((before, room_before), (after, room_after)))
+    order = sorted_rows(after, room_after)
     shared = np.minimum(common(after[order]), np.minimum(room_after[order][1:], room_after[order][:-1]))
     found = []
     for first, last, length in intervals(shared.tolist()):
         if length + before.shape[1] < WIDTH:
             continue
         rows = order[first:last + 1]
-        rows = rows[np.argsort(np.ascontiguousarray(before[rows]).view(f"S{before.shape[1]}").ravel(), kind="stable")]
+        rows = rows[sorted_rows(before[rows], room_before[rows])]
         left = np.minimum(common(before[rows]), np.minimum(room_before[rows][1:], room_before[rows][:-1]))
         best = np.maximum(np.append(left, 0), np.concatenate([[0], left]))
         long = best + length >= WIDTH
