@@ -1,10 +1,8 @@
-"""Removing passages that repeat word for word, by fixed-block anchors.
+"""Removing passages that repeat word for word, by rolling windows of words.
 
-Every document is an index of non-overlapping blocks of words, and every
-rolling window of a block's length is a probe. A repeat of at least two
-blocks' length holds a whole indexed block wherever it starts, so its probes
-hit. Hits are then extended: the full windows around them are compared, and
-all but the first place of each repeated window go. Windows overlap into
+Every run of half a window's words has a key, and keys found at two places
+show where a repeat may be. Only the full windows around these places are
+compared, and all but the first place of each repeated window go. Windows overlap into
 maximal repeats, as long as the texts agree.
 """
 
