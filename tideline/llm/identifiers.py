@@ -45,10 +45,24 @@ DIGIT = re.compile(r"[0-9]")
 FOREIGN = re.compile(r"[­ɑɡͰ-ԯ٠-٩۰-۹०-९​-‏⁠﻿！-～]")
 SPELLED = re.compile(rf"\b(?:plus[ -]+)?(?:{_ANY_DIGIT})(?:[ ,.-]+(?:{_ANY_DIGIT}))" r"{6,}\b", re.I)
 BRACKETED = re.compile(r"[\[({<] ?(?:at|@) ?[\])}>]")
-#: Endings that tell a spelled-out address from prose with "at" and "dot" in it.
-ENDINGS = "com|org|net|edu|gov|info|io|co|eu|uk|us|de|fr|es"
+#: Endings of domains: common generic ones and those of countries.
+ENDINGS = "|".join("""
+    com org net edu gov mil int info biz name pro mobi app dev xyz online site website web shop store tech cloud blog club
+    live news world email page top vip work agency digital media studio design art group systems network academy space
+    link wiki software tools center zone care health law money finance games fun life today global team company
+    ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh bi bj bm bn bo br bs bt bw by bz ca cc cd cf cg
+    ch ci ck cl cm cn co cr cu cv cw cx cy cz de dj dk dm do dz ec ee eg er es et eu fi fj fk fm fo fr ga gb gd ge gf gg gh
+    gi gl gm gn gp gq gr gs gt gu gw gy hk hm hn hr ht hu id ie il im in io iq ir is it je jm jo jp ke kg kh ki km kn kp kr
+    kw ky kz la lb lc li lk lr ls lt lu lv ly ma mc md me mg mh mk ml mm mn mo mp mq mr ms mt mu mv mw mx my mz na nc ne nf
+    ng ni nl no np nr nu nz om pa pe pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw sa sb sc sd se sg sh si sj sk sl
+    sm sn so sr ss st su sv sx sy sz tc td tf tg th tj tk tl tm tn to tr tt tv tw tz ua ug uk uy us uz va vc ve vg vi vn vu
+    wf ws ye yt za zm zw""".split())
+#: Prose has "at", an article or the like, "dot" and a word that may be an ending too: "look at the dot in the middle".
+PROSE = (r"(?:the|an?|this|that|each|every|any|some|no|one|another|either|which|what|whose|my|your|his|her|its|our|their) dot "
+         r"(?:a[mst]|b[ey]|do|i[nst]|m[ey]|no|so|to|name|live|work|top|page|today|online|space|center|link|group|design|art)\b"
+         r"(?! dot )")
 AT = re.compile(r" ?[\[({<] ?(?:at|@) ?[\])}>] ?"
-                rf"| at (?=[\w-]+(?:(?: dot [\w-]+)* dot (?:{ENDINGS})\b| ?[\[({{<] ?(?:dot|\.) ?[\])}}>]))", re.I)
+                rf"| at (?!{PROSE})(?=[\w-]+(?:(?: dot [\w-]+)* dot (?:{ENDINGS})\b| ?[\[({{<] ?(?:dot|\.) ?[\])}}>]))", re.I)
 DOT = re.compile(r" ?[\[({<] ?(?:dot|\.) ?[\])}>] ?| dot ", re.I)
 
 
