@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["water_readings", "probe_readings", "reading_lines", "topic_messages",
-          "word_lines", "switch_commands"]
+          "word_lines", "switch_commands", "storm_readings"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

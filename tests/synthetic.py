@@ -45,5 +45,6 @@ def readings_table(n: int = 600, seed: int = 7) -> pa.Table:
 
 def write_readings(folder: str, n: int = 600, seed: int = 7) -> str:
     os.makedirs(folder, exist_ok=True)
-    pq.write_table(readings_table(n, seed), os.path.join(folder, "water_readings.parquet"))
+    for table in ("water_readings", "storm_readings"):
+        pq.write_table(readings_table(n, seed), os.path.join(folder, f"{table}.parquet"))
     return folder

@@ -256,7 +256,8 @@ def test_timer_streams(spark, tmp_path, kind):
 
 @pytest.mark.parametrize("matcher", ["next", "followed_by", "not_next", "consecutive", "within",
                                      "times", "times_range", "times_or_more", "until",
-                                     "combinations", "greedy", "optional", "group", "iterative"])
+                                     "combinations", "greedy", "optional", "group", "iterative",
+                                     "not_followed_by"])
 def test_pattern_streams_on_dense_readings(spark, tmp_path, matcher):
     import datetime as dt
 
@@ -293,7 +294,8 @@ def test_pattern_streams_on_dense_readings(spark, tmp_path, matcher):
             "times_range": patterns.match_times_range, "times_or_more": patterns.match_times_or_more,
             "until": patterns.match_until, "combinations": patterns.match_combinations,
             "greedy": patterns.match_greedy, "optional": patterns.match_optional,
-            "group": patterns.match_group, "iterative": patterns.match_iterative}[matcher](
+            "group": patterns.match_group, "iterative": patterns.match_iterative,
+            "not_followed_by": patterns.match_not_followed_by}[matcher](
         spark, dense)
     got = spark.read.parquet(sink)
     assert want.count() > 2

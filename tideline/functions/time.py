@@ -20,6 +20,11 @@ def with_event_time(df: DataFrame, col: str = "ts", unit: str = "ms",
     return df.withColumn(name, epoch_to_timestamp(col, unit))
 
 
+def utc_day(time_ms: Column) -> Column:
+    """The UTC date of a time in epoch milliseconds, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(time_ms / 86_400_000).cast("int"))
+
+
 def with_second_event_time(df: DataFrame, col: str = "ts", name: str = "t") -> DataFrame:
     """Event time cut to whole seconds from epoch milliseconds (``ts div 1000``)."""
     return df.withColumn(name, F.timestamp_seconds(F.expr(f"`{col}` div 1000")))

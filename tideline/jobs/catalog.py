@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import scratch_path
-from ..sources import tables
+from ..sources import files, tables
 
 DATABASE = "monitoring"
 TABLE = "water_readings"
@@ -50,3 +50,20 @@ def catalog_table_query(spark: SparkSession, base_dir: str, database: str = DATA
 
 
 CATALOG_TABLE_QUERY_SQL = "SELECT * FROM water_readings"
+
+
+def csv_sensor_count(spark: SparkSession, folder: str, result: str | None = None) -> DataFrame:
+    """Count the lines of each sensor in a folder of headerless CSV files (id, ts, vc), all in SQL.
+
+    The folder is declared as a table with a schema, and an insert fills the
+    table ``result`` (id, cnt), which must not exist yet; without a name it
+    is a new one with a random suffix. Its files go to a new folder under the
+    session's checkpoint root. The declaration of the folder is dropped again.
+    """
+    run = uuid.uuid4().hex[:12]
+    source, result = f"csv_readings_{run}", result or f"sensor_count_{run}"
+    files.register_delimited_table(spark, source, folder, "id STRING, ts BIGINT, vc INT")
+    spark.sql(f"CREATE TABLE `{result}` (id STRING, cnt BIGINT) USING parquet LOCATION '{scratch_path(spark, 'sensor-count')}'")
+    spark.sql(f"INSERT INTO `{result}` SELECT id, count(*) FROM `{source}` GROUP BY id")
+    spark.sql(f"DROP TABLE `{source}`")
+    return spark.table(result)

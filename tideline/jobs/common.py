@@ -25,12 +25,13 @@ def readings(spark: SparkSession, base_dir: str, columns: tuple[str, ...] | None
 
 
 def clustered_readings(spark: SparkSession, base_dir: str, keys: list[str], order_col: str,
-                       chunk_rows: int, columns: tuple[str, ...] | None = None, where=None):
+                       chunk_rows: int, columns: tuple[str, ...] | None = None, where=None,
+                       table: str = "water_readings"):
     """Readings clustered by ``(keys, chunk of order_col)`` with copies removed in the same shuffle.
 
     Returns ``(frame, chunking)`` for the ordered scans of ``plans.ordered``.
     """
-    raw = tables.water_readings(spark, base_dir)
+    raw = tables.read_table(spark, base_dir, table)
     if where is not None:
         raw = raw.where(where)
     if columns:

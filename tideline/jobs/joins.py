@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import joins
+from ..plans import ordered
 from ..sources import tables
 from .common import readings
+from .levels import has_level
 
 
 def switch_config_routing(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -57,3 +59,28 @@ SELECT r.sensor_id, make_timestamp(r.w * 5000000) AS window_start, r.reading_id,
        r.vc AS reading_vc, p.vc AS probe_vc
 FROM r JOIN p ON r.sensor_id = p.sensor_id AND r.w = p.w
 """
+
+
+#: Probe levels from here down are faults of the probe.
+PROBE_FAULT = -900
+
+
+def probe_gauge_check(spark: SparkSession, base_dir: str, chunk_rows: int = ordered.DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Each probe reading beside the level that its gauge last reported at that moment, and their difference."""
+    probe = tables.probe_readings(spark, base_dir).select("probe_id", "sensor_id", "ts", F.col("vc").alias("probe_vc"))
+    gauge = (tables.water_readings(spark, base_dir).where(has_level())
+             .select("sensor_id", "ts", "reading_id", F.col("vc").alias("gauge_vc"), F.col("ts").alias("gauge_ts")))
+    checked = joins.latest_before(probe, gauge, ["sensor_id"], "ts", ["ts", "reading_id"],
+                                  ["reading_id", "gauge_vc", "gauge_ts"], chunk_rows)
+    level = F.when(F.col("probe_vc") > PROBE_FAULT, F.col("probe_vc")).cast("long")
+    return checked.select("probe_id", "sensor_id", "probe_vc", "reading_id", "gauge_vc",
+                          (F.col("ts") - F.col("gauge_ts")).alias("age_ms"), (level - F.col("gauge_vc")).alias("diff_vc"))
+
+
+PROBE_GAUGE_CHECK_SQL = """
+WITH g AS (SELECT sensor_id, ts, max({'id': reading_id, 'vc': vc}) AS r FROM water_readings
+           WHERE vc IS NOT NULL AND vc <> -999 GROUP BY sensor_id, ts)
+SELECT p.probe_id, p.sensor_id, p.vc AS probe_vc, g.r.id AS reading_id, g.r.vc AS gauge_vc, p.ts - g.ts AS age_ms,
+       CAST(CASE WHEN p.vc > -900 THEN p.vc - g.r.vc END AS BIGINT) AS diff_vc
+FROM probe_readings p ASOF LEFT JOIN g ON g.sensor_id = p.sensor_id AND g.ts <= p.ts
+"""

@@ -222,6 +222,29 @@ def match_not(spark: SparkSession, base_dir: str,
 MATCH_NOT_SQL = _NEXT_SQL.format(second="next_id", extra="", cond="NOT b.fault")
 
 
+def match_not_followed_by(spark: SparkSession, base_dir: str,
+                          chunk_rows: int = ordered.DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """A surge and the first normal level after it, if no fault comes before that.
+
+    Runs over the readings of gauges in storm mode, which report every second or two.
+    """
+    df, chunking = clustered_readings(spark, base_dir, KEYS, "ts", chunk_rows, READING_FIELDS, table="storm_readings")
+    calm = ~surge() & ~fault()
+    out = patterns.not_followed_by(df, KEYS, ORDER, chunking, surge(), fault(), calm, row())
+    return out.select("sensor_id", F.col("reading_id").alias("surge_id"), F.col("nxt.id").alias("normal_id"))
+
+
+MATCH_NOT_FOLLOWED_BY_SQL = _R.replace("water_readings", "storm_readings") + """,
+p AS (SELECT sensor_id, reading_id, surge,
+             min(CASE WHEN fault THEN pos END) OVER w AS fault_pos,
+             min(CASE WHEN NOT fault AND NOT surge THEN pos END) OVER w AS calm_pos
+      FROM o WINDOW w AS (PARTITION BY sensor_id ORDER BY pos ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING))
+SELECT p.sensor_id, p.reading_id AS surge_id, o.reading_id AS normal_id
+FROM p JOIN o ON o.sensor_id = p.sensor_id AND o.pos = p.calm_pos
+WHERE p.surge AND (fault_pos IS NULL OR calm_pos < fault_pos)
+"""
+
+
 def match_consecutive(spark: SparkSession, base_dir: str,
                       chunk_rows: int = ordered.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Two surges with nothing in between: adjacent surge readings."""

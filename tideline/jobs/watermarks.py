@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from ..operators import lateness
 from ..plans import ordered
+from ..session import scratch_path
+from ..sources import tables
+from ..streaming import revisions
 from .common import clustered_readings
 
 WINDOW_MS = 5000
@@ -93,6 +96,63 @@ FROM c WHERE cls <> 'too_late' GROUP BY sensor_id, wend
 """
 
 
+def late_window_revisions(spark: SparkSession, base_dir: str, chunk_rows: int = ordered.DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Every result sent for a sensor's 5 s window: its first count, then the new count for each late reading.
+
+    Runs as a stream over the readings of gauges in storm mode, where a window
+    often holds several readings, and ends with the input.
+    """
+    run = scratch_path(spark, "late-window-revisions")
+    stream = tables.stream_table(spark, base_dir, "storm_readings")
+    revisions.window_revisions(stream, f"{run}/out", f"{run}/checkpoint", WINDOW_MS, DELAY_MS, LATENESS_MS, chunk_rows)
+    return revisions.emitted(spark, f"{run}/out", WINDOW_MS)
+
+
+LATE_WINDOW_REVISIONS_SQL = _AUDIT_SQL.format(size=5000, delay=3000, late=3000).replace("water_readings", "storm_readings") + """,
+k AS (SELECT *, row_number() OVER (PARTITION BY sensor_id, wend ORDER BY reading_id) AS n,
+             count(*) FILTER (cls = 'on_time') OVER (PARTITION BY sensor_id, wend) AS on_time
+      FROM c WHERE cls <> 'too_late')
+SELECT sensor_id, make_timestamp((wend - 5000) * 1000) AS window_start, make_timestamp(wend * 1000) AS window_end,
+       CAST(CASE WHEN cls = 'on_time' THEN 1 ELSE n - on_time + CAST(on_time > 0 AS INT) END AS INT) AS revision,
+       CASE WHEN cls <> 'on_time' THEN reading_id END AS late_id, n AS cnt
+FROM k WHERE cls <> 'on_time' OR n = on_time
+"""
+
+#: Delays that an operator may choose between: none to a day.
+DELAYS_MS = (0, 3_000, 5_000, 60_000, 600_000, 3_600_000, 86_400_000)
+
+
+def watermark_delay_report(spark: SparkSession, base_dir: str, delays_ms: tuple[int, ...] = DELAYS_MS,
+                           chunk_rows: int = ordered.DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """What each watermark delay would cost: readings lost and 5 s windows that lose some.
+
+    A reading is lost under every delay up to the time by which the largest
+    earlier event time had passed its window's end, so one scan answers for
+    all delays.
+    """
+    df, chunking = clustered_readings(spark, base_dir, [], "reading_id", chunk_rows, columns=("reading_id", "sensor_id", "ts"))
+    end = lateness.window_end_ms(F.col("ts"), WINDOW_MS)
+    audited = lateness.max_time_before(df, "reading_id", "ts", chunking)
+    passed = audited.select("sensor_id", end.alias("window_end_ms"), (F.col("max_before") - end).alias("passed_by"))
+    lost = lambda delay: F.count_if(F.col("passed_by") >= delay)
+    by_window = passed.groupBy("sensor_id", "window_end_ms").agg(
+        F.count(F.lit(1)).alias("readings"), F.array(*[lost(d) for d in delays_ms]).alias("lost"))
+    total = by_window.agg(F.coalesce(F.sum("readings"), F.lit(0)).alias("readings"), F.array(*[F.struct(
+        F.lit(d).cast("long").alias("delay_ms"), F.coalesce(F.sum(F.col("lost")[i]), F.lit(0)).alias("lost"),
+        F.count_if(F.col("lost")[i] > 0).alias("windows_cut")) for i, d in enumerate(delays_ms)]).alias("by_delay"))
+    return total.select("readings", F.inline("by_delay")).select("delay_ms", "readings", "lost", "windows_cut")
+
+
+WATERMARK_DELAY_REPORT_SQL = _AUDIT_SQL.format(size=5000, delay=0, late=0) + """,
+d AS (SELECT unnest([0, 3000, 5000, 60000, 600000, 3600000, 86400000]) AS delay_ms),
+l AS (SELECT d.delay_ms, count(*) AS lost, count(DISTINCT (sensor_id, wend)) AS windows_cut
+      FROM d JOIN c ON c.max_before - d.delay_ms - 1 >= c.wend - 1 GROUP BY 1)
+SELECT CAST(d.delay_ms AS BIGINT) AS delay_ms, (SELECT count(*) FROM c) AS readings, coalesce(lost, 0) AS lost,
+       coalesce(windows_cut, 0) AS windows_cut
+FROM d LEFT JOIN l ON l.delay_ms = d.delay_ms
+"""
+
+
 def _kept_window_counts(spark, base_dir, chunk_rows, delay_ms):
     out = _classified(spark, base_dir, chunk_rows, delay_ms=delay_ms, lateness_ms=0)
     return (out.where(F.col("lateness") == lateness.ON_TIME)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..operators import windows
 from ..plans import ordered
-from .common import clustered_readings, readings, timed_readings
+from .common import READING_FIELDS, clustered_readings, readings, timed_readings
 
 
 def _sum_vc():
@@ -125,10 +125,16 @@ def window_process(spark: SparkSession, base_dir: str) -> DataFrame:
 WINDOW_PROCESS_SQL = _window_sql(10000, "count(*) AS cnt, list(reading_id ORDER BY reading_id) AS reading_ids")
 
 
-def session_window(spark: SparkSession, base_dir: str) -> DataFrame:
+def _sessions(spark, base_dir, gap_ms, aggs, chunk_rows):
+    df, chunking = clustered_readings(spark, base_dir, ["sensor_id"], "ts", chunk_rows, columns=READING_FIELDS)
+    return windows.hot_key_sessions(df, ["sensor_id"], "ts", ["ts", "reading_id"], gap_ms,
+                                    [ordered.Running("cnt", "count", F.lit(1)), *aggs], chunking)
+
+
+def session_window(spark: SparkSession, base_dir: str,
+                   chunk_rows: int = ordered.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Per sensor, sessions split by more than 6 s of event-time silence, with count and sum."""
-    return windows.session(timed_readings(spark, base_dir), ["sensor_id"], "event_time",
-                           "6 seconds", [_count(), _sum_vc()])
+    return _sessions(spark, base_dir, F.lit(6000), [ordered.Running("sum_vc", "sum", F.col("vc").cast("long"))], chunk_rows)
 
 
 def _session_sql(gap_ms: str, aggs: str) -> str:
@@ -147,11 +153,10 @@ FROM s GROUP BY sensor_id, sid
 SESSION_WINDOW_SQL = _session_sql("6000", "count(*) AS cnt, CAST(sum(vc) AS BIGINT) AS sum_vc")
 
 
-def dynamic_session(spark: SparkSession, base_dir: str) -> DataFrame:
+def dynamic_session(spark: SparkSession, base_dir: str,
+                    chunk_rows: int = ordered.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Per sensor, sessions whose gap is the sensor id's length in seconds."""
-    gap = F.make_interval(secs=F.length("sensor_id").cast("decimal(18,6)"))
-    return windows.session(timed_readings(spark, base_dir), ["sensor_id"], "event_time",
-                           gap, [_count()])
+    return _sessions(spark, base_dir, F.length("sensor_id") * 1000, [], chunk_rows)
 
 
 DYNAMIC_SESSION_SQL = _session_sql("length(sensor_id) * 1000", "count(*) AS cnt")

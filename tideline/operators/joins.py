@@ -81,3 +81,27 @@ def window_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str], left_ti
     a = left.withColumn("window_start", F.window(left_time, size).start)
     b = right.withColumn("window_start", F.window(right_time, size).start)
     return a.join(b, [*keys, "window_start"])
+
+
+def latest_before(rows: DataFrame, updates: DataFrame, keys: Sequence[str], time: str, order: Sequence[str],
+                  values: Sequence[str], chunk_rows: int = ordered.DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Give each row the latest update of its key at that moment, from a second table of any size.
+
+    Both tables have the numeric column ``time``; of a key's updates with a
+    time up to the row's, the largest by ``order`` counts, and its ``values``
+    are added. They are null where there is none. Both tables are merged in
+    time order and cut into chunks of time, so a busy key is spread over
+    tasks and no pair of rows is made that isn't in the result. Rows without
+    a key or a time are kept without values.
+    """
+    known = F.lit(True)
+    for name in [*keys, time]:
+        known = known & F.col(name).isNotNull()
+    update = F.struct(*[F.col(c) for c in order], F.struct(*values).alias("values"))
+    merged = (updates.where(known).select(*keys, F.col(time).alias("_at"), F.lit(0).alias("_side"), update.alias("_update"))
+              .unionByName(rows.select(*keys, F.col(time).alias("_at"), F.lit(1).alias("_side"),
+                                       F.struct(*rows.columns).alias("_row")), allowMissingColumns=True))
+    chunking = ordered.plan_chunks(merged, "_at", chunk_rows)
+    carried = ordered.running(ordered.clustered(merged, keys, chunking), keys, ["_at", "_side"], chunking,
+                              [ordered.Running("_latest", "max", F.col("_update"))])
+    return carried.where("_side = 1").select("_row.*", "_latest.values.*")

@@ -7,6 +7,8 @@ all overlapping matches. Each kind of contiguity maps onto a plan:
 * strict ("next"): the neighbouring row, from a chunked ``lead``;
 * relaxed ("followed by"): the nearest later matching row, from a chunked
   suffix scan;
+* a forbidden event in an open interval ("not followed by"): the same scan,
+  carrying whichever of the forbidden and the closing row is nearer;
 * non-deterministic relaxed ("followed by any", combinations): a band join on
   the key and a time bucket, bounded by a ``within`` span;
 * loops (``times``): the following matching rows, from ``lead`` over the rows
@@ -79,6 +81,20 @@ def followed_by(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return out.where(F.col("_first") & F.col("nxt").isNotNull()).drop("_first")
 
 
+def not_followed_by(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunking: ordered.Chunking,
+                    first: Column, forbidden: Column, until: Column, payload: Column) -> DataFrame:
+    """Each row passing ``first`` with the nearest later row passing ``until`` (``nxt``), if none in between is ``forbidden``.
+
+    The interval is open: other rows may lie in it. Whichever of the two comes
+    first decides, so one backward scan carries the nearest row that passes
+    either. A row that passes both counts as forbidden.
+    """
+    tagged = df.withColumn("_ends", F.struct(F.coalesce(forbidden, F.lit(False)).alias("bad"), payload.alias("p")))
+    decides = F.when(F.col("_ends.bad") | F.coalesce(until, F.lit(False)), F.col("_ends"))
+    out = ordered.running(tagged, keys, order, chunking, [Running("_end", "last", decides)], inclusive=False, descending=True)
+    return out.where(first & ~F.col("_end.bad")).withColumn("nxt", F.col("_end.p")).drop("_ends", "_end")
+
+
 def band_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str], time_col: str,
                id_col: str, within_ms: int) -> DataFrame:
     """All pairs (a, b) of the same key with b after a and ``b.t - a.t < within_ms``.

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..plans import ordered
+from .runs import runs
 
 
 def tumbling(df: DataFrame, keys: Sequence[str], time_col: str, size: str,
@@ -45,6 +46,20 @@ def session(df: DataFrame, keys: Sequence[str], time_col: str, gap: str | Column
     return _flatten_window(out, "session_start", "session_end", src="session")
 
 
+def hot_key_sessions(df: DataFrame, keys: Sequence[str], time_ms: str, order: Sequence[str], gap_ms: Column,
+                     aggs: Sequence[ordered.Running], chunking: ordered.Chunking) -> DataFrame:
+    """Sessions per key as ``session`` makes them, but found in parallel over a key with very many rows.
+
+    Rows up to ``gap_ms`` apart share a session; the gap is a column that
+    depends on the key alone. ``chunking`` cuts ``time_ms``.
+    """
+    found = runs(df, keys, order, chunking, F.struct(F.col(time_ms).alias("t")),
+                 lambda before, this: this["t"] - before["t"] <= gap_ms,
+                 [ordered.Running("_from", "min", F.col(time_ms)), ordered.Running("_to", "max", F.col(time_ms)), *aggs])
+    return found.select(*keys, F.timestamp_millis("_from").alias("session_start"),
+                        F.timestamp_millis(F.col("_to") + gap_ms).alias("session_end"), *[a.name for a in aggs])
+
+
 def _flatten_window(df: DataFrame, start: str, end: str, src: str = "window") -> DataFrame:
     """Replace the window struct by its start and end columns, in place."""
     at = df.columns.index(src)

@@ -52,6 +52,7 @@ COMMAND_SCHEMA = T.StructType([
 SCHEMAS = {
     "water_readings": READING_SCHEMA,
     "probe_readings": PROBE_SCHEMA,
+    "storm_readings": READING_SCHEMA,
     "reading_lines": LINE_SCHEMA,
     "topic_messages": TOPIC_SCHEMA,
     "word_lines": WORD_LINE_SCHEMA,
@@ -68,6 +69,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+def stream_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """One table read as a stream of its files; the pattern lets it be a single file or a folder."""
+    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{table_path(base_dir, name)}*")
+
+
 def water_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "water_readings")
 

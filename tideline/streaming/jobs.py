@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..jobs.levels import exponential_smoothing, has_level
 from ..operators import joins, words
+from ..operators.folds import running_fold
 from ..sinks import messages, upserts
 from ..sources import tables, topics
 from . import aggregates, alerts, counts, keyed, ordered, running, timers
@@ -115,6 +117,18 @@ def running_sum(spark: SparkSession, landing: str, checkpoint: str, sink: str,
     return run_available(out, checkpoint, sink)
 
 
+def smoothed_levels(spark: SparkSession, landing: str, checkpoint: str, sink: str, fold=exponential_smoothing(0.2),
+                    max_files_per_trigger: int = 1) -> StreamingQuery:
+    """Each sensor's levels smoothed in arrival order by ``fold``; the state per sensor is its last result.
+
+    A reading whose id isn't above its sensor's last one is a copy and is left
+    out, however long ago the original came.
+    """
+    levels = landing_stream(spark, landing, "water_readings", max_files_per_trigger).where(has_level())
+    out = running_fold(levels, ["sensor_id"], "reading_id", ["reading_id", "sensor_id", "vc"], fold, "smooth_vc", "double")
+    return run_available(out, checkpoint, sink)
+
+
 def jump_alerts(spark: SparkSession, landing: str, checkpoint: str, sink: str,
                 threshold: int = 10, max_files_per_trigger: int = 1) -> StreamingQuery:
     """Readings whose level moved by at least ``threshold`` from the sensor's previous level.

@@ -260,3 +260,16 @@ MATCHERS.update({
                                                    T.StructField("first_vc", T.IntegerType()),
                                                    T.StructField("second_vc", T.IntegerType())])),
 })
+
+
+def calm_without_fault(carry: dict, row: dict):
+    """Each surge with the first normal level after it, unless a fault comes before that."""
+    waiting = carry.get("waiting", [])
+    if _is_surge(row["vc"]):
+        return {"waiting": waiting + [row["reading_id"]]}, []
+    if _is_fault(row["vc"]):
+        return {"waiting": []}, []
+    return {"waiting": []}, [{"sensor_id": row["sensor_id"], "surge_id": s, "normal_id": row["reading_id"]} for s in waiting]
+
+
+MATCHERS["not_followed_by"] = (calm_without_fault, _pair_schema("surge_id", "normal_id"))
