@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import (fingerprints, identifiers, mixing, near_duplicates, neighbours, packing, repeated_bytes, repeated_words,
-               secret_scan, toxicity)
+from . import (fill_in_middle, fingerprints, identifiers, license_scan, mixing, near_duplicates, neighbours, packing,
+               repeated_bytes, repeated_words, secret_scan, toxicity)
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -67,3 +67,13 @@ def repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """A toxicity score for each document, learned from the labelled ones."""
     return toxicity.toxicity_report(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
+
+
+def licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which licenses each document names or quotes."""
+    return license_scan.license_report(_table(spark, base_dir, "documents"))
+
+
+def middle_last(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each document is cut and rearranged for fill-in-the-middle training."""
+    return fill_in_middle.fill_in_middle_report(_table(spark, base_dir, "documents"))
