@@ -26,6 +26,16 @@ def test_late_first_reading_survives_dedup(spark, tmp_path):
     assert sorted(r.reading_id for r in spark.read.parquet(sink).collect()) == [1, 2, 3, 4, 5]
 
 
+def test_each_reading_comes_out_once_after_any_stop(spark, tmp_path):
+    """Copies far behind the stream's clock, first readings later still, and ids on both sides of a block's edge."""
+    land, ck, sink = (str(tmp_path / name) for name in ("land", "ck", "sink"))
+    edge = 4096
+    for batch in ([(edge, 0), (edge - 1, 0), (-1, 0)], [(3 * edge, 600_000)], [(edge, 0), (7, 1), (7, 1)], [(7, 1), (-1, 0), (8, 0)]):
+        _land(spark, land, *batch)
+        jobs.reading_dedup(spark, land, ck, sink)
+    assert sorted(r.reading_id for r in spark.read.parquet(sink).collect()) == [-1, 7, 8, edge - 1, edge, 3 * edge]
+
+
 def test_late_copy_does_not_replace_newer_reading(spark, tmp_path):
     land, ck, sent = (str(tmp_path / name) for name in ("land", "ck", "sent"))
     os.makedirs(sent)

@@ -48,11 +48,9 @@ def group_sum(spark: SparkSession, landing: str, checkpoint: str, out: str,
               max_files_per_trigger: int = 1) -> StreamingQuery:
     """Sum of levels (at least 20) per sensor, emitted as updated sums per micro-batch.
 
-    Copies of a reading are dropped within a 10 minute arrival horizon first.
+    Each reading counts once, however long after it a copy comes.
     """
-    readings = aggregates.dedup_within(
-        landing_stream(spark, landing, "water_readings", max_files_per_trigger),
-        "reading_id", "10 minutes")
+    readings = keyed.once_ever(landing_stream(spark, landing, "water_readings", max_files_per_trigger), "reading_id")
     sums = aggregates.sums_by_key(readings.withColumnRenamed("sensor_id", "id"), "id", "vc",
                                   "sum_vc", where=F.col("vc") >= 20)
     return run_available(sums, checkpoint, output_mode="update",
@@ -155,10 +153,10 @@ def _distinct_readings(spark: SparkSession, landing: str, max_files_per_trigger:
 
 
 def reading_dedup(spark: SparkSession, landing: str, checkpoint: str, sink: str,
-                  horizon: str = "10 minutes", max_files_per_trigger: int = 1) -> StreamingQuery:
-    """Readings with re-delivered copies dropped; ids are remembered only for ``horizon``."""
-    return run_available(_distinct_readings(spark, landing, max_files_per_trigger, horizon),
-                         checkpoint, sink)
+                  max_files_per_trigger: int = 1) -> StreamingQuery:
+    """Readings with re-delivered copies dropped, also after a long stop; late first readings are kept."""
+    readings = landing_stream(spark, landing, "water_readings", max_files_per_trigger)
+    return run_available(keyed.once_ever(readings, "reading_id"), checkpoint, sink)
 
 
 def dedup_first(spark: SparkSession, landing: str, checkpoint: str, sink: str,

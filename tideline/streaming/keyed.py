@@ -10,8 +10,10 @@ from __future__ import annotations
 import heapq
 from typing import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -36,6 +38,31 @@ def first_seen(stream: DataFrame, keys: Sequence[str], order: str, columns: Sequ
         pick, schema, "seen boolean", "append", GroupStateTimeout.NoTimeout)
 
 
+def once_ever(stream: DataFrame, id_col: str, block: int = 4096) -> DataFrame:
+    """The first row of each id, however late it comes, and none of its copies, however long after.
+
+    Ids are whole numbers that mostly lie close together, as counters give
+    them. ``block`` neighbouring ids share one state, a bit for each, so that
+    all ids ever seen can be kept: a billion take 125 MB over all executors.
+    Rows without an id are dropped.
+    """
+    columns = stream.columns
+
+    def unseen(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        seen = np.unpackbits(np.frombuffer(state.get[0], np.uint8)) if state.exists else np.zeros(block, np.uint8)
+        for rows in batches:
+            rows = rows.drop_duplicates(id_col)
+            at = (rows[id_col] % block).to_numpy()
+            new = seen[at] == 0
+            seen[at] = 1
+            yield rows.loc[new, columns]
+        state.update((np.packbits(seen).tobytes(),))
+
+    blocks = stream.where(F.col(id_col).isNotNull()).withColumn("_block", F.floor(F.col(id_col) / block))
+    return blocks.groupBy("_block").applyInPandasWithState(
+        unseen, stream.schema, "seen binary", "append", GroupStateTimeout.NoTimeout)
+
+
 def running_top(stream: DataFrame, keys: Sequence[str], order: str, value: str, n: int,
                 columns: Sequence[str], out: str = "top") -> DataFrame:
     """After each row, the ``n`` largest non-null values of its key so far, descending.
