@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..plans.broadcast import small_side
-from .texts import Hasher, slices
+from .texts import SLICE_BYTES, Hasher, slices
 
 #: Most ids sent to every task.
 FEW_DOCUMENTS = 1_000_000
@@ -67,6 +67,20 @@ def repeated_places(docs: DataFrame, find: Callable, later_only: bool = False, c
     ``coarse``, keys count by a good 32 bits only, so a few others may come along.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Keys are spread over the parts by multiplication: the top bits of the product are the part.
+    spare = max(16, parts.bit_length())
+    low, top = np.uint64(spare), np.uint64(64 - spare)
+
+    def search(hasher: Hasher, data: np.ndarray, bounds: np.ndarray, extra: list | None) -> list[np.ndarray]:
+        """What ``find`` gives for the whole slice, a small piece at a time, as hashing takes many times a text's size."""
+        found, begin = [], 0
+        while begin < len(bounds) - 1:
+            end = max(begin + 1, int(np.searchsorted(bounds, bounds[begin] + SLICE_BYTES, "right")) - 1)
+            doc, place, keys = find(hasher, data[bounds[begin]:bounds[end]], bounds[begin:end + 1] - bounds[begin],
+                                    extra and extra[begin:end])
+            found.append((doc + begin, place, keys))
+            begin = end
+        return [np.concatenate(x) for x in zip(*found)]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, number = Hasher(), TaskContext.get().partitionId() << 32
@@ -76,7 +90,7 @@ def repeated_places(docs: DataFrame, find: Callable, later_only: bool = False, c
                 size = len(bounds) - 1
                 extra = batch.column(2).slice(row, size).to_pylist() if batch.num_columns > 2 else None
                 own = ids[row:row + size]
-                doc, place, keys = find(hasher, data, bounds, extra)
+                doc, place, keys = search(hasher, data, bounds, extra)
                 if not len(keys):
                     continue
                 number += 1
@@ -86,15 +100,15 @@ def repeated_places(docs: DataFrame, find: Callable, later_only: bool = False, c
                 order = np.argsort(at)
                 order = order[np.argsort(keys[order], kind="stable")]
                 keys, at = keys[order], at[order]
-                scaled = (keys >> np.uint64(16)) * np.uint64(parts)
+                scaled = (keys >> low) * np.uint64(parts)
                 if coarse:
-                    keys = (scaled >> np.uint64(16)) & np.uint64(0xFFFFFFFF)
-                    same = (keys[1:] == keys[:-1]) & (scaled[1:] >> np.uint64(48) == scaled[:-1] >> np.uint64(48))
+                    keys = (scaled >> (top - np.uint64(32))) & np.uint64(0xFFFFFFFF)
+                    same = (keys[1:] == keys[:-1]) & (scaled[1:] >> top == scaled[:-1] >> top)
                 else:
                     same = keys[1:] == keys[:-1]
                 first = np.concatenate([[True], ~same])
                 known = ~first if later_only else np.concatenate([same, [False]]) | ~first
-                target = (scaled[first] >> np.uint64(48)).astype(np.int64)
+                target = (scaled[first] >> top).astype(np.int64)
                 keys, sent = keys[first], at[first]
                 cuts = np.searchsorted(target, np.arange(parts + 1))
                 full = np.flatnonzero(np.diff(cuts))
