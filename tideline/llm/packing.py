@@ -14,10 +14,12 @@ from __future__ import annotations
 
 import math
 import os
+import sys
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict, deque
 from collections.abc import Iterator
+from types import ModuleType
 
 import numpy as np
 import pandas as pd
@@ -33,7 +35,7 @@ SEQUENCE = 2048
 SHORT, GROUPS = 512, 2048
 #: Token that ends a document.
 END = 0
-#: Words whose tokens a task keeps.
+#: Words whose tokens a Python worker keeps.
 KEPT_WORDS = 1 << 20
 
 
@@ -71,7 +73,7 @@ class WordTokens:
                 new[:] = True
             raw = data.tobytes()
             texts = [raw[starts[i]:ends[i]].decode() for i in example[new]]
-            ids = [x.ids for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+            ids = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
             count = np.array([len(x) for x in ids], np.int64)
             place = len(self.ids) + np.cumsum(count) - count
             self.ids = np.concatenate([self.ids, np.fromiter((i for x in ids for i in x), np.uint32, count.sum())])
@@ -89,6 +91,18 @@ class WordTokens:
         return out, after[first] + np.arange(len(first))
 
 
+def known_tokens(definition: str) -> WordTokens:
+    """What this Python worker already knows of a tokenizer's words.
+
+    A worker runs many tasks, each of which gets this module anew, so the
+    words are held by a module of their own that stays loaded.
+    """
+    held = sys.modules.setdefault("tideline_known_tokens", ModuleType("tideline_known_tokens"))
+    if getattr(held, "definition", None) != definition:
+        held.definition, held.tokens = definition, WordTokens(definition)
+    return held.tokens
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, sequence: int = SEQUENCE, with_ids: bool = False) -> DataFrame:
     """Cut each document's tokens into pieces of at most ``sequence``.
 
@@ -101,7 +115,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, sequence: int = SEQUENCE,
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokens = WordTokens(definition.value)
+        tokens = known_tokens(definition.value)
         for batch in batches:
             for row, data, bounds in slices(batch.column(1)):
                 ids, first = tokens.read(data, bounds)
