@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import re
 import unicodedata
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -93,7 +94,7 @@ def plain_identifiers(text: str) -> list[tuple[str, int, int]]:
         return found
     first = first.start()
     found += [("ip", *m.span()) for m in IP.finditer(text, first)
-              if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split("."))]
+              if all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in m[0].split("."))]
     for m in CARD.finditer(text, first):
         if m.end() - m.start() >= 16:
             digits = m[0].replace(" ", "").replace("-", "")
@@ -162,8 +163,12 @@ def disguised_identifiers(text: str) -> list[tuple[str, int, int]]:
 def identifiers(text: str) -> list[tuple[str, int, int]]:
     """All (kind, start, end) in a text: plain ones, and disguised ones that don't overlap a plain one of their kind."""
     found = plain_identifiers(text)
-    more = [(kind, start, end) for kind, start, end in disguised_identifiers(text)
-            if not any(k == kind and s < end and start < e for k, s, e in found)]
+    more = []
+    for kind, start, end in disguised_identifiers(text):
+        # Plain ones are sorted and lie apart, so only the last that starts before this one's end can overlap it.
+        before = bisect_left(found, (KINDS.index(kind), end), key=lambda x: (KINDS.index(x[0]), x[1]))
+        if not before or found[before - 1][0] != kind or found[before - 1][2] <= start:
+            more.append((kind, start, end))
     return sorted(found + more, key=lambda x: (KINDS.index(x[0]), x[1])) if more else found
 
 
