@@ -78,3 +78,13 @@ def test_packed_documents_hold_their_tokens(spark):
     whole = packing.packed_sequences(docs, TOKENIZER).collect()
     assert sum(len(r.ids) for r in whole) == sum(r.length for r in rows) and len(whole) == len(ends)
     assert packing.pack(docs.limit(0), TOKENIZER).count() == 0
+
+
+def test_ties_between_different_vectors_go_to_smaller_ids():
+    rng = np.random.default_rng(6)
+    points = rng.choice([-1.0, 1.0], size=(900, 8))
+    rows, found = neighbours.search(points[:30], points, 5, confidence=1.0)
+    for query, own, best in zip(points[:30], rows, found):
+        product = points @ query
+        want = np.lexsort((np.arange(len(points)), -product))[:5]
+        assert own.tolist() == want.tolist() and best.tolist() == product[want].tolist()

@@ -54,7 +54,7 @@ def search(queries: np.ndarray, vectors: np.ndarray, k: int, confidence: float =
            directions: int = DIRECTIONS) -> tuple[np.ndarray, np.ndarray]:
     """For each query, rows of the ``k`` vectors with the largest inner products, and the products.
 
-    With fewer than ``k`` vectors found, rows are -1 and products minus infinity.
+    Ties go to the smaller row. With fewer than ``k`` vectors found, rows are -1 and products minus infinity.
     """
     longest = np.sqrt((vectors**2).sum(axis=1).max())
     extra = np.sqrt(np.maximum(0, longest**2 - (vectors**2).sum(axis=1)))
@@ -86,7 +86,7 @@ def search(queries: np.ndarray, vectors: np.ndarray, k: int, confidence: float =
             some, group = active[part], groups[leaf[part[0]]]
             products = np.concatenate([best[some], queries[some] @ vectors[group].T], axis=1)
             found = np.concatenate([rows[some], np.broadcast_to(group, (len(some), len(group)))], axis=1)
-            top = np.argpartition(-products, k - 1, axis=1)[:, :k]
+            top = np.lexsort((found, -products), axis=1)[:, :k]
             best[some] = np.take_along_axis(products, top, axis=1)
             rows[some] = np.take_along_axis(found, top, axis=1)
     return rows, best
@@ -130,6 +130,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, confidence: flo
         # Equal vectors are searched as one; the smallest k + 1 of their ids suffice.
         _, first, which = np.unique(np.ascontiguousarray(points).view(f"V{points.shape[1] * 8}").ravel(),
                                     return_index=True, return_inverse=True)
+        by_id = np.argsort(first)  # ties between vectors go to the one with the smallest id
+        first, which = first[by_id], np.argsort(by_id)[which]
         order = np.argsort(which, kind="stable")
         begin = np.searchsorted(which[order], np.arange(len(first)))
         count = np.minimum(np.diff(np.append(begin, len(ids))), k + 1)
