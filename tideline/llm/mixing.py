@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..plans.broadcast import small_side
+from .places import FEW_DOCUMENTS, one_per_id
 from .tables import saved
 
 #: Weights of the sources, in the order of their names, repeating.
@@ -119,19 +120,26 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The mix itself: the rows of ``docs``, once for each time they are drawn.
 
     Rows come grouped by shard and shuffled within it. A document drawn in
-    part keeps its first words. Rows without doc_id are left out, and of
-    several rows with one doc_id, one stays. A column named n_chars is
-    brought up to date.
+    part keeps its first words; one without words is never drawn. Rows without
+    doc_id are left out; rows with one doc_id become one, with the smallest
+    value of each column. A column named n_chars is brought up to date.
     """
-    docs = docs.dropDuplicates(["doc_id"])
-    drawn = mix(docs, **settings).select("doc_id", F.col("size").alias("__size"), F.explode("draws").alias("__draw"))
-    last = F.element_at(F.split(F.col("text"), rf"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])", F.col("__draw.words") + 1), -1)
-    text = F.when(F.col("__draw.words") < F.col("__size"),
-                  F.col("text").substr(F.lit(1), F.length("text") - F.length(last))).otherwise(F.col("text"))
-    out = docs.join(drawn, "doc_id").withColumn("text", text)
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.repartition("__draw.shard").sortWithinPartitions("__draw.shard", "__draw.place").select(*docs.columns)
+    columns = docs.columns
+    docs = one_per_id(docs)
+    drawn = mix(docs, **settings).select(F.col("doc_id").alias("drawn_id"), F.col("size").alias("drawn_size"),
+                                         F.explode("draws").alias("draw"))
+    drawn = small_side(saved(drawn, "mix-draws"), FEW_DOCUMENTS)
+    out = docs.select("doc_id", F.struct(*columns).alias("row")).join(drawn, F.col("doc_id") == F.col("drawn_id"))
+    text, words = F.col("row.text"), F.col("draw.words")
+    last = F.element_at(F.split(text, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])", words + 1), -1)
+    text = F.when(words < F.col("drawn_size"), text.substr(F.lit(1), F.length(text) - F.length(last))).otherwise(text)
+    # A shard is cut along its random order, so that it isn't one task's work.
+    stretch = F.shiftright("draw.place", 58)
+    out = out.repartition("draw.shard", stretch).sortWithinPartitions("draw.shard", "draw.place")
+    changed = {"text": text}
+    if "n_chars" in columns:
+        changed["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
+    return out.select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in columns])
 
 
 def mixing_report(docs: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from ..plans.broadcast import small_side
 from .graph import components
+from .places import FEW_DOCUMENTS, one_per_id
 from .tables import saved
 from .texts import Hasher, grams, lowered, slices, words
 
@@ -201,7 +202,7 @@ def duplicate_report(docs: DataFrame) -> DataFrame:
 def without_near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each group the smallest doc_id stays, once.
 
-    Rows without doc_id go.
+    Rows without doc_id go; rows with one doc_id become one, with the smallest value of each column.
     """
     kept = near_duplicates(docs, size, similarity).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi")
+    return one_per_id(docs).join(small_side(kept, FEW_DOCUMENTS), "doc_id", "left_semi").select(*docs.columns)
