@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .texts import slices
+
 KINDS = ("email", "ip", "card", "phone")
 
 #: Letters of other alphabets and the Latin letters they look like.
@@ -199,25 +201,32 @@ def identifier_report(docs: DataFrame) -> DataFrame:
         report, "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string")
 
 
+def _masked(text: str | None) -> str | None:
+    out, done = [], 0
+    for kind, start, end in sorted(identifiers(text), key=lambda x: x[1]) if text else []:
+        if start >= done:
+            out += [text[done:start], f"<{kind}>"]
+        done = max(done, end)
+    return "".join(out) + text[done:] if out else text
+
+
 def mask_identifiers(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` with each identifier in ``text`` replaced by its kind in angle brackets.
 
     Overlapping finds become one mask, named after the first. Null texts stay
-    null. A column named n_chars is brought up to date.
+    null, empty ones empty, and repeated rows are kept. A column named n_chars
+    is brought up to date; all others stay as they are.
     """
+    at = docs.columns.index("text")
+
+    def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, _, bounds in slices(batch.column(at)):  # few texts at a time, so that they don't pile up
+                part = batch.slice(row, len(bounds) - 1)
+                texts = pa.array([_masked(text.as_py()) for text in part.column(at)], part.column(at).type)
+                yield pa.RecordBatch.from_arrays([*part.columns[:at], texts, *part.columns[at + 1:]], schema=batch.schema)
 
-    @F.pandas_udf("string")
-    def masked(texts):
-        def mask(text):
-            out, done = [], 0
-            for kind, start, end in sorted(identifiers(text), key=lambda x: x[1]):
-                if start >= done:
-                    out += [text[done:start], f"<{kind}>"]
-                done = max(done, end)
-            return "".join(out) + text[done:] if out else text
-        return texts.map(mask, na_action="ignore")
-
-    out = docs.withColumn("text", masked("text"))
+    out = docs.mapInArrow(mask, docs.schema)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return out
