@@ -2,12 +2,14 @@
 
 import glob
 import os
+import re
 
 import pytest
 
 from datadir import data_root
 from tideline.jobs import exports, over, patterns, running, watermarks, windows
 from tideline.operators import transforms
+from tideline.plans import ordered
 
 BASE = os.path.join(data_root(), "sf0.01")
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
@@ -83,3 +85,31 @@ def test_map_with_resource_closes_on_success_and_failure(spark, tmp_path):
         broken.collect()
     assert len(glob.glob(os.path.join(folder, "*.open"))) == len(
         glob.glob(os.path.join(folder, "*.closed")))
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    """A session whose joins all count as too large to broadcast a side."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    yield spark
+    spark.conf.set(setting, before)
+
+
+#: Jobs that sort each sensor's readings in chunks.
+ORDERED_JOBS = [
+    windows.dynamic_session,
+]
+
+
+@pytest.mark.parametrize("job", ORDERED_JOBS, ids=lambda job: job.__name__)
+def test_tasks_that_sort_readings_follow_the_row_count(no_broadcast, monkeypatch, job):
+    """Readings are dealt out over a planned number of tasks, and stay there for all later steps."""
+    monkeypatch.setattr(ordered, "TASK_ROWS", 1000)
+    rows = no_broadcast.read.parquet(f"{BASE}/water_readings.parquet").where("vc is not null and vc <> -999").count()
+    text = plan(job(no_broadcast, BASE, chunk_rows=5000))
+    dealt = re.findall(r"hashpartitioning\((.*?), (\d+)\), (\w+)", text)
+    by_chunk = [(int(tasks), origin) for keys, tasks, origin in dealt if "_chunk" in keys]
+    assert by_chunk and all(origin == "REPARTITION_BY_NUM" for _, origin in by_chunk), text
+    assert all(rows / 1000 <= tasks for tasks, _ in by_chunk), by_chunk

@@ -46,17 +46,17 @@ def over_unbounded_range(spark: SparkSession, base_dir: str,
     only strictly earlier times, so their totals add on unchanged.
     """
     df, chunking = clustered_readings(spark, base_dir, KEYS, "ts", chunk_rows, columns=COLUMNS)
-    local = ordered.with_chunk(df, chunking)
+    local = ordered.with_chunk(df, KEYS, chunking)
     w = (Window.partitionBy(*KEYS, CHUNK).orderBy("ts")
          .rangeBetween(Window.unboundedPreceding, 0))
     local = local.withColumn("sum_vc", F.sum(_vc_long()).over(w))
     if not chunking.single:
-        totals = ordered.with_chunk(df, chunking).groupBy(*KEYS, CHUNK).agg(
+        totals = ordered.with_chunk(df, KEYS, chunking).groupBy(*KEYS, CHUNK).agg(
             F.sum(_vc_long()).alias("_t"))
         earlier = totals.select(*KEYS, CHUNK, F.sum("_t").over(
             Window.partitionBy(*KEYS).orderBy(CHUNK)
             .rowsBetween(Window.unboundedPreceding, -1)).alias("_e"))
-        local = ordered.join_back(local, earlier, [*KEYS, CHUNK]).withColumn(
+        local = ordered.join_back(local, earlier, KEYS, chunking).withColumn(
             "sum_vc", F.when(F.col("_e").isNull(), F.col("sum_vc"))
             .when(F.col("sum_vc").isNull(), F.col("_e")).otherwise(F.col("_e") + F.col("sum_vc")))
     return local.select("reading_id", "sensor_id", "ts", "vc", "sum_vc")
@@ -74,7 +74,7 @@ def over_time_range(spark: SparkSession, base_dir: str, reach_ms: int = 3000,
                     chunk_rows: int = ordered.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Per sensor, the level sum over the event-time span ``[ts - 3 s, ts]``, ends included."""
     df, chunking = clustered_readings(spark, base_dir, KEYS, "ts", chunk_rows, columns=COLUMNS)
-    ctx = ordered.with_time_context(df, "ts", chunking, reach_ms)
+    ctx = ordered.with_time_context(df, KEYS, "ts", chunking, reach_ms)
     w = Window.partitionBy(*KEYS, CHUNK).orderBy("ts").rangeBetween(-reach_ms, 0)
     return (ctx.withColumn("sum_3s", F.sum(_vc_long()).over(w)).where(~F.col("_ctx"))
             .select("reading_id", "sensor_id", "ts", "sum_3s"))

@@ -48,7 +48,7 @@ def running_top_n(df: DataFrame, keys: Sequence[str], order: str, value: str, n:
     """
     keys = list(keys)
     vtype = df.schema[value].dataType
-    base = ordered.with_chunk(df, chunking)
+    base = df if CHUNK in df.columns else ordered.clustered(df, keys, chunking)
     group = [*keys, CHUNK]
 
     if chunking.single:
@@ -79,7 +79,7 @@ def running_top_n(df: DataFrame, keys: Sequence[str], order: str, value: str, n:
 
         seeds = (chunk_top.repartition(*keys).sortWithinPartitions(*keys, CHUNK)
                  .mapInPandas(carry, seed_schema))
-        seeded = base.join(seeds, on=group, how="left")
+        seeded = ordered.join_back(base, seeds, keys, chunking)
 
     in_schema = seeded.schema
     out_schema = T.StructType([f for f in in_schema.fields if f.name not in ("_seed", CHUNK)]
@@ -103,6 +103,4 @@ def running_top_n(df: DataFrame, keys: Sequence[str], order: str, value: str, n:
             pdf[out] = results
             yield pdf
 
-    if CHUNK not in df.columns:
-        seeded = seeded.repartition(*group)
     return seeded.sortWithinPartitions(*group, order).mapInPandas(scan, out_schema)

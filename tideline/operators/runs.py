@@ -32,7 +32,7 @@ def runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunking: Chu
     keys = list(keys)
     in_chunk = Window.partitionBy(*keys, CHUNK).orderBy(*order)
     belongs = lambda before, this: F.coalesce(continues(before, this), F.lit(False))
-    rows = with_chunk(df, chunking).withColumn("_row", row)
+    rows = with_chunk(df, keys, chunking).withColumn("_row", row)
     rows = rows.withColumn("_starts", (~belongs(F.lag("_row").over(in_chunk), F.col("_row"))).cast("int"))
     rows = rows.withColumn("_run", F.sum("_starts").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
     place = F.struct(*order)
