@@ -100,6 +100,7 @@ def no_broadcast(spark):
 #: Jobs that sort each sensor's readings in chunks.
 ORDERED_JOBS = [
     windows.dynamic_session,
+    windows.session_window,
 ]
 
 
