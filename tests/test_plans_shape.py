@@ -7,7 +7,7 @@ import re
 import pytest
 
 from datadir import data_root
-from tideline.jobs import exports, over, patterns, running, watermarks, windows
+from tideline.jobs import exports, levels, over, patterns, running, watermarks, windows
 from tideline.operators import transforms
 from tideline.plans import ordered
 
@@ -101,6 +101,7 @@ def no_broadcast(spark):
 ORDERED_JOBS = [
     windows.dynamic_session,
     windows.session_window,
+    levels.high_water_episodes,
 ]
 
 
