@@ -102,6 +102,7 @@ ORDERED_JOBS = [
     windows.dynamic_session,
     windows.session_window,
     levels.high_water_episodes,
+    running.running_top_n,
 ]
 
 
