@@ -103,6 +103,7 @@ ORDERED_JOBS = [
     windows.session_window,
     levels.high_water_episodes,
     running.running_top_n,
+    patterns.match_consecutive,
 ]
 
 
