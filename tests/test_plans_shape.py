@@ -104,6 +104,7 @@ ORDERED_JOBS = [
     levels.high_water_episodes,
     running.running_top_n,
     patterns.match_consecutive,
+    patterns.match_group,
 ]
 
 
