@@ -105,6 +105,7 @@ ORDERED_JOBS = [
     running.running_top_n,
     patterns.match_consecutive,
     patterns.match_group,
+    patterns.match_next,
 ]
 
 
