@@ -106,6 +106,7 @@ ORDERED_JOBS = [
     patterns.match_consecutive,
     patterns.match_group,
     patterns.match_next,
+    patterns.match_not,
 ]
 
 
