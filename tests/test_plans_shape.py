@@ -107,6 +107,7 @@ ORDERED_JOBS = [
     patterns.match_group,
     patterns.match_next,
     patterns.match_not,
+    patterns.match_within,
 ]
 
 
