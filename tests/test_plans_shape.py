@@ -108,6 +108,7 @@ ORDERED_JOBS = [
     patterns.match_next,
     patterns.match_not,
     patterns.match_within,
+    levels.flood_exposure,
 ]
 
 
