@@ -109,6 +109,7 @@ ORDERED_JOBS = [
     patterns.match_not,
     patterns.match_within,
     levels.flood_exposure,
+    running.running_extreme_row,
 ]
 
 
