@@ -110,6 +110,7 @@ ORDERED_JOBS = [
     patterns.match_within,
     levels.flood_exposure,
     running.running_extreme_row,
+    patterns.match_select,
 ]
 
 
