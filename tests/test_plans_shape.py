@@ -111,6 +111,7 @@ ORDERED_JOBS = [
     levels.flood_exposure,
     running.running_extreme_row,
     patterns.match_select,
+    patterns.match_followed_by,
 ]
 
 
