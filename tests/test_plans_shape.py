@@ -112,6 +112,7 @@ ORDERED_JOBS = [
     running.running_extreme_row,
     patterns.match_select,
     patterns.match_followed_by,
+    over.over_last_rows,
 ]
 
 
