@@ -113,6 +113,7 @@ ORDERED_JOBS = [
     patterns.match_select,
     patterns.match_followed_by,
     over.over_last_rows,
+    over.over_named_window,
 ]
 
 
