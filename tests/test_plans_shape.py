@@ -7,7 +7,7 @@ import re
 import pytest
 
 from datadir import data_root
-from tideline.jobs import exports, levels, over, patterns, running, watermarks, windows
+from tideline.jobs import alerts, exports, levels, over, patterns, running, watermarks, windows
 from tideline.operators import transforms
 from tideline.plans import ordered
 
@@ -114,6 +114,7 @@ ORDERED_JOBS = [
     patterns.match_followed_by,
     over.over_last_rows,
     over.over_named_window,
+    alerts.rising_alert,
 ]
 
 
