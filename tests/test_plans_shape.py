@@ -115,6 +115,7 @@ ORDERED_JOBS = [
     over.over_last_rows,
     over.over_named_window,
     alerts.rising_alert,
+    running.running_min_max,
 ]
 
 
