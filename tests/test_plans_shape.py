@@ -116,6 +116,7 @@ ORDERED_JOBS = [
     over.over_named_window,
     alerts.rising_alert,
     running.running_min_max,
+    running.running_sum,
 ]
 
 
