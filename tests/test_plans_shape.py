@@ -7,7 +7,7 @@ import re
 import pytest
 
 from datadir import data_root
-from tideline.jobs import alerts, exports, levels, over, patterns, running, watermarks, windows
+from tideline.jobs import alerts, exports, levels, over, patterns, reports, running, watermarks, windows
 from tideline.operators import transforms
 from tideline.plans import ordered
 
@@ -117,6 +117,7 @@ ORDERED_JOBS = [
     alerts.rising_alert,
     running.running_min_max,
     running.running_sum,
+    reports.sensor_silence_report,
 ]
 
 
