@@ -9,7 +9,7 @@ import oracle
 from datadir import data_root
 from landing_util import land_in_parts
 from tideline.jobs import ingest, joins, running, topics, words
-from tideline.streaming import aggregates, jobs
+from tideline.streaming import aggregates, counts, jobs, runner
 
 BASE = os.path.join(data_root(), "sf0.001")
 
@@ -36,6 +36,23 @@ def test_running_word_count_stream(spark, tmp_path):
     assert _rows(got) == _rows(words.running_word_count(spark, BASE))
 
 
+def test_many_tasks_number_the_lines_of_one_channel(spark, tmp_path):
+    ck, state, sink, landing = (str(tmp_path / x) for x in ("ck", "state", "sink", "landing"))
+    lines = spark.range(200).selectExpr("id as line_id", "if(id % 50 = 7, null, 'gauges') as channel")
+    number = counts.running_counts(["channel"], ["line_id"], ["line_id", "channel"], state, sink, chunk_rows=20)
+    for part in range(2):
+        lines.where(f"line_id div 100 = {part}").coalesce(1).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(lines.schema).parquet(landing)
+        runner.run_available(stream, ck, foreach_batch=number)
+    written = spark.read.parquet(sink)
+    got = {r.line_id: (r.channel, r.cnt) for r in written.collect()}
+    silent = [7, 57, 107, 157]
+    heard = [i for i in range(200) if i not in silent]
+    assert got == {i: (None, n + 1) for n, i in enumerate(silent)} | {i: ("gauges", n + 1) for n, i in enumerate(heard)}
+    files = written.where("channel is not null").select("batch", F.input_file_name()).distinct().groupBy("batch").count().collect()
+    assert len(files) == 2 and all(r["count"] > 1 for r in files)
+
+
 def test_ingest_stream_writes_both_outputs_once(spark, tmp_path):
     ck, out, bad = str(tmp_path / "ck"), str(tmp_path / "out"), str(tmp_path / "bad")
     _two_landings(tmp_path, "reading_lines", "line_id",

@@ -32,16 +32,16 @@ def running_word_count(spark: SparkSession, landing: str, checkpoint: str, sink:
     """Per word occurrence, the count of the word so far; counts survive restarts."""
     lines = landing_stream(spark, landing, "word_lines", max_files_per_trigger)
     occ = words.words(lines, "line", keep=("line_id",))
-    out = counts.running_count_stream(occ, ["word"], ["line_id", "pos"], ["line_id", "pos", "word"])
-    return run_available(out, checkpoint, sink)
+    return run_available(occ, checkpoint, foreach_batch=counts.running_counts(
+        ["word"], ["line_id", "pos"], ["line_id", "pos", "word"], f"{checkpoint}/counts", sink))
 
 
 def channel_line_counts(spark: SparkSession, landing: str, checkpoint: str, sink: str,
                         max_files_per_trigger: int = 1) -> StreamingQuery:
     """Per received line, the number of lines of its channel so far; counts survive restarts."""
     lines = landing_stream(spark, landing, "reading_lines", max_files_per_trigger)
-    out = counts.running_count_stream(lines, ["channel"], ["line_id"], ["line_id", "channel"])
-    return run_available(out, checkpoint, sink)
+    return run_available(lines.select("line_id", "channel"), checkpoint, foreach_batch=counts.running_counts(
+        ["channel"], ["line_id"], ["line_id", "channel"], f"{checkpoint}/counts", sink))
 
 
 def group_sum(spark: SparkSession, landing: str, checkpoint: str, out: str,
