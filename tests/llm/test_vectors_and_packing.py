@@ -80,6 +80,26 @@ def test_packed_documents_hold_their_tokens(spark):
     assert packing.pack(docs.limit(0), TOKENIZER).count() == 0
 
 
+def test_new_words_are_tokenised_in_small_groups(monkeypatch):
+    with open(TOKENIZER, encoding="utf-8") as f:
+        tokens = packing.WordTokens(f.read())
+    data = np.frombuffer(" ".join(f"w{i}" for i in range(500)).encode(), np.uint8)
+    expected, _ = tokens.read(data, np.array([0, len(data)]))
+    tokens._forget()
+    asked, whole = [], tokens.tokenizer
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            asked.append(len(texts))
+            return whole.encode_batch_fast(texts, **options)
+
+    tokens.tokenizer = Watched()
+    monkeypatch.setattr(packing, "NEW_WORDS", 64)
+    ids, first = tokens.read(data, np.array([0, len(data)]))
+    assert max(asked) <= 64 and sum(asked) == 500
+    assert ids.tolist() == expected.tolist() and first.tolist() == [0, len(ids)]
+
+
 def test_ties_between_different_vectors_go_to_smaller_ids():
     rng = np.random.default_rng(6)
     points = rng.choice([-1.0, 1.0], size=(900, 8))
