@@ -68,6 +68,20 @@ def test_rising_alert_fixtures(spark, rows, expected):
     assert {(r.armed_ts, r.alert_ts) for r in out.collect()} == expected
 
 
+@pytest.mark.parametrize("chunking", [ordered.Chunking("ts"), ordered.Chunking("ts", (0, 3000, 7000, 8000), (1, 1, 1, 1))],
+                         ids=["one chunk", "several chunks"])
+def test_rising_alert_on_odd_rows(spark, chunking):
+    """Made-up readings without a sensor, a time or a level, and two falls at one time with a rise between them."""
+    df = spark.createDataFrame([
+        (1, None, 1000, 5), (2, None, 3000, 4), (3, None, 9000, 6),
+        (4, "a", 0, 10), (5, "a", 7000, 3), (6, "a", 7000, 5), (7, "a", 7000, 4), (8, "a", 8000, 9), (9, "a", 8500, None),
+        (10, "b", None, 30), (11, "b", 1000, 40), (12, "b", 7000, 41), (13, "b", 7500, 41),
+    ], "reading_id long, sensor_id string, ts long, vc int")
+    out = rising_alerts(df, ["sensor_id"], ["ts", "reading_id"], "ts", "vc", 5000, chunking)
+    assert sorted(map(tuple, out.collect()), key=str) == sorted(
+        [(None, 9000, 14000), ("a", 0, 5000), ("a", 8000, 13000), ("b", 1000, 6000)], key=str)
+
+
 def test_quantiles_within_rank_error(spark):
     base = os.path.join(data_root(), "sf0.01")
     got = sketches.approx_level_quantiles(spark, base).toPandas()

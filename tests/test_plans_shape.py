@@ -131,3 +131,14 @@ def test_tasks_that_sort_readings_follow_the_row_count(no_broadcast, monkeypatch
     by_chunk = [(int(tasks), origin) for keys, tasks, origin in dealt if "_chunk" in keys]
     assert by_chunk and all(origin == "REPARTITION_BY_NUM" for _, origin in by_chunk), text
     assert all(rows / 1000 <= tasks for tasks, _ in by_chunk), by_chunk
+
+
+@pytest.mark.parametrize("job", [alerts.rising_alert], ids=lambda job: job.__name__)
+def test_successive_scans_deal_readings_out_once(spark, job):
+    """Every scan joins its summary to the readings, which stay on the first side of the plan."""
+    node = job(spark, BASE, chunk_rows=5000)._jdf.queryExecution().optimizedPlan()
+    dealt = 0
+    while not node.children().isEmpty():
+        dealt += node.nodeName() == "RepartitionByExpression"
+        node = node.children().head()
+    assert dealt == 1

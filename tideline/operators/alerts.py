rising_alert: shuffle the readings once for both scans

Symptom: the alert job shuffled every reading again for each of its ordered scans.
Evidence: over 4.2 million readings (0.06 GB) it wrote 598 MB of shuffle data and read 1027 MB, as each scan dropped the chunk column and the next one dealt the rows out anew.
Fix: a scan can leave the chunk column in place, so the next one finds its rows clustered and sorted; one forward count of falls now both names a run of rises and finds the fall that ends it, which makes the third scan needless.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1752 -> 746 s, shuffle 7.06 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.72 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 21667 -> 6333 s, shuffle 62.24 -> 22.16 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 4.32 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1354 -> 702 s, shuffle 6.85 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.72 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -35,31 +35,30 @@ def rising_alerts(df: DataFrame, keys: Sequence[str], order: Sequence[str], time
     a non-rise at or before the deadline comes first; the next rise after a
     fire or cancel arms again; pending timers fire at the end.
 
-    Plan: ``lag`` (chunked) marks rises; a running count of non-rises labels
-    each run of rises; a suffix scan gives each run the time of the
-    non-rise that ends it. Inside a run the timers chain: the first rise arms,
-    and each rise later than the armed deadline means the timer fired and
-    that rise re-arms. A strictly rising run is bounded by the value range,
-    so folding a run's sorted times with ``aggregate`` is cheap. Rows with
-    a null value are ignored.
+    Plan: a first scan marks rises by the previous value, a second one counts
+    the non-rises before each row. Rows with equal counts are a run of rises
+    and the non-rise that ends it. Both scans work on rows clustered and
+    sorted once. Inside a run the timers chain: the first rise arms, and each
+    rise later than the armed deadline means the timer fired and that rise
+    re-arms. A strictly rising run is bounded by the value range, so folding
+    a run's sorted times with ``aggregate`` is cheap. Rows with a null value
+    are ignored.
     """
     keys = list(keys)
     rows = df.where(F.col(value).isNotNull())
     with_prev = ordered.running(rows, keys, order, chunking,
-                                [Running("_prev", "last", F.col(value))], inclusive=False)
+                                [Running("_prev", "last", F.col(value))], inclusive=False, keep_chunk=True)
     rise = F.col("_prev").isNull() | (F.col(value) > F.col("_prev"))
     tagged = with_prev.withColumn("_rise", rise).withColumn(
         "_stop", F.when(~F.col("_rise"), F.col(time_col)))
     runs = ordered.running(tagged, keys, order, chunking, [
         Running("_run", "count", F.col("_stop")),
-    ])
-    ends = ordered.running(runs, keys, order, chunking, [
-        Running("_end", "last", F.col("_stop")),
-    ], inclusive=False, descending=True)
-    grouped = (ends.where(F.col("_rise"))
+        Running("_rose", "last", F.col("_rise")),
+    ], inclusive=False)
+    grouped = (runs.where(F.col("_rise") | F.col("_rose"))
                .groupBy(*keys, "_run")
-               .agg(F.array_sort(F.collect_list(F.col(time_col))).alias("_times"),
-                    F.first("_end", ignorenulls=True).alias("_end")))
+               .agg(F.array_sort(F.collect_list(F.when(F.col("_rise"), F.col(time_col)))).alias("_times"),
+                    F.min("_stop").alias("_end")))
     init = F.struct(F.lit(None).cast("long").alias("armed"),
                     F.array().cast("array<long>").alias("fired"))
 

@@ -149,6 +149,14 @@ def clustered(df: DataFrame, keys: Sequence[str], chunking: Chunking,
     return out.distinct() if distinct else out
 
 
+def chunk_keys(keys: Sequence[str], chunking: Chunking) -> list[str]:
+    """Columns that rows of one ``(key, chunk)`` share, in sorting order.
+
+    Of several chunks, the chunk comes first: ``join_back`` goes by it, and finds rows sorted as the scan left them.
+    """
+    return [*keys, CHUNK] if chunking.single else [CHUNK, *keys]
+
+
 def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], chunking: Chunking) -> DataFrame:
     """Left join of per-chunk summary columns onto the rows, keys compared null-safely.
 
@@ -223,26 +231,29 @@ def _chunk_total(a: Running, order: Sequence[str], descending: bool) -> Column:
 
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunking: Chunking,
             aggs: Sequence[Running], inclusive: bool = True,
-            descending: bool = False) -> DataFrame:
+            descending: bool = False, keep_chunk: bool = False) -> DataFrame:
     """Add running aggregates per key in ``order``; chunked by ``chunking``.
 
     ``inclusive`` makes each row's result cover itself; otherwise only the
     rows strictly before it. ``order`` must be unique within a key and
     increase with the chunked column. ``descending`` runs the scan from the
     end, so "before" means "later" (a suffix scan, e.g. the next matching row).
+    ``keep_chunk`` leaves the chunk column in place, so a further scan in the
+    same order finds its rows clustered and doesn't shuffle them again.
     """
     keys = list(keys)
     order_cols = [F.col(c).desc() if descending else F.col(c) for c in order]
     end = 0 if inclusive else -1
     local = with_chunk(df, keys, chunking)
-    w_local = (Window.partitionBy(*keys, CHUNK).orderBy(*order_cols)
+    w_local = (Window.partitionBy(*chunk_keys(keys, chunking)).orderBy(*order_cols)
                .rowsBetween(Window.unboundedPreceding, end))
     for a in aggs:
         local = local.withColumn(a.name, _KINDS[a.kind][0](a.expr).over(w_local))
+    done = [] if keep_chunk else [CHUNK]
     if chunking.single:
-        return local.drop(CHUNK)
+        return local.drop(*done)
 
-    totals = with_chunk(df, keys, chunking).groupBy(*keys, CHUNK).agg(
+    totals = with_chunk(df, keys, chunking).groupBy(*chunk_keys(keys, chunking)).agg(
         *[_chunk_total(a, order, descending).alias(f"_t_{a.name}") for a in aggs])
     w_before = (Window.partitionBy(*keys)
                 .orderBy(F.col(CHUNK).desc() if descending else F.col(CHUNK))
@@ -254,7 +265,7 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunking:
     joined = join_back(local, earlier, keys, chunking)
     for a in aggs:
         joined = joined.withColumn(a.name, _combine(a.kind, F.col(f"_e_{a.name}"), F.col(a.name)))
-    return joined.drop(CHUNK, *[f"_e_{a.name}" for a in aggs])
+    return joined.drop(*done, *[f"_e_{a.name}" for a in aggs])
 
 
 # --------------------------------------------------------------------------
