@@ -118,6 +118,7 @@ ORDERED_JOBS = [
     running.running_min_max,
     running.running_sum,
     reports.sensor_silence_report,
+    windows.sliding_count_window,
 ]
 
 
@@ -133,7 +134,7 @@ def test_tasks_that_sort_readings_follow_the_row_count(no_broadcast, monkeypatch
     assert all(rows / 1000 <= tasks for tasks, _ in by_chunk), by_chunk
 
 
-@pytest.mark.parametrize("job", [alerts.rising_alert], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [alerts.rising_alert, windows.sliding_count_window], ids=lambda job: job.__name__)
 def test_successive_scans_deal_readings_out_once(spark, job):
     """Every scan joins its summary to the readings, which stay on the first side of the plan."""
     node = job(spark, BASE, chunk_rows=5000)._jdf.queryExecution().optimizedPlan()
@@ -142,3 +143,9 @@ def test_successive_scans_deal_readings_out_once(spark, job):
         dealt += node.nodeName() == "RepartitionByExpression"
         node = node.children().head()
     assert dealt == 1
+
+
+def test_neighbours_are_found_without_joins_of_an_earlier_scan(spark):
+    """Numbering and neighbours take one summary each from the readings: two joins, and none inside a summary."""
+    text = windows.sliding_count_window(spark, BASE, chunk_rows=5000)._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("Join LeftOuter") == 2, text

sliding_count_window: number readings and find their neighbours in one shuffle

Symptom: the readings were shuffled again between numbering them and finding the two readings before each.
Evidence: over 4.2 million readings (0.06 GB) the job wrote 261 MB of shuffle data and read 429 MB; it also joined the chunk totals a second time, only to look up the readings at the edges of chunks.
Fix: the second step keeps the clustering of the first, and takes the edges from the readings as they were before the numbers were joined on.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 918 -> 679 s, shuffle 3.20 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.56 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 302 -> 304 MB; at 6 GB of input CPU 9967 -> 5705 s, shuffle 31.70 -> 18.33 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 3.34 GB, longest task 25 -> 28 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 903 -> 758 s, shuffle 3.08 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.55 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 302 -> 304 MB.

@@ -85,11 +85,14 @@ def count_windows(df: DataFrame, keys: Sequence[str], order: str, size: int,
 
 def sliding_count_windows(df: DataFrame, keys: Sequence[str], order: str, size: int,
                           slide: int, value: str, chunking: ordered.Chunking) -> DataFrame:
-    """On every ``slide``-th row of a key, count and sum the last ``size`` rows at most."""
+    """On every ``slide``-th row of a key, count and sum the last ``size`` rows at most.
+
+    Rows are numbered and joined by their neighbours in the same clustering.
+    """
     numbered = ordered.running(df, keys, [order], chunking,
-                               [ordered.Running("_n", "count", F.lit(1))])
+                               [ordered.Running("_n", "count", F.lit(1))], keep_chunk=True)
     with_prev = ordered.neighbors(numbered, keys, [order], chunking,
-                                  F.struct(F.col(value).alias("v")), before=size - 1)
+                                  F.struct(F.col(value).alias("v")), before=size - 1, edges_of=df)
     frame = F.concat(F.col("prev_rows"), F.array(F.struct(F.col(value).alias("v"))))
     vals = F.transform(frame, lambda r: r["v"])
     nonnull = F.filter(vals, lambda v: v.isNotNull())

@@ -275,7 +275,8 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunking:
 
 def neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunking: Chunking,
               payload: Column, before: int = 0, after: int = 0,
-              prev_name: str = "prev_rows", next_name: str = "next_rows") -> DataFrame:
+              prev_name: str = "prev_rows", next_name: str = "next_rows",
+              edges_of: DataFrame | None = None) -> DataFrame:
     """Add the ``before`` preceding and ``after`` following rows of each row's key.
 
     ``payload`` is a struct built from each row. ``prev_name`` holds up to
@@ -283,11 +284,13 @@ def neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunking
     ``next_name`` holds up to ``after`` payloads, nearest first. Rows near a
     chunk edge take their missing neighbours from the nearest non-empty chunks
     of the same key, found through a per-chunk summary of head and tail rows.
+    After another scan, ``edges_of`` can name the rows as they were before it:
+    the summary is then made without that scan's columns.
     """
     keys = list(keys)
     order_cols = [F.col(c) for c in order]
     base = with_chunk(df, keys, chunking).withColumn("_payload", payload)
-    w = Window.partitionBy(*keys, CHUNK).orderBy(*order_cols)
+    w = Window.partitionBy(*chunk_keys(keys, chunking)).orderBy(*order_cols)
     local = base
     if before:
         local = local.withColumn(prev_name, F.collect_list("_payload").over(
@@ -298,17 +301,17 @@ def neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunking
     if chunking.single:
         return local.drop(CHUNK, "_payload")
 
-    local = (local.withColumn("_rn", F.row_number().over(w))
-             .withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy(*keys, CHUNK))))
-    edge = local.where((F.col("_rn") <= after) | (F.col("_rn") > F.col("_cnt") - before))
-    ordered = F.array_sort(F.collect_list(F.struct(*order_cols, F.col("_rn"), F.col("_cnt"),
+    plain = base if edges_of is None else with_chunk(edges_of, keys, chunking).withColumn("_payload", payload)
+    edge = (plain.withColumn("_rn", F.row_number().over(w))
+            .withColumn("_is_tail", F.lead(F.lit(True), before).over(w).isNull())
+            .where((F.col("_rn") <= after) | F.col("_is_tail")))
+    ordered = F.array_sort(F.collect_list(F.struct(*order_cols, F.col("_rn"), F.col("_is_tail"),
                                                    F.col("_payload").alias("_p"))))
-    summary = edge.groupBy(*keys, CHUNK).agg(ordered.alias("_edge"))
+    summary = edge.groupBy(*chunk_keys(keys, chunking)).agg(ordered.alias("_edge"))
     summary = summary.select(
         *keys, CHUNK,
         F.transform(F.filter("_edge", lambda e: e["_rn"] <= after), lambda e: e["_p"]).alias("_heads"),
-        F.transform(F.filter("_edge", lambda e: e["_rn"] > e["_cnt"] - before),
-                    lambda e: e["_p"]).alias("_tails"))
+        F.transform(F.filter("_edge", lambda e: e["_is_tail"]), lambda e: e["_p"]).alias("_tails"))
     w_chunks = Window.partitionBy(*keys).orderBy(CHUNK)
     cols = [*keys, CHUNK]
     if before:
@@ -326,7 +329,7 @@ def neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunking
     if after:
         both = F.concat(F.col(next_name), F.coalesce("_next_ctx", F.array()))
         joined = joined.withColumn(next_name, F.slice(both, 1, after))
-    return joined.drop(CHUNK, "_payload", "_rn", "_cnt", "_prev_ctx", "_next_ctx")
+    return joined.drop(CHUNK, "_payload", "_prev_ctx", "_next_ctx")
 
 
 def prev_of(rows: Column, j: int = 1) -> Column:
