@@ -112,3 +112,27 @@ def test_intervals_of_common_prefixes():
 def test_empty_tables(docs):
     for report in (near_duplicates.duplicate_report, repeated_words.repeated_words_report, repeated_bytes.repeated_bytes_report):
         assert report(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("rows_at_once", [3, 2048])
+def test_repeats_at_several_anchors_at_once(monkeypatch, rows_at_once):
+    """Each anchor gives what it gives alone, though others have the same bytes around them."""
+    monkeypatch.setattr(repeated_bytes, "ROWS", rows_at_once)
+    random = np.random.default_rng(10)
+    before = np.repeat(random.integers(0, 2, (4, repeated_bytes.BEFORE), np.uint8), 10, axis=0)
+    after = np.tile(random.integers(0, 2, (5, repeated_bytes.WIDTH), np.uint8), (8, 1))
+    after[:, :150] = after[0, :150]
+    before[:, :60] = before[0, :60]
+    gram = random.integers(0, 4, 40)
+    room_before, room_after = random.integers(30, repeated_bytes.BEFORE + 1, 40), random.integers(100, repeated_bytes.WIDTH + 1, 40)
+
+    def found(rows):
+        parts = repeated_bytes.repeats_at_anchor(gram[rows], before[rows], after[rows], room_before[rows], room_after[rows])
+        return {(int(rows[row]), int(left), int(right)) for part in parts for row, left, right in zip(*part)}
+
+    assert found(np.arange(40)) == set.union(*(found(np.flatnonzero(gram == g)) for g in range(4)))
+    for row, left, right in found(np.arange(40)):
+        alike = [other for other in np.flatnonzero(gram == gram[row]) if other != row
+                 and min(room_before[[row, other]]) >= left and min(room_after[[row, other]]) >= right
+                 and (before[other, :left] == before[row, :left]).all() and (after[other, :right] == after[row, :right]).all()]
+        assert alike and left + right >= repeated_bytes.WIDTH
